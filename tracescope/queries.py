@@ -201,3 +201,185 @@ def dependency_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = A.dependency_levels(ctx, ["file_path", "line_no", "entryservicename"])
     return rows.select("file_path", "line_no", "span_order", "entryservicename",
                        F.array_join("levels", "-").alias("path"), F.size("levels").alias("levels"))
+
+
+# ------------------------------------------------------------------ reports
+
+from tracescope.plans import graph as G  # noqa: E402
+from tracescope.plans import reports as R  # noqa: E402
+from tracescope.sources import trace_lines as S  # noqa: E402
+from tracescope.sources.lookups import LOOKUPS  # noqa: E402
+
+
+def duration_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.duration_totals(T.traces(spark, tables_dir))
+
+
+def service_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.service_durations(T.traces(spark, tables_dir))
+
+
+def transaction_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.transaction_durations(T.traces(spark, tables_dir))
+
+
+def operation_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.operation_durations(T.traces(spark, tables_dir))
+
+
+def external_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.external_durations(T.traces(spark, tables_dir))
+
+
+def call_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.call_counts(T.traces(spark, tables_dir))
+
+
+def last_access(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.last_access(T.traces(spark, tables_dir))
+
+
+def module_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.module_impact(T.traces(spark, tables_dir), T.lookup(spark, tables_dir, "module_codes"))
+
+
+def table_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.table_usage(T.traces(spark, tables_dir))
+
+
+def service_failure_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.service_failure_rates(T.traces(spark, tables_dir))
+
+
+def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.reject_summary(T.traces(spark, tables_dir))
+
+
+def read_period(spark: SparkSession, tables_dir: str, platform: str = "CORE",
+                period: str = "prevmonth", as_of: str = "2024-04-02") -> DataFrame:
+    """Lines of CORE that arrived in the month before 2 April 2024."""
+    sel = S.select_period(T.lines(spark, tables_dir), platform, period, as_of)
+    return sel.select("file_path", "line_no", S.folder_day().alias("folder_day"))
+
+
+def read_time_slot(spark: SparkSession, tables_dir: str, platform: str = "CORE",
+                   day: str = "24-03-05", time: str = "1000") -> DataFrame:
+    """Lines of CORE that arrived in the 10:00 folder of 5 March 2024."""
+    sel = S.select_time_slot(T.lines(spark, tables_dir), platform, day, time)
+    return sel.select("file_path", "line_no", "received_at")
+
+
+def lookup_consolidation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.lookup_consolidation({n: T.lookup(spark, tables_dir, n) for n in LOOKUPS})
+
+
+def channel_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.channel_volume(T.traces(spark, tables_dir), T.lookup(spark, tables_dir, "channel_codes"))
+
+
+def host_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.host_volume(T.traces(spark, tables_dir), T.lookup(spark, tables_dir, "host_codes"))
+
+
+def procedure_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.procedure_usage(T.traces(spark, tables_dir), T.lookup(spark, tables_dir, "sp_codes"))
+
+
+def service_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.service_latency_percentiles(T.traces(spark, tables_dir))
+
+
+def approx_distinct_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.approx_distinct_users(T.traces(spark, tables_dir))
+
+
+def heavy_hitter_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.heavy_hitter_paths(call_tree_analysis(spark, tables_dir))
+
+
+def top_services_by_self_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.top_services_by_self_time(T.traces(spark, tables_dir))
+
+
+def slowest_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.slowest_transactions(T.traces(spark, tables_dir))
+
+
+def distinct_users_by_entry_point(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.distinct_users_by_entry_point(T.traces(spark, tables_dir))
+
+
+def entry_point_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.entry_point_error_rates(T.traces(spark, tables_dir))
+
+
+def hourly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.hourly_volume(T.traces(spark, tables_dir))
+
+
+def call_depth_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.call_depth_profile(T.traces(spark, tables_dir))
+
+
+def critical_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.critical_paths(T.traces(spark, tables_dir))
+
+
+def week_over_week_service_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.week_over_week_service_time(T.traces(spark, tables_dir))
+
+
+def redelivered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.redelivered_lines(T.traces(spark, tables_dir))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.late_arrivals(T.traces(spark, tables_dir))
+
+
+def clock_skew_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.clock_skew_spans(T.traces(spark, tables_dir))
+
+
+def negative_self_time_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.negative_self_time_spans(T.traces(spark, tables_dir))
+
+
+def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.session_summary(T.traces(spark, tables_dir))
+
+
+def service_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.service_inventory(T.traces(spark, tables_dir), T.lookup(spark, tables_dir, "module_codes"))
+
+
+def jvm_hourly_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.jvm_hourly_load(T.traces(spark, tables_dir))
+
+
+def trace_store_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trace store after merging every line, one arrival day per batch, into an empty store."""
+    rows = R.trace_store(T.traces(spark, tables_dir))
+    empty = rows.limit(0)
+    return R.merge_trace_store(empty, rows)
+
+
+def service_call_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return G.service_call_graph(T.traces(spark, tables_dir))
+
+
+def transitive_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return G.transitive_dependencies(T.traces(spark, tables_dir))
+
+
+def service_blast_radius(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return G.service_blast_radius(T.traces(spark, tables_dir))
+
+
+def new_call_paths(spark: SparkSession, tables_dir: str, day: str = "20240305") -> DataFrame:
+    """Caller chains first seen on 5 March 2024 against the seven days before."""
+    import datetime as dt
+    lo = (dt.datetime.strptime(day, "%Y%m%d") - dt.timedelta(days=7)).strftime("%Y%m%d")
+    t = T.traces(spark, tables_dir)
+    window = t.where((h("processDate") >= lo) & (h("processDate") <= day))
+    return G.new_call_paths(A.call_trees(window, RUN_TIME, PLATFORM), day)
