@@ -401,7 +401,7 @@ def critical_paths(traces: DataFrame) -> DataFrame:
 def week_over_week_service_time(traces: DataFrame) -> DataFrame:
     """Per service and ISO week (Monday start): own-code time against the week before."""
     t = successful(accepted(traces, timing=True))
-    day = F.try_to_date(h("processDate"), F.lit("yyyyMMdd"))
+    day = F.try_to_date(h("processDate"), "yyyyMMdd")
     t = t.withColumn("week", F.date_sub(F.next_day(day, "Mon"), 7))
     rows = t.select("week", F.inline(F.expr(_SELF_AND_INCLUSIVE)))
     per = rows.groupBy(F.col("name").alias("servicename"), "week").agg(
@@ -439,13 +439,19 @@ def late_arrivals(traces: DataFrame) -> DataFrame:
     """Lines whose arrival folder day is after their header processing date."""
     t = accepted(traces)
     fday = folder_day()
-    fdate = F.try_to_date(F.concat(F.lit("20"), fday), F.lit("yyyy-MM-dd"))
-    pdate = F.try_to_date(h("processDate"), F.lit("yyyyMMdd"))
-    pts = F.try_to_timestamp(F.concat(h("processDate"), h("processTime")), F.lit("yyyyMMddHHmmss"))
+    fdate = F.try_to_date(F.concat(F.lit("20"), fday), "yyyy-MM-dd")
+    pdate = F.try_to_date(h("processDate"), "yyyyMMdd")
+    # Header date and time read as UTC, as epoch ms, whatever the session time zone.
+    pt = h("processTime")
+    pms = F.when(pt.rlike("^[0-9]{6}$"),
+                 F.unix_date(pdate).cast("long") * 86400000
+                 + F.substring(pt, 1, 2).cast("long") * 3600000
+                 + F.substring(pt, 3, 2).cast("long") * 60000
+                 + F.substring(pt, 5, 2).cast("long") * 1000)
     rows = (t.select(platform_of().alias("platform"), fday.alias("folder_day"),
                      h("processDate").alias("processdate"),
                      F.datediff(fdate, pdate).alias("days_late"),
-                     (F.unix_millis("received_at") - F.unix_millis(pts)).alias("delay"))
+                     (F.unix_millis("received_at") - pms).alias("delay"))
             .where(F.col("days_late") > 0))
     return rows.groupBy("platform", "folder_day", "processdate").agg(
         F.count(F.lit(1)).alias("lines"), F.max("days_late").cast("int").alias("days_late"),

@@ -8,6 +8,8 @@ collected.  Jobs that also deliver to tables and search indexes live in
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -383,3 +385,51 @@ def new_call_paths(spark: SparkSession, tables_dir: str, day: str = "20240305")
     t = T.traces(spark, tables_dir)
     window = t.where((h("processDate") >= lo) & (h("processDate") <= day))
     return G.new_call_paths(A.call_trees(window, RUN_TIME, PLATFORM), day)
+
+
+# ------------------------------------------------------------ documents, jobs
+
+from tracescope.plans import documents as D  # noqa: E402
+from tracescope.plans import jobs as J  # noqa: E402
+
+
+def call_tree_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = A.call_trees(T.traces(spark, tables_dir), RUN_TIME, PLATFORM, with_levels=True)
+    return D.call_tree_documents(rows, RUN_TIME)
+
+
+def dependency_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = A.dependency_trees(T.traces(spark, tables_dir), RUN_TIME, PLATFORM, with_levels=True)
+    return D.dependency_documents(rows, RUN_TIME)
+
+
+def transaction_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return D.transaction_documents(transaction_detail_analysis(spark, tables_dir), RUN_TIME)
+
+
+def service_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return D.service_documents(service_duration_analysis(spark, tables_dir), RUN_TIME)
+
+
+def search_index_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents per monthly index after exporting all four daily analyses as bulk files."""
+    path = J.run_folder(spark, "search_index_export")
+    J.export_indexes(T.traces(spark, tables_dir), path, RUN_TIME, PLATFORM)
+    return J.index_counts(spark, path)
+
+
+def run_all_analyses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One scan of every folder delivering all four analyses to tables and indexes."""
+    out = J.run_folder(spark, "run_all_analyses")
+    written = J.run_analyses(T.lines(spark, tables_dir), out, RUN_TIME, PLATFORM, period="all")
+    return J.delivered(spark, written)
+
+
+def rerun_day_overwrite(spark: SparkSession, tables_dir: str, day: str = "24-03-05") -> DataFrame:
+    """The service-details table after running one arrival day twice, replacing its partitions."""
+    from tracescope.sinks.tables import read_table
+    path = os.path.join(J.run_folder(spark, "rerun_day_overwrite"), "servicedetails")
+    lines = S.select_period(T.lines(spark, tables_dir), "*", "20" + day.replace("-", ""))
+    J.rerun_service_details(lines, path, RUN_TIME, PLATFORM, runs=2)
+    schema = A.service_details(T.traces(spark, tables_dir), RUN_TIME).schema
+    return read_table(spark, path, schema).select(*A.SERVICE_COLUMNS)
