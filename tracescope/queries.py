@@ -433,3 +433,16 @@ def rerun_day_overwrite(spark: SparkSession, tables_dir: str, day: str = "24-03-
     J.rerun_service_details(lines, path, RUN_TIME, PLATFORM, runs=2)
     schema = A.service_details(T.traces(spark, tables_dir), RUN_TIME).schema
     return read_table(spark, path, schema).select(*A.SERVICE_COLUMNS)
+
+
+# ----------------------------------------------------------------- learning
+
+from tracescope.plans import models as M  # noqa: E402
+
+
+def latency_anomaly_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.latency_anomalies(T.traces(spark, tables_dir))
+
+
+def failure_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.failure_prediction(T.traces(spark, tables_dir))
