@@ -57,6 +57,24 @@ def upward_names(names: str, parents: str) -> str:
     )
 
 
+def chain_paths(names: str, parents: str, sep: str = "-", top_down: bool = False) -> str:
+    """Like ``upward_names``, but each chain already joined into one text with ``sep``.
+
+    Returns struct<a: array<int>, s: array<string>>; ``s[i]`` runs from node i
+    upward, or from the top down to node i with ``top_down``.  Cheaper than
+    the name arrays when only the joined path is needed.
+    """
+    step = ("concat(get(v_st.s, v_x - 2), '{sep}', v_y)" if top_down
+            else "concat(v_y, '{sep}', get(v_st.s, v_x - 2))").format(sep=sep)
+    return (
+        f"aggregate(sequence(1, {rounds(f'size({parents})')}), "
+        f"named_struct('a', {parents}, 's', {names}), "
+        "(v_st, v_r) -> named_struct("
+        "'a', transform(v_st.a, v_x -> if(v_x < 2, v_x, get(v_st.a, v_x - 2))), "
+        f"'s', zip_with(v_st.a, v_st.s, (v_x, v_y) -> if(v_x < 2, v_y, {step}))))"
+    )
+
+
 def prefix_sums(values: str) -> str:
     """Inclusive running sums of a bigint array in log2(n) parallel rounds."""
     n = f"size({values})"

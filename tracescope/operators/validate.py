@@ -69,8 +69,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 _NORM_PARENT = "if(s.parent is null or s.parent < 0, 0, s.parent)"
 
+# sort_array orders structs with Spark's native comparator (array_sort would
+# call an interpreted lambda per comparison); the id comes first, so spans
+# sort by id.
 _SLIM_SPANS = (
-    "array_sort(transform(services, s -> named_struct("
+    "sort_array(transform(services, s -> named_struct("
     "'order', s.order, "
     f"'parent', {_NORM_PARENT}, "
     "'name', s.serviceName, "
@@ -103,7 +106,7 @@ def _reason_expr() -> Column:
       WHEN NOT json_ok THEN 'malformed_json'
       WHEN services IS NULL THEN 'no_services'
       WHEN exists(services, s -> s.serviceName IS NULL) THEN 'unnamed_service'
-      WHEN NOT (array_sort(transform(services, s -> s.order)) <=> transform(services, (s, i) -> i + 2))
+      WHEN NOT (sort_array(transform(services, s -> s.order)) <=> transform(services, (s, i) -> i + 2))
         THEN 'bad_order'
       WHEN header IS NULL OR header.processDate IS NULL
         OR NOT header.processDate rlike '^[0-9]{{8}}$'

@@ -47,13 +47,25 @@ _PARENTS = "transform(sp, x -> x.parent)"
 _TOP_LABEL = "if(get(w.a, {i}) = 1, coalesce(entrypointname, 'null'), 'root')"
 
 
-def caller_levels(ctx: DataFrame, keep: list[str]) -> DataFrame:
+def caller_levels(ctx: DataFrame, keep: list[str], as_text: bool = False) -> DataFrame:
     """One row per span with a parent above 0: its name and the caller chain upward.
 
     ``levels`` lists the span's name, its caller's, and so on; the walk ends
     with the entry-point name (text ``null`` when unnamed) at id 1 or ``root``
-    at id 0, then the channel executing-transaction name if present.
+    at id 0, then the channel executing-transaction name if present.  With
+    ``as_text`` the chain comes as ``path`` (joined with ``-``) and ``depth``
+    (the number of names) instead, which avoids building name arrays.
     """
+    if as_text:
+        walked = materialize(ctx, keep + ["sp", "entrypointname", "channelExecTrxName"],
+                             {"w": F.expr(trees.chain_paths(_NAMES, _PARENTS))})
+        rows = F.expr(
+            "filter(transform(sp, (x, i) -> named_struct("
+            "'span_order', x.order, 'parent', x.parent, 'servicename', x.name, "
+            "'path', concat_ws('-', get(w.s, i), " + _TOP_LABEL.format(i="i") + ", channelExecTrxName))), "
+            "r -> r.parent > 0)"
+        )
+        return walked.select(*keep, F.inline(rows))
     walked = materialize(ctx, keep + ["sp", "entrypointname", "channelExecTrxName"],
                          {"w": F.expr(trees.upward_names(_NAMES, _PARENTS))})
     rows = F.expr(
@@ -66,13 +78,25 @@ def caller_levels(ctx: DataFrame, keep: list[str]) -> DataFrame:
     return walked.select(*keep, F.inline(rows))
 
 
-def dependency_levels(ctx: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per leaf span with a parent above 0: the chain from the top down to it."""
+def dependency_levels(ctx: DataFrame, keep: list[str], as_text: bool = False) -> DataFrame:
+    """One row per leaf span with a parent above 0: the chain from the top down to it.
+
+    Leaves are the ids no span names as parent (a hash set difference).  With
+    ``as_text`` the chain comes as a joined ``path`` instead of ``levels``.
+    """
+    leaves = ("filter(array_except(transform(sp, x -> x.order), transform(sp, x -> x.parent)), "
+              "o -> get(sp, o - 2).parent > 0)")
+    if as_text:
+        walked = materialize(ctx, keep + ["sp", "entrypointname"], {
+            "w": F.expr(trees.chain_paths(_NAMES, _PARENTS, top_down=True))})
+        rows = F.expr(
+            "transform(" + leaves + ", o -> named_struct('span_order', o, 'leaf', get(sp, o - 2).name, "
+            "'path', concat(" + _TOP_LABEL.format(i="o - 2") + ", '-', get(w.s, o - 2))))")
+        return walked.select(*keep, F.inline(rows))
     walked = materialize(ctx, keep + ["sp", "entrypointname"],
                          {"w": F.expr(trees.upward_names(_NAMES, _PARENTS))})
     rows = F.expr(
-        "transform(filter(array_except(transform(sp, x -> x.order), transform(sp, x -> x.parent)), "
-        "o -> get(sp, o - 2).parent > 0), o -> named_struct("
+        "transform(" + leaves + ", o -> named_struct("
         "'span_order', o, 'leaf', get(sp, o - 2).name, "
         "'levels', concat(array(" + _TOP_LABEL.format(i="o - 2") + "), reverse(get(w.s, o - 2)))))"
     )
@@ -83,12 +107,13 @@ def call_trees(traces: DataFrame, run_time: int, platform: str = "*", grain: str
                date_override=None, with_levels: bool = False) -> DataFrame:
     """Count per entry key, service and caller path the spans reached that way."""
     ctx = with_context(accepted(traces), grain, date_override)
-    rows = caller_levels(ctx, ENTRY_KEY)
     agg = [F.count(F.lit(1)).alias("count")]
     if with_levels:
+        rows = caller_levels(ctx, ENTRY_KEY).withColumn("path", F.array_join("levels", "-"))
         agg.append(F.min("levels").alias("levels"))
-    out = (rows.withColumn("path", F.array_join("levels", "-"))
-           .groupBy(*ENTRY_KEY, "servicename", "path").agg(*agg))
+    else:
+        rows = caller_levels(ctx, ENTRY_KEY, as_text=True)
+    out = rows.groupBy(*ENTRY_KEY, "servicename", "path").agg(*agg)
     cols = TREE_COLUMNS + (["levels"] if with_levels else [])
     return _stamp(out, run_time, platform).select(*cols)
 
@@ -97,12 +122,14 @@ def dependency_trees(traces: DataFrame, run_time: int, platform: str = "*", grai
                      date_override=None, with_levels: bool = False) -> DataFrame:
     """Count per entry key, entry service and top-down path the leaves reached that way."""
     ctx = with_context(accepted(traces), grain, date_override)
-    rows = dependency_levels(ctx, ENTRY_KEY + ["entryservicename"])
     agg = [F.count(F.lit(1)).alias("count")]
     if with_levels:
+        rows = dependency_levels(ctx, ENTRY_KEY + ["entryservicename"]).withColumn(
+            "path", F.array_join("levels", "-"))
         agg.append(F.min("levels").alias("levels"))
-    out = (rows.withColumn("path", F.array_join("levels", "-"))
-           .withColumnRenamed("entryservicename", "servicename")
+    else:
+        rows = dependency_levels(ctx, ENTRY_KEY + ["entryservicename"], as_text=True)
+    out = (rows.withColumnRenamed("entryservicename", "servicename")
            .groupBy(*ENTRY_KEY, "servicename", "path").agg(*agg))
     cols = TREE_COLUMNS + (["levels"] if with_levels else [])
     return _stamp(out, run_time, platform).select(*cols)
