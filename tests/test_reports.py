@@ -327,3 +327,22 @@ def test_late_arrivals(data):
 
 def test_digest_is_of_whole_text():
     assert hashlib.sha256(b"x").hexdigest() != hashlib.sha256(b"x ").hexdigest()
+
+
+def test_heavy_hitters_are_exact_top_paths(data):
+    from tracescope.plans import analyses as A
+    traces, rows, _ = data
+    per, tot = Counter(), Counter()
+    for k, c in B.call_trees([r["value"] for r in rows]).items():
+        per[(k[0], k[6], k[7])] += c
+        tot[k[0]] += c
+    want = {}
+    by_day = defaultdict(list)
+    for (d, s, p), c in per.items():
+        by_day[d].append((-c, s, p))
+    for d, lst in by_day.items():
+        for i, (c, s, p) in enumerate(sorted(lst)[:20]):
+            want[(d, i + 1)] = (s, p, -c, tot[d])
+    got = as_dict(R.heavy_hitter_paths(A.call_tree_spans(traces)), ["processdate", "rank"],
+                  ["servicename", "path", "est_count", "total_spans"])
+    assert got == want

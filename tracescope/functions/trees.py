@@ -99,7 +99,7 @@ def child_stats(spans: str) -> str:
     total.  Returns array<struct<n: int, c: bigint>> by node index.
     """
     merged = (
-        f"array_sort(concat("
+        f"sort_array(concat("
         f"transform({spans}, c_s -> named_struct('p', c_s.order, 'k', 0, 'd', cast(0 as bigint))), "
         f"transform(filter({spans}, c_s -> c_s.parent >= 2), "
         f"c_s -> named_struct('p', c_s.parent, 'k', 1, 'd', coalesce(c_s.incl, cast(0 as bigint))))))"

@@ -103,16 +103,22 @@ def dependency_levels(ctx: DataFrame, keep: list[str], as_text: bool = False) ->
     return walked.select(*keep, F.inline(rows))
 
 
+def call_tree_spans(traces: DataFrame, grain: str = "day", date_override=None) -> DataFrame:
+    """One row per called span of a usable trace: entry key, service name and caller path."""
+    ctx = with_context(accepted(traces), grain, date_override)
+    return caller_levels(ctx, ENTRY_KEY, as_text=True)
+
+
 def call_trees(traces: DataFrame, run_time: int, platform: str = "*", grain: str = "day",
                date_override=None, with_levels: bool = False) -> DataFrame:
     """Count per entry key, service and caller path the spans reached that way."""
-    ctx = with_context(accepted(traces), grain, date_override)
     agg = [F.count(F.lit(1)).alias("count")]
     if with_levels:
+        ctx = with_context(accepted(traces), grain, date_override)
         rows = caller_levels(ctx, ENTRY_KEY).withColumn("path", F.array_join("levels", "-"))
         agg.append(F.min("levels").alias("levels"))
     else:
-        rows = caller_levels(ctx, ENTRY_KEY, as_text=True)
+        rows = call_tree_spans(traces, grain, date_override)
     out = rows.groupBy(*ENTRY_KEY, "servicename", "path").agg(*agg)
     cols = TREE_COLUMNS + (["levels"] if with_levels else [])
     return _stamp(out, run_time, platform).select(*cols)

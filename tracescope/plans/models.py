@@ -110,8 +110,8 @@ def failure_prediction(traces: DataFrame, train_share: float = 0.75) -> DataFram
     """
     f = trace_features(traces).where(F.col("processdate").rlike("^[0-9]{8}$"))
     cutoff = f.select(F.percentile_approx(F.col("processdate").cast("long"), train_share, 10000)
-                      .cast("string").alias("c"))
-    f = f.crossJoin(F.broadcast(cutoff)).withColumn("train", F.col("processdate") <= F.col("c")).drop("c")
+                      .cast("string").alias("c")).first()["c"]
+    f = f.withColumn("train", F.col("processdate") <= F.lit(cutoff))
     model = failure_model(f.where("train"))
     scored = model.transform(f.where(~F.col("train")))
     return scored.select("file_path", "line_no", "processdate", F.col("label").cast("int").alias("failed"),

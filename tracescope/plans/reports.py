@@ -264,16 +264,19 @@ def ranked(df: DataFrame, part: list[str], order: list, k: int) -> DataFrame:
     return df.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
-def heavy_hitter_paths(call_tree_rows: DataFrame, k: int = 20) -> DataFrame:
+def heavy_hitter_paths(call_tree_spans: DataFrame, k: int = 20) -> DataFrame:
     """Per day, the most frequent (service, caller path) pairs over all channels and entry points.
 
-    Counts are exact: a distributed aggregation over call-tree rows that are
-    already pre-aggregated per entry key, then a partial top-k per day.
+    Takes one row per called span (``analyses.call_tree_spans``).  Counts are
+    exact: one distributed aggregation with a map-side partial count, then a
+    partial top-k per day.
     """
-    per = call_tree_rows.groupBy("processdate", "servicename", "path").agg(
-        F.sum("count").alias("est_count"))
-    w = Window.partitionBy("processdate")
-    per = per.withColumn("total_spans", F.sum("est_count").over(w))
+    per = call_tree_spans.groupBy("processdate", "servicename", "path").agg(
+        F.count(F.lit(1)).alias("est_count"))
+    # Day totals come from their own aggregation (one row per day) rather than a
+    # window over every path of a day, which would put a whole day in one task.
+    totals = per.groupBy("processdate").agg(F.sum("est_count").alias("total_spans"))
+    per = per.join(totals, "processdate")
     top = ranked(per, ["processdate"], [F.desc("est_count"), "servicename", "path"], k)
     return top.select("processdate", F.col("rank").cast("int"), "servicename", "path",
                       "est_count", "total_spans")
@@ -351,7 +354,7 @@ def trace_shape(t: DataFrame, keep: list[str]) -> DataFrame:
     """Per trace: depth (longest caller chain), width (widest fan-out) and span count."""
     walked = materialize(t, keep + ["sp"], {
         "w": F.expr(trees.ancestor_walk("transform(sp, x -> x.parent)")),
-        "ps": F.expr("array_sort(transform(sp, x -> x.parent))")})
+        "ps": F.expr("sort_array(transform(sp, x -> x.parent))")})
     starts = "filter(sequence(0, size(ps) - 1), i -> i = 0 or get(ps, i) != get(ps, i - 1))"
     width = trees.let("st", starts, "array_max(transform(st, (s, j) -> coalesce(get(st, j + 1), size(ps)) - s))")
     return walked.select(*keep, F.array_max("w.h").alias("depth"), F.expr(width).alias("width"),
@@ -377,7 +380,7 @@ def critical_paths(traces: DataFrame) -> DataFrame:
     pointers from the span with id 2.
     """
     t = successful(accepted(traces, timing=True)).where(F.size("sp") > 0)
-    merged = ("array_sort(concat("
+    merged = ("sort_array(concat("
               "transform(sp, x -> named_struct('p', x.order, 'k', 0, 'e', 0L, 'o', x.order)), "
               "transform(filter(sp, x -> x.parent >= 2), "
               "x -> named_struct('p', x.parent, 'k', 1, 'e', -x.end, 'o', x.order))))")

@@ -296,7 +296,7 @@ def approx_distinct_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def heavy_hitter_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.heavy_hitter_paths(call_tree_analysis(spark, tables_dir))
+    return R.heavy_hitter_paths(A.call_tree_spans(T.traces(spark, tables_dir)))
 
 
 def top_services_by_self_time(spark: SparkSession, tables_dir: str) -> DataFrame:
