@@ -19,6 +19,24 @@ from tracescope.sources.schema import LOOKUP
 
 LOOKUPS = ("channel_codes", "host_codes", "module_codes", "sp_codes")
 
+# The consolidation of all four lookups in plain SQL (tables as views under
+# their names), used to test ``consolidate``.
+LOOKUP_CONSOLIDATION_SQL = """
+SELECT lookup, code, description, versions FROM (
+  SELECT 'channel_codes' AS lookup, channelcode AS code, max(description) AS description,
+         count(*) AS versions FROM channel_codes WHERE channelcode IS NOT NULL GROUP BY channelcode
+  UNION ALL
+  SELECT 'host_codes', channelcode, max(description), count(*) FROM host_codes
+   WHERE channelcode IS NOT NULL GROUP BY channelcode
+  UNION ALL
+  SELECT 'module_codes', channelcode, max(description), count(*) FROM module_codes
+   WHERE channelcode IS NOT NULL GROUP BY channelcode
+  UNION ALL
+  SELECT 'sp_codes', channelcode, max(description), count(*) FROM sp_codes
+   WHERE channelcode IS NOT NULL GROUP BY channelcode
+)
+"""
+
 # Largest consolidated lookup, in rows, that a join broadcasts.
 BROADCAST_ROWS = 1_000_000
 

@@ -21,6 +21,21 @@ from tracescope.sources.schema import TRACE_LINES
 
 ALL = ("*", ".*", "all", "ALL", None, "")
 
+# Lines of CORE that arrived in March 2024 (the month before 2 April 2024), in
+# plain SQL over the line table, used to test ``select_period``.
+CORE_MARCH_2024_LINES_SQL = """
+SELECT file_path, line_no, split_part(file_path, '/', 2) AS folder_day
+FROM trace_lines
+WHERE file_path LIKE 'CORE/%' AND split_part(file_path, '/', 2) BETWEEN '24-03-01' AND '24-03-31'
+"""
+
+# Lines of CORE's 10:00 folder of 5 March 2024, used to test ``select_time_slot``.
+CORE_TIME_SLOT_LINES_SQL = """
+SELECT file_path, line_no, received_at
+FROM trace_lines
+WHERE starts_with(file_path, 'CORE/24-03-05/1000/')
+"""
+
 
 def read_trace_lines(spark: SparkSession, path: str) -> DataFrame:
     """A landed line table (Parquet) with columns file_path, line_no, received_at, value."""
@@ -50,7 +65,7 @@ def read_trace_files(spark: SparkSession, pattern: str, root: str | None = None)
     suits the shipper's hourly files; very large files belong in a landed
     line table instead.
     """
-    raw = (spark.read.option("wholetext", True).text(pattern)
+    raw = (spark.read.text(pattern, wholetext=True)
            .select("value", F.col("_metadata.file_path").alias("full_path"),
                    F.col("_metadata.file_modification_time").alias("received_at")))
     path = F.col("full_path")
