@@ -1,15 +1,11 @@
 import datetime as dt
 import os
-import sys
 import tempfile
 
 import pytest
+from pyspark.sql import SparkSession
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from pyspark.sql import SparkSession  # noqa: E402  (path set above)
-
-from tracescope.sources.schema import TRACE_LINES  # noqa: E402
+from tracescope.sources.schema import TRACE_LINES
 
 
 @pytest.fixture(scope="session")

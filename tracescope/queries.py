@@ -23,6 +23,13 @@ from tracescope.operators import filters, spans
 from tracescope.operators.traces import with_context
 from tracescope.operators.validate import accepted, materialize
 from tracescope.plans import analyses as A
+from tracescope.plans import documents as D
+from tracescope.plans import graph as G
+from tracescope.plans import jobs as J
+from tracescope.plans import models as M
+from tracescope.plans import reports as R
+from tracescope.sources import trace_lines as S
+from tracescope.sources.lookups import LOOKUPS
 
 # Run time stamped on analysis rows when none is given: 2024-04-11T06:00:00Z.
 RUN_TIME = 1712815200000
@@ -207,11 +214,6 @@ def dependency_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ reports
 
-from tracescope.plans import graph as G  # noqa: E402
-from tracescope.plans import reports as R  # noqa: E402
-from tracescope.sources import trace_lines as S  # noqa: E402
-from tracescope.sources.lookups import LOOKUPS  # noqa: E402
-
 
 def duration_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.duration_totals(T.traces(spark, tables_dir))
@@ -389,9 +391,6 @@ def new_call_paths(spark: SparkSession, tables_dir: str, day: str = "20240305")
 
 # ------------------------------------------------------------ documents, jobs
 
-from tracescope.plans import documents as D  # noqa: E402
-from tracescope.plans import jobs as J  # noqa: E402
-
 
 def call_tree_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = A.call_trees(T.traces(spark, tables_dir), RUN_TIME, PLATFORM, with_levels=True)
@@ -437,8 +436,6 @@ def rerun_day_overwrite(spark: SparkSession, tables_dir: str, day: str = "24-03-
 
 # ----------------------------------------------------------------- learning
 
-from tracescope.plans import models as M  # noqa: E402
-
 
 def latency_anomaly_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.latency_anomalies(T.traces(spark, tables_dir))
