@@ -153,3 +153,19 @@ def test_monthly_run_consolidates(spark, scratch_dir):
     assert {r.processtime for r in back} == {0}
     idx = {r.index_name for r in spark.read.text(written["index:servicedetails"]).collect()}
     assert idx == {"servicedetails_1703_monthly", "servicedetails_1704_monthly"}
+
+
+def test_safe_names_and_stamps():
+    from tracescope.functions.text import run_stamp, safe_name
+    assert safe_name("*") == "all" and safe_name(".*") == "all"
+    assert safe_name("00[1-3]") == "00-1-3-"
+    assert safe_name("a_b-C9") == "a_b-C9"
+    assert run_stamp(RUN) == "20240411060000"
+
+
+def test_lookup_from_sql(spark):
+    from tracescope.sources.lookups import consolidate, lookup_from_sql
+    spark.createDataFrame([("1", "a"), ("1", "b"), ("2", None)], "k string, v string").createOrReplaceTempView("kv")
+    got = {r.code: (r.description, r.versions) for r in consolidate(
+        lookup_from_sql(spark, "SELECT k AS key, v AS value FROM kv")).collect()}
+    assert got == {"1": ("b", 2), "2": (None, 1)}

@@ -17,6 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracescope.functions.text import run_stamp, safe_name
 from tracescope.operators.filters import filter_channel
 from tracescope.operators.validate import parse_traces
 from tracescope.plans import analyses as A
@@ -28,10 +29,12 @@ from tracescope.sources.trace_lines import is_month_period, select_period
 ANALYSES = ("calltrees", "dependencytrees", "trxdetails", "servicedetails")
 
 
-def run_folder(spark: SparkSession, name: str) -> str:
+def run_folder(spark: SparkSession, name: str, run_time: int | None = None) -> str:
     """A fresh folder for one run's outputs under the session's warehouse (shared storage)."""
     base = spark.conf.get("spark.sql.warehouse.dir")
-    return os.path.join(base.replace("file:", ""), "tracescope_runs", f"{name}-{uuid.uuid4().hex[:12]}")
+    stamp = run_stamp(run_time if run_time is not None else time.time() * 1000)
+    return os.path.join(base.replace("file:", ""), "tracescope_runs",
+                        f"{safe_name(name)}-{stamp}-{uuid.uuid4().hex[:8]}")
 
 
 def analysis_rows(traces: DataFrame, name: str, run_time: int, platform: str,

@@ -45,6 +45,17 @@ def read_lookup(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LOOKUP).parquet(path)
 
 
+def lookup_from_sql(spark: SparkSession, sql: str) -> DataFrame:
+    """A lookup from any query giving ``key`` and ``value`` columns (e.g. over catalog tables)."""
+    return spark.sql(sql).select(F.col("key").cast("string").alias("channelcode"),
+                                 F.col("value").cast("string").alias("description"))
+
+
+def lookup_table(spark: SparkSession, table: str) -> DataFrame:
+    """A lookup stored as a catalog table with ``channelcode`` and ``description``."""
+    return spark.table(table).select("channelcode", "description")
+
+
 def consolidate(lookup: DataFrame) -> DataFrame:
     """One row per non-null code: ``code``, ``description``, ``versions``."""
     return (lookup.where(F.col("channelcode").isNotNull())
