@@ -346,3 +346,43 @@ def test_heavy_hitters_are_exact_top_paths(data):
     got = as_dict(R.heavy_hitter_paths(A.call_tree_spans(traces)), ["processdate", "rank"],
                   ["servicename", "path", "est_count", "total_spans"])
     assert got == want
+
+
+def test_failing_call_paths(data):
+    from tracescope.plans import analyses as A
+    traces, rows, _ = data
+    acc = defaultdict(lambda: [0, 0])
+    for r in ok_rows(rows, False):
+        o = r["obj"]
+        hd, t, name, ex, ho = B._ctx(o)
+        by = {s["order"]: s for s in o["services"]}
+        for s in o["services"]:
+            if B.norm_parent(s.get("parent")) <= 0:
+                continue
+            path = "-".join(B.up_chain(by, s["order"], name) + ([ex] if ex is not None else []))
+            a = acc[(hd["processDate"], s["serviceName"], path)]
+            a[0] += 1
+            a[1] += s.get("returnCode") not in (None, 0)
+    want = {k: (c, f) for k, (c, f) in acc.items() if f > 0}
+    got = as_dict(R.failing_call_paths(A.call_tree_spans(traces)), ["processdate", "servicename", "path"],
+                  ["calls", "failed"])
+    assert got == want
+
+
+def test_query_table_lineage(data):
+    traces, rows, _ = data
+    acc = defaultdict(lambda: [0, set()])
+    for r in ok_rows(rows, True):
+        o = r["obj"]
+        t, name = B.entry(o["header"])
+        for s in o["services"]:
+            for q in s.get("queries") or []:
+                if q and q.get("isExecuted"):
+                    for tab in _tables(q.get("tables")):
+                        a = acc[(t, name, s["serviceName"], tab)]
+                        a[0] += 1
+                        a[1].add((r["file_path"], r["line_no"]))
+    want = {k: (a, len(b)) for k, (a, b) in acc.items()}
+    got = as_dict(R.query_table_lineage(traces), ["type", "entrypointname", "servicename", "tablename"],
+                  ["executions", "traces"])
+    assert got == want

@@ -61,7 +61,7 @@ def caller_levels(ctx: DataFrame, keep: list[str], as_text: bool = False) -> Dat
                              {"w": F.expr(trees.chain_paths(_NAMES, _PARENTS))})
         rows = F.expr(
             "filter(transform(sp, (x, i) -> named_struct("
-            "'span_order', x.order, 'parent', x.parent, 'servicename', x.name, "
+            "'span_order', x.order, 'parent', x.parent, 'servicename', x.name, 'rc', x.rc, "
             "'path', concat_ws('-', get(w.s, i), " + _TOP_LABEL.format(i="i") + ", channelExecTrxName))), "
             "r -> r.parent > 0)"
         )

@@ -546,3 +546,40 @@ def merge_trace_store(store: DataFrame, batch: DataFrame) -> DataFrame:
     return (both.groupBy("transactionid").agg(win, F.sum("versions").alias("versions"))
             .select("transactionid", "w.file_path", "w.line_no", "w.received_at",
                     "w.reject_reason", "versions"))
+
+
+def failing_call_paths(call_tree_spans: DataFrame) -> DataFrame:
+    """Per day, the caller chains of calls that returned a non-zero code.
+
+    Takes one row per called span (``analyses.call_tree_spans``).  For each
+    day, service and caller path with at least one failed call: calls, failed
+    calls and their share, which shows through which chain failures arrive.
+    """
+    rc = F.col("rc")
+    agg = call_tree_spans.groupBy("processdate", "servicename", "path").agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.count(F.when(rc.isNotNull() & (rc != 0), 1)).alias("failed"))
+    return (agg.where(F.col("failed") > 0)
+            .withColumn("failure_share", (F.col("failed") / F.col("calls")).cast("double")))
+
+
+def query_table_lineage(traces: DataFrame) -> DataFrame:
+    """Which entry points reach which database tables, through which service.
+
+    Over executed queries of valid traces: one row per entry-point type and
+    name, calling service and table, with the executions touching the table
+    and the transactions (lines) doing so.  A table named twice in one query
+    counts once.
+    """
+    t = accepted(traces, timing=True).select(
+        "file_path", "line_no", entry_type().alias("entrytype"),
+        entry_name().alias("entrypointname"), "sp")
+    ops = spans.executed_operations(t, ["entrytype", "entrypointname"]).where(F.col("type") == 4)
+    rows = ops.select("file_path", "line_no", "entrytype", "entrypointname", "servicename",
+                      F.explode(F.array_distinct(F.expr(_TABLES.format(t="tables")))).alias("tablename"))
+    # Executions first per line (map-side), then lines per lineage edge.
+    per_line = rows.groupBy("entrytype", "entrypointname", "servicename", "tablename",
+                            "file_path", "line_no").agg(F.count(F.lit(1)).alias("n"))
+    return (per_line.groupBy("entrytype", "entrypointname", "servicename", "tablename")
+            .agg(F.sum("n").alias("executions"), F.count(F.lit(1)).alias("traces"))
+            .withColumnRenamed("entrytype", "type"))

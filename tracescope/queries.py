@@ -368,6 +368,14 @@ def trace_store_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.merge_trace_store(empty, rows)
 
 
+def failing_call_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.failing_call_paths(A.call_tree_spans(T.traces(spark, tables_dir)))
+
+
+def query_table_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.query_table_lineage(T.traces(spark, tables_dir))
+
+
 def service_call_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.service_call_graph(T.traces(spark, tables_dir))
 
