@@ -24,7 +24,7 @@ from tracescope.plans import analyses as A
 from tracescope.plans import documents as D
 from tracescope.sinks.search_index import write_bulk
 from tracescope.sinks.tables import write_table
-from tracescope.sources.trace_lines import is_month_period, select_period
+from tracescope.sources.trace_lines import is_month_period, select_period, spread
 
 ANALYSES = ("calltrees", "dependencytrees", "trxdetails", "servicedetails")
 
@@ -87,7 +87,7 @@ def run_analyses(lines: DataFrame, out_root: str, run_time: int | None = None,
     monthly = is_month_period(period)
     grain = "month" if monthly else "day"
     lines = select_period(lines, platform, period, as_of)
-    traces = parse_traces(lines)
+    traces = parse_traces(spread(lines))
     traces = filter_channel(traces, channel_pattern, channel_code)
     written = {}
     traces = traces.persist(StorageLevel.MEMORY_AND_DISK)
@@ -159,5 +159,5 @@ def rerun_service_details(lines: DataFrame, path: str, run_time: int, platform:
                           runs: int = 2) -> None:
     """Run service details into ``path`` ``runs`` times, replacing the partitions each run writes."""
     for i in range(runs):
-        rows = A.service_details(parse_traces(lines), run_time, platform)
+        rows = A.service_details(parse_traces(spread(lines)), run_time, platform)
         write_table(rows, path=path, mode="append" if i == 0 else "replace")

@@ -39,14 +39,15 @@ WHERE starts_with(file_path, 'CORE/24-03-05/1000/')
 
 def read_trace_lines(spark: SparkSession, path: str) -> DataFrame:
     """A landed line table (Parquet) with columns file_path, line_no, received_at, value."""
-    return spread(spark.read.schema(TRACE_LINES).parquet(path))
+    return spark.read.schema(TRACE_LINES).parquet(path)
 
 
 def spread(lines: DataFrame) -> DataFrame:
     """Spread an input read as fewer splits than the cluster has cores.
 
     Parsing dominates every job, and a small table stored as a few large row
-    groups would leave most cores idle.  A large input already has many more
+    groups would leave most cores idle, so jobs spread their selected lines
+    right before parsing.  A large input already has many more
     splits than cores and is left as it is, so this never adds a shuffle of a
     big scan.
     """

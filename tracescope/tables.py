@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracescope.operators.validate import parse_traces
 from tracescope.sources.lookups import read_lookup
-from tracescope.sources.trace_lines import read_trace_lines
+from tracescope.sources.trace_lines import read_trace_lines, spread
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -20,7 +20,7 @@ def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def traces(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_traces(lines(spark, tables_dir))
+    return parse_traces(spread(lines(spark, tables_dir)))
 
 
 def lookup(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
