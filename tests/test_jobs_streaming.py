@@ -75,3 +75,22 @@ def test_windowed_volume_drops_late_and_emits_complete_hours(spark, scratch_dir)
     q.awaitTermination()
     got = {(r.hour_start.strftime("%H"), r.channelcode): r.transactions for r in spark.read.parquet(out).collect()}
     assert got == {("09", "001"): 1, ("09", "002"): 1, ("10", "001"): 2, ("14", "001"): 1}
+
+
+def test_reports_read_the_trace_store_alike(spark, scratch_dir):
+    from tracescope.plans import reports as R
+    from tracescope.sources.lookups import read_lookup
+    d = data_dir("odd")
+    fresh = parse_traces(read_trace_lines(spark, d + "/trace_lines.parquet"))
+    path = os.path.join(scratch_dir, "store")
+    J.store_traces(fresh, path)
+    J.store_traces(fresh, path)
+    stored = J.read_trace_store(spark, path)
+    assert stored.count() == fresh.count()
+    mods = read_lookup(spark, d + "/module_codes.parquet")
+    for fn in (lambda t: A.call_trees(t, RUN), lambda t: A.service_details(t, RUN), R.slowest_transactions,
+               R.redelivered_lines, R.session_summary, R.reject_summary, lambda t: R.module_impact(t, mods)):
+        a, b = fn(fresh), fn(stored)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    plan = A.transaction_details(stored, RUN)._jdf.queryExecution().executedPlan().toString()
+    assert "from_json" not in plan

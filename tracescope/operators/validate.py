@@ -134,6 +134,17 @@ def parse_traces(lines: DataFrame) -> DataFrame:
     return validate(parse_lines(lines))
 
 
+def line_digest(traces: DataFrame) -> Column:
+    """SHA-256 of a line's text: taken from a stored ``digest`` column, else computed.
+
+    Reports that compare whole line texts key on the digest, so texts never
+    cross a shuffle and a stored trace table need not keep them.
+    """
+    if "digest" in traces.columns:
+        return F.col("digest")
+    return F.sha2(F.col("value"), 256)
+
+
 def accepted(traces: DataFrame, timing: bool = False) -> DataFrame:
     """Traces an analysis may use.
 

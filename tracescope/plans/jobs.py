@@ -116,6 +116,37 @@ def run_analyses(lines: DataFrame, out_root: str, run_time: int | None = None,
     return written
 
 
+STORE_PARTITION = "folder_day"
+
+
+def store_traces(traces: DataFrame, path: str, mode: str = "replace") -> None:
+    """Keep parsed, validated traces as nested Parquet, partitioned by arrival folder day.
+
+    Parsing the raw JSON dominates every report; a store written once per
+    arrival day lets every later report read typed columns instead (Parquet
+    prunes nested fields a report does not use).  Line texts are kept only
+    for rejected lines (to quarantine and inspect them); all lines keep the
+    SHA-256 digest of their text.  ``replace`` rewrites just the arrival days
+    being stored, so reloading a day never duplicates it.
+    """
+    out = traces.select(
+        "file_path", "line_no", "received_at", "transactionid", "json_ok", "reject_reason",
+        "header", "sp", F.sha2(F.col("value"), 256).alias("digest"),
+        F.when(F.col("reject_reason").isNotNull(), F.col("value")).alias("value"),
+        F.split(F.col("file_path"), "/").getItem(1).alias(STORE_PARTITION))
+    w = out.write.format("parquet").partitionBy(STORE_PARTITION)
+    if mode == "replace":
+        w = w.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        w = w.mode("append")
+    w.save(path)
+
+
+def read_trace_store(spark: SparkSession, path: str) -> DataFrame:
+    """Stored traces with the columns of ``parse_traces`` (texts only for rejected lines)."""
+    return spark.read.format("parquet").load(path).drop(STORE_PARTITION)
+
+
 def delivered(spark: SparkSession, written: dict[str, str]) -> DataFrame:
     """What a run delivered, read back from its outputs: rows per table and documents per index."""
     parts = []

@@ -19,7 +19,7 @@ from tracescope.functions.header import (
 from tracescope.operators import spans
 from tracescope.operators.filters import successful
 from tracescope.operators.traces import with_context
-from tracescope.operators.validate import accepted, materialize
+from tracescope.operators.validate import accepted, line_digest, materialize
 from tracescope.sources.lookups import consolidate, join_lookup
 from tracescope.sources.trace_lines import folder_day, platform_of
 
@@ -300,7 +300,7 @@ def distinct_copies(t: DataFrame, cols: list) -> DataFrame:
     32-byte keys instead of whole lines.
     """
     packed = F.struct("file_path", "line_no", *cols)
-    return (t.select(F.sha2(F.col("value"), 256).alias("digest"), packed.alias("p"))
+    return (t.select(line_digest(t).alias("digest"), packed.alias("p"))
             .groupBy("digest").agg(F.min("p").alias("p")).select("p.*"))
 
 
@@ -428,7 +428,7 @@ def redelivered_lines(traces: DataFrame) -> DataFrame:
     cross the shuffle.
     """
     first = F.struct("received_at", "file_path", "line_no")
-    g = (traces.select(F.sha2(F.col("value"), 256).alias("digest"), first.alias("f"),
+    g = (traces.select(line_digest(traces).alias("digest"), first.alias("f"),
                        "received_at", F.when(F.col("json_ok"), F.col("transactionid")).alias("tid"))
          .groupBy("digest").agg(F.count(F.lit(1)).alias("copies"), F.min("f").alias("f"),
                                 F.max("received_at").alias("last_received"), F.min("tid").alias("tid"))
@@ -491,7 +491,7 @@ def session_summary(traces: DataFrame) -> DataFrame:
     t = accepted(traces).where(h("sessionId").isNotNull() & (h("sessionId") != ""))
     stamp = F.when(h("processDate").isNotNull() & h("processTime").isNotNull(),
                    F.concat(h("processDate"), h("processTime")))
-    rows = t.select(h("sessionId").alias("sessionid"), F.sha2(F.col("value"), 256).alias("digest"),
+    rows = t.select(h("sessionId").alias("sessionid"), line_digest(t).alias("digest"),
                     h("userCode").alias("u"),
                     F.struct(entry_type().alias("t"), entry_name().alias("n")).alias("ep"),
                     stamp.alias("ts"))
