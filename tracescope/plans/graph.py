@@ -40,9 +40,15 @@ def transitive_dependencies(traces: DataFrame, max_rounds: int = 10_000) -> Data
     each round's reach table is checkpointed to cut the lineage.
     """
     t = accepted(traces, timing=True)
-    edges = call_edges(t).select("caller", "callee").distinct()
-    entries = t.select(F.get(F.col("sp"), 0).getField("name").alias("entryservicename")).where(
-        F.col("entryservicename").isNotNull()).distinct()
+    # Edges and entry services come from one pass over the traces, reduced to
+    # distinct pairs and checkpointed: later rounds never touch the traces again.
+    parts = cut_lineage(t.select(F.inline(F.expr(
+        "concat(transform(filter(sp, x -> x.parent >= 2), x -> named_struct("
+        "'caller', get(sp, x.parent - 2).name, 'callee', x.name)), "
+        "transform(slice(sp, 1, 1), x -> named_struct('caller', cast(null as string), 'callee', x.name)))"
+    ))).distinct())
+    edges = parts.where(F.col("caller").isNotNull())
+    entries = parts.where(F.col("caller").isNull()).select(F.col("callee").alias("entryservicename"))
     frontier = (entries.join(edges, entries["entryservicename"] == edges["caller"])
                 .select("entryservicename", F.col("callee").alias("servicename")).distinct()
                 .withColumn("hops", F.lit(1)))

@@ -8,6 +8,7 @@ on earlier days and scored on later ones.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
@@ -69,21 +70,23 @@ FEATURES = ["spans", "depth", "width", "duration_ms", "failed_calls", "unknown_c
 
 
 def trace_features(traces: DataFrame) -> DataFrame:
-    """Per trace with a known outcome: structure and timing features and the failure label."""
+    """Per trace with a known outcome: structure and timing features and the failure label.
+
+    All features come from one pass over each trace's own row.
+    """
     t = accepted(traces, timing=True).where(F.size("sp") > 0).select(
         "file_path", "line_no", h("processDate").alias("processdate"),
         F.coalesce(hour_of(h("processTime")), F.lit(0)).alias("hour"),
-        entry_type().alias("entrytype"), h("processState").alias("state"), "sp")
-    shape = trace_shape(t, ["file_path", "line_no", "processdate", "hour", "entrytype", "state"])
-    extra = t.select(
-        "file_path", "line_no",
+        entry_type().alias("entrytype"), h("processState").alias("state"),
         F.expr(TRACE_TIME).alias("duration_ms"),
         F.expr("size(filter(sp, x -> x.rc is not null and x.rc != 0))").alias("failed_calls"),
         F.expr("size(filter(sp, x -> x.rc is null))").alias("unknown_calls"),
         F.expr("aggregate(sp, 0, (a, x) -> a + size(filter(coalesce(x.queries, array()), "
                "q -> coalesce(q.isExecuted, false))) + size(filter(coalesce(x.poms, array()), "
-               "q -> coalesce(q.isExecuted, false))))").alias("operations"))
-    f = shape.join(extra, ["file_path", "line_no"])
+               "q -> coalesce(q.isExecuted, false))))").alias("operations"),
+        "sp")
+    f = trace_shape(t, ["file_path", "line_no", "processdate", "hour", "entrytype", "state",
+                        "duration_ms", "failed_calls", "unknown_calls", "operations"])
     return (f.where(F.col("state").isNotNull())
             .withColumnRenamed("n", "spans")
             .withColumn("label", (F.col("state") != 3).cast("double"))
@@ -108,7 +111,10 @@ def failure_prediction(traces: DataFrame, train_share: float = 0.75) -> DataFram
     for traces the model has not seen.  Output: one row per scored trace
     with its label, failure probability and predicted outcome.
     """
-    f = trace_features(traces).where(F.col("processdate").rlike("^[0-9]{8}$"))
+    # One small row per trace; kept for the optimizer's passes instead of
+    # re-reading and re-parsing the traces on every iteration.
+    f = trace_features(traces).where(F.col("processdate").rlike("^[0-9]{8}$")).persist(
+        StorageLevel.MEMORY_AND_DISK)
     cutoff = f.select(F.percentile_approx(F.col("processdate").cast("long"), train_share, 10000)
                       .cast("string").alias("c")).first()["c"]
     f = f.withColumn("train", F.col("processdate") <= F.lit(cutoff))
