@@ -80,16 +80,20 @@ def service_blast_radius(traces: DataFrame) -> DataFrame:
 
 
 def new_call_paths(call_tree_rows: DataFrame, day: str, lookback_days: int = 7) -> DataFrame:
-    """Caller chains seen on ``day`` that did not occur in the ``lookback_days`` before it."""
+    """Caller chains seen on ``day`` that did not occur in the ``lookback_days`` before it.
+
+    One aggregation over the call-tree rows of the whole window marks, per
+    chain, that day's count and whether any earlier row exists; no join.
+    """
     import datetime as dt
     d = dt.datetime.strptime(day, "%Y%m%d").date()
     lo = (d - dt.timedelta(days=lookback_days)).strftime("%Y%m%d")
     hi = (d - dt.timedelta(days=1)).strftime("%Y%m%d")
     keys = ["channelcode", "entrypointname", "type", "servicename", "path"]
-    today = (call_tree_rows.where(F.col("processdate") == day)
-             .groupBy(*keys).agg(F.sum("count").alias("count")))
-    before = (call_tree_rows.where((F.col("processdate") >= lo) & (F.col("processdate") <= hi))
-              .select(*keys).distinct())
-    cond = [today[k].eqNullSafe(before[k]) for k in keys]
-    return (today.join(before, cond, "left_anti")
+    pd = F.col("processdate")
+    window = call_tree_rows.where((pd >= lo) & (pd <= day))
+    marked = window.groupBy(*keys).agg(
+        F.sum(F.when(pd == day, F.col("count"))).alias("count"),
+        F.max(((pd >= lo) & (pd <= hi)).cast("int")).alias("seen_before"))
+    return (marked.where(F.col("count").isNotNull() & (F.col("seen_before") == 0))
             .select(*keys, "count", F.lit(day).alias("first_seen")))

@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracescope.functions.header import entry_type, h, hour_of
@@ -42,20 +42,18 @@ def latency_anomalies(traces: DataFrame, min_days: int = 5, threshold: float = A
     """Service-hours whose mean call time departs from that service's usual time at that hour.
 
     The profile of a service and hour of day is the median of its daily mean
-    call times and their median absolute deviation.  Every service-hour is
-    scored; ``anomalous`` marks robust scores above the threshold when the
-    profile rests on at least ``min_days`` days.
+    call times and their median absolute deviation, computed as window
+    aggregates over the service-hour rows (one row per day, already
+    aggregated).  Every service-hour is scored; ``anomalous`` marks robust
+    scores above the threshold when the profile rests on at least
+    ``min_days`` days.
     """
-    sh = service_hours(traces)
-    prof = sh.groupBy("servicename", "hour").agg(
-        F.percentile_approx("mean_ms", 0.5, 10000).alias("baseline_ms"),
-        F.countDistinct("processdate").alias("days"))
-    dev = sh.join(prof, ["servicename", "hour"]).withColumn(
-        "absdev", F.abs(F.col("mean_ms") - F.col("baseline_ms")))
-    mad = dev.groupBy("servicename", "hour").agg(
-        F.percentile_approx("absdev", 0.5, 10000).alias("mad"))
-    scored = dev.join(mad, ["servicename", "hour"]).withColumn(
-        "spread_ms", F.col("mad") * MAD_SCALE)
+    w = Window.partitionBy("servicename", "hour")
+    sh = (service_hours(traces)
+          .withColumn("baseline_ms", F.percentile_approx("mean_ms", 0.5, 10000).over(w))
+          .withColumn("days", F.count(F.lit(1)).over(w)))
+    sh = sh.withColumn("absdev", F.abs(F.col("mean_ms") - F.col("baseline_ms")))
+    scored = sh.withColumn("spread_ms", F.percentile_approx("absdev", 0.5, 10000).over(w) * MAD_SCALE)
     score = F.when(F.col("spread_ms") > 0,
                    (F.col("mean_ms") - F.col("baseline_ms")) / F.col("spread_ms"))
     return scored.select(

@@ -402,17 +402,24 @@ def critical_paths(traces: DataFrame) -> DataFrame:
 
 
 def week_over_week_service_time(traces: DataFrame) -> DataFrame:
-    """Per service and ISO week (Monday start): own-code time against the week before."""
+    """Per service and ISO week (Monday start): own-code time against the week before.
+
+    The previous week comes from ``lag`` over the service's weekly rows
+    (already aggregated, so a window holds one row per week), and counts only
+    when it is exactly seven days earlier.
+    """
     t = successful(accepted(traces, timing=True))
     day = F.try_to_date(h("processDate"), "yyyyMMdd")
     t = t.withColumn("week", F.date_sub(F.next_day(day, "Mon"), 7))
     rows = t.select("week", F.inline(F.expr(_SELF_AND_INCLUSIVE)))
     per = rows.groupBy(F.col("name").alias("servicename"), "week").agg(
         F.sum("s").alias("totalselftime"), F.sum("c").alias("callcount"))
-    prev = per.select("servicename", F.date_add("week", 7).alias("week"),
-                      F.col("totalselftime").alias("prev_totalselftime"),
-                      F.col("callcount").alias("prev_callcount"))
-    j = per.join(prev, ["servicename", "week"], "left")
+    w = Window.partitionBy("servicename").orderBy("week")
+    last = F.lag(F.struct("week", "totalselftime", "callcount")).over(w)
+    j = per.withColumn("last", last)
+    adjacent = F.col("last.week") == F.date_sub(F.col("week"), 7)
+    j = (j.withColumn("prev_totalselftime", F.when(adjacent, F.col("last.totalselftime")))
+         .withColumn("prev_callcount", F.when(adjacent, F.col("last.callcount"))))
     prev_mean = F.col("prev_totalselftime") / F.col("prev_callcount")
     change = F.when(F.col("prev_totalselftime").isNotNull() & (prev_mean != 0),
                     (F.col("totalselftime") / F.col("callcount")) / prev_mean - 1)
