@@ -19,6 +19,17 @@ CASES = [
     (TS.MONTHLY_DEPENDENCY_TREE_COUNTS_SQL, Q.monthly_dependency_trees),
     (TS.MONTHLY_TRANSACTION_SELF_TIMES_SQL, Q.monthly_transaction_details),
     (TS.MONTHLY_SERVICE_COMPONENT_TIMES_SQL, Q.monthly_service_details),
+    (TS.FLAT_SPANS_SQL, Q.flatten_spans),
+    (TS.CALLER_PATHS_SQL, Q.caller_paths),
+    (TS.LEAF_SPAN_ROWS_SQL, Q.leaf_spans),
+    (TS.DEPENDENCY_PATHS_SQL, Q.dependency_paths),
+    (TS.SPAN_SELF_TIMES_SQL, Q.self_times),
+    (TS.ENTRY_POINT_ROWS_SQL, Q.entry_points),
+    (TS.REJECTS_BY_DAY_SQL, Q.reject_summary),
+    (TS.ENTRY_SERVICE_CALL_COUNTS_SQL, Q.call_counts),
+    (TS.HOURLY_TRAFFIC_SQL, Q.hourly_volume),
+    (TS.ENTRY_POINT_FAILURES_SQL, Q.entry_point_error_rates),
+    (TS.ENTRY_POINT_USERS_SQL, Q.distinct_users_by_entry_point),
 ]
 
 

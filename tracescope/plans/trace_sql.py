@@ -99,7 +99,8 @@ typed AS (
          json_extract_string(o.j, '$.header.queueName') AS queuename,
          json_extract_string(o.j, '$.header.channelTrxName') AS channeltrxname,
          json_extract_string(o.j, '$.header.channelExecTrxName') AS exec_raw,
-         json_extract_string(o.j, '$.header.channelHostProcessCode') AS host_raw
+         json_extract_string(o.j, '$.header.channelHostProcessCode') AS host_raw,
+         json_extract_string(o.j, '$.header.userCode') AS usercode
   FROM objs o ANTI JOIN bad_types b ON o.file_path = b.file_path AND o.line_no = b.line_no
 ),
 spans AS (
@@ -321,3 +322,118 @@ SELECT executiontime, platform, channelcode, servicename, name, type,
        0 AS processtime, substr(processdate, 1, 6) || '01' AS processdate
 FROM ({SERVICE_COMPONENT_TIMES_SQL}) GROUP BY ALL
 """
+
+
+_USABLE = "(v.reject_reason IS NULL OR v.reject_reason = 'missing_timing')"
+
+# One row per span of a usable trace, with inclusive time and depth.
+FLAT_SPANS_SQL = _BASE + """
+SELECT s.file_path, s.line_no, s.ord AS span_order, s.par AS parent, s.name AS servicename,
+       s.st AS starttime, s.en AS endtime, s.en - s.st AS inclusive, w.depth
+FROM tree_spans s
+JOIN validated v ON v.file_path = s.file_path AND v.line_no = s.line_no
+JOIN walk w ON w.file_path = s.file_path AND w.line_no = s.line_no AND w.ord = s.ord
+WHERE """ + _USABLE + """
+"""
+
+# One row per called span: its caller chain upward, as text and as a count of names.
+CALLER_PATHS_SQL = _BASE + "," + _PATH_CTX + """
+SELECT p.file_path, p.line_no, p.ord AS span_order, s.name AS servicename,
+       replace(p.up_names, chr(1), '-') || '-' || p.label || coalesce('-' || p.exec, '') AS path,
+       CAST(p.depth + 1 + CASE WHEN p.exec IS NULL THEN 0 ELSE 1 END AS INTEGER) AS levels
+FROM paths p JOIN tree_spans s ON s.file_path = p.file_path AND s.line_no = p.line_no AND s.ord = p.ord
+WHERE s.par > 0
+"""
+
+# Spans that no span of the same trace names as parent.
+LEAF_SPAN_ROWS_SQL = _BASE + """
+SELECT s.file_path, s.line_no, s.ord AS span_order, s.par AS parent, s.name AS servicename
+FROM tree_spans s JOIN validated v ON v.file_path = s.file_path AND v.line_no = s.line_no
+WHERE """ + _USABLE + """ AND NOT EXISTS (
+  SELECT 1 FROM tree_spans c WHERE c.file_path = s.file_path AND c.line_no = s.line_no AND c.par = s.ord)
+"""
+
+# One row per called leaf: the chain from the top down to it.
+DEPENDENCY_PATHS_SQL = _BASE + "," + _PATH_CTX + """,
+entry AS (SELECT file_path, line_no, name AS entryservice FROM tree_spans WHERE ord = 2)
+SELECT p.file_path, p.line_no, p.ord AS span_order, e.entryservice AS entryservicename,
+       p.label || '-' || replace(p.down_names, chr(1), '-') AS path, CAST(p.depth + 1 AS INTEGER) AS levels
+FROM paths p
+JOIN tree_spans s ON s.file_path = p.file_path AND s.line_no = p.line_no AND s.ord = p.ord
+JOIN entry e ON e.file_path = p.file_path AND e.line_no = p.line_no
+WHERE s.par > 0 AND NOT EXISTS (
+  SELECT 1 FROM tree_spans c WHERE c.file_path = s.file_path AND c.line_no = s.line_no AND c.par = s.ord)
+"""
+
+# One row per span of a valid trace: inclusive time, direct children and self time.
+SPAN_SELF_TIMES_SQL = _BASE + """,
+valid_spans AS (
+  SELECT s.*, s.en - s.st AS incl FROM tree_spans s
+  JOIN validated v ON v.file_path = s.file_path AND v.line_no = s.line_no WHERE v.reject_reason IS NULL
+)
+SELECT p.file_path, p.line_no, p.ord AS span_order, p.name AS servicename, p.incl AS inclusive,
+       CAST(count(c.ord) AS INTEGER) AS children, p.incl - CAST(coalesce(sum(c.incl), 0) AS BIGINT) AS selftime
+FROM valid_spans p
+LEFT JOIN valid_spans c ON c.file_path = p.file_path AND c.line_no = p.line_no AND c.par = p.ord
+GROUP BY p.file_path, p.line_no, p.ord, p.name, p.incl
+"""
+
+# Entry-point type, its name and the entry name of every usable trace.
+ENTRY_POINT_ROWS_SQL = _BASE + """
+SELECT v.file_path, v.line_no, v.type,
+       CASE v.type WHEN 0 THEN 'SCREEN' WHEN 1 THEN 'BATCH' WHEN 2 THEN 'CHANNELTRX'
+                   WHEN 7 THEN 'OTHER' WHEN 9 THEN 'QUEUE' END AS typename,
+       v.entrypointname
+FROM validated v WHERE """ + _USABLE + """
+"""
+
+# Rejected lines per platform, arrival day and reason, beside all lines of that day.
+REJECTS_BY_DAY_SQL = f"""
+WITH r AS ({REJECT_REASONS_SQL}),
+d AS (
+  SELECT split_part(file_path, '/', 1) AS platform, split_part(file_path, '/', 2) AS folder_day,
+         reject_reason FROM r
+)
+SELECT platform, folder_day, reject_reason, count(*) AS lines,
+       (SELECT count(*) FROM d d2 WHERE d2.platform = d.platform AND d2.folder_day = d.folder_day) AS total_lines
+FROM d WHERE reject_reason IS NOT NULL GROUP BY platform, folder_day, reject_reason
+"""
+
+# Per entry service, channel and day: transactions and inner calls.
+ENTRY_SERVICE_CALL_COUNTS_SQL = _BASE + """,
+entry AS (SELECT file_path, line_no, name AS entryservice FROM tree_spans WHERE ord = 2)
+SELECT v.channelcode, v.processdate, e.entryservice AS entryservicename, count(*) AS callcount,
+       CAST(sum(v.n - 1) AS BIGINT) AS innercallcount
+FROM validated v JOIN entry e ON e.file_path = v.file_path AND e.line_no = v.line_no
+WHERE """ + _USABLE + """ AND v.n > 0
+GROUP BY ALL
+"""
+
+# Transactions, spans and successes per day, hour and channel.
+HOURLY_TRAFFIC_SQL = _BASE + """
+SELECT v.processdate,
+       CASE WHEN regexp_full_match(v.processtime, '[0-9]{6}') THEN CAST(substr(v.processtime, 1, 2) AS INTEGER) END AS hour,
+       v.channelcode, count(*) AS traces, CAST(sum(v.n) AS BIGINT) AS spans,
+       count(*) FILTER (WHERE v.processstate = 3) AS successful
+FROM validated v WHERE """ + _USABLE + """
+GROUP BY ALL
+"""
+
+# Per day and entry point: transactions, failures, unknown outcomes and failure share.
+ENTRY_POINT_FAILURES_SQL = _BASE + """
+SELECT v.processdate, v.type, v.entrypointname, count(*) AS traces,
+       count(*) FILTER (WHERE v.processstate IS NOT NULL AND v.processstate <> 3) AS failed,
+       count(*) FILTER (WHERE v.processstate IS NULL) AS unknown,
+       CASE WHEN count(*) - count(*) FILTER (WHERE v.processstate IS NULL) > 0
+            THEN (count(*) FILTER (WHERE v.processstate IS NOT NULL AND v.processstate <> 3))::DOUBLE
+                 / (count(*) - count(*) FILTER (WHERE v.processstate IS NULL)) END AS failure_share
+FROM validated v WHERE """ + _USABLE + """
+GROUP BY ALL
+"""
+
+# Per day and entry point: exact distinct users and transactions.
+ENTRY_POINT_USERS_SQL = _BASE + """
+SELECT v.processdate, v.type, v.entrypointname, count(DISTINCT v.usercode) AS users, count(*) AS traces
+FROM validated v WHERE """ + _USABLE + """
+GROUP BY ALL
+"""
