@@ -20,6 +20,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tracescope.functions.header import h
@@ -118,13 +119,57 @@ def start_windowed_volume(lines: DataFrame, out_dir: str, checkpoint_dir: str,
     return w.start()
 
 
+def _latest(df: DataFrame, key: list[str], cols: list[str]) -> DataFrame:
+    return (df.groupBy(*key).agg(F.max_by(F.struct(*cols, "batch"), "batch").alias("r"))
+            .select("r.*"))
+
+
 def current_result(spark: SparkSession, out_dir: str, key: list[str], schema) -> DataFrame:
-    """Per key, the row from the latest micro-batch that updated it."""
-    updates = os.path.join(out_dir, "updates")
-    cols = [c for c in schema.fieldNames()]
-    df = spark.read.schema(schema.add("batch", "long")).parquet(updates)
-    latest = df.groupBy(*key).agg(F.max_by(F.struct(*cols), "batch").alias("r"))
-    return latest.select("r.*")
+    """Per key, the row from the latest micro-batch that updated it.
+
+    Starts from the newest snapshot written by ``compact`` (if any) and reads
+    only the update folders of later batches, which partition pruning on the
+    batch id selects.
+    """
+    cols = list(schema.fieldNames())
+    full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
+    updates = spark.read.schema(full).parquet(os.path.join(out_dir, "updates"))
+    snap = _newest_snapshot(out_dir)
+    if snap is not None:
+        upto, path = snap
+        base = spark.read.schema(full).parquet(path)
+        updates = base.unionByName(updates.where(F.col("batch") > upto))
+    return _latest(updates, key, cols).select(*cols)
+
+
+def compact(spark: SparkSession, out_dir: str, key: list[str], schema) -> str:
+    """Write the current result as a snapshot up to the latest batch, for faster reads.
+
+    Update folders stay where they are; later reads skip those the snapshot covers.
+    """
+    cols = list(schema.fieldNames())
+    full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
+    updates = spark.read.schema(full).parquet(os.path.join(out_dir, "updates"))
+    upto = updates.agg(F.max("batch")).first()[0]
+    snap = _newest_snapshot(out_dir)
+    if snap is not None:
+        updates = spark.read.schema(full).parquet(snap[1]).unionByName(
+            updates.where(F.col("batch") > snap[0]))
+    path = os.path.join(out_dir, "snapshots", f"upto={upto}")
+    _latest(updates, key, cols).write.mode("overwrite").parquet(path)
+    return path
+
+
+def _newest_snapshot(out_dir: str):
+    root = os.path.join(out_dir, "snapshots")
+    if not os.path.isdir(root):
+        return None
+    done = [d for d in os.listdir(root) if d.startswith("upto=")
+            and os.path.exists(os.path.join(root, d, "_SUCCESS"))]
+    if not done:
+        return None
+    upto = max(int(d.split("=", 1)[1]) for d in done)
+    return upto, os.path.join(root, f"upto={upto}")
 
 
 def filed(spark: SparkSession, out_dir: str, what: str, schema) -> DataFrame:
