@@ -30,6 +30,18 @@ CASES = [
     (TS.HOURLY_TRAFFIC_SQL, Q.hourly_volume),
     (TS.ENTRY_POINT_FAILURES_SQL, Q.entry_point_error_rates),
     (TS.ENTRY_POINT_USERS_SQL, Q.distinct_users_by_entry_point),
+    (TS.EXECUTED_OPERATION_ROWS_SQL, Q.executed_operations),
+    (TS.SPAN_COMPONENT_ROWS_SQL, Q.span_components),
+    (TS.TIMED_ITEM_TOTALS_SQL, Q.duration_totals),
+    (TS.SERVICE_TIME_TOTALS_SQL, Q.service_durations),
+    (TS.OPERATION_TOTALS_SQL, Q.operation_durations),
+    (TS.EXTERNAL_CHANNEL_TIME_SQL, Q.external_durations),
+    (TS.SERVICE_FAILURES_SQL, Q.service_failure_rates),
+    (TS.SERVER_HOURLY_LOAD_SQL, Q.jvm_hourly_load),
+    (TS.CALL_EDGES_SQL, Q.service_call_graph),
+    (TS.SKEWED_CALLS_SQL, Q.clock_skew_spans),
+    (TS.NEGATIVE_SELF_TIMES_SQL, Q.negative_self_time_spans),
+    (TS.TABLE_TOUCHES_SQL, Q.table_usage),
 ]
 
 

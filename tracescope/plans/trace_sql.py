@@ -100,7 +100,8 @@ typed AS (
          json_extract_string(o.j, '$.header.channelTrxName') AS channeltrxname,
          json_extract_string(o.j, '$.header.channelExecTrxName') AS exec_raw,
          json_extract_string(o.j, '$.header.channelHostProcessCode') AS host_raw,
-         json_extract_string(o.j, '$.header.userCode') AS usercode
+         json_extract_string(o.j, '$.header.userCode') AS usercode,
+         json_extract_string(o.j, '$.header.jvmID') AS jvmid
   FROM objs o ANTI JOIN bad_types b ON o.file_path = b.file_path AND o.line_no = b.line_no
 ),
 spans AS (
@@ -111,6 +112,8 @@ spans AS (
               ELSE coalesce(TRY_CAST(json_extract_string(s, '$.parent') AS INTEGER), 0) END AS par,
          TRY_CAST(json_extract_string(s, '$.startTime') AS BIGINT) AS st,
          TRY_CAST(json_extract_string(s, '$.endTime') AS BIGINT) AS en,
+         TRY_CAST(json_extract_string(s, '$.returnCode') AS INTEGER) AS rc,
+         json_extract_string(s, '$.channelId') AS channelid,
          pos
   FROM span_json
 ),
@@ -119,7 +122,8 @@ ops AS (
          json_extract_string(o, CASE WHEN kind = 4 THEN '$.queryName' ELSE '$.pomName' END) AS name,
          coalesce(TRY_CAST(json_extract_string(o, '$.isExecuted') AS BOOLEAN), false) AS executed,
          TRY_CAST(json_extract_string(o, '$.startTime') AS BIGINT) AS st,
-         TRY_CAST(json_extract_string(o, '$.endTime') AS BIGINT) AS en
+         TRY_CAST(json_extract_string(o, '$.endTime') AS BIGINT) AS en,
+         CASE WHEN kind = 4 THEN json_extract_string(o, '$.tables') END AS tables
   FROM op_json WHERE json_type(o) = 'OBJECT'
 ),
 span_stats AS (
@@ -437,3 +441,145 @@ SELECT v.processdate, v.type, v.entrypointname, count(DISTINCT v.usercode) AS us
 FROM validated v WHERE """ + _USABLE + """
 GROUP BY ALL
 """
+
+
+_VALID_SPANS = """,
+vt AS (SELECT * FROM validated WHERE reject_reason IS NULL),
+vs AS (
+  SELECT s.*, s.en - s.st AS incl, v.processdate, v.channelcode, v.processstate
+  FROM tree_spans s JOIN vt v ON v.file_path = s.file_path AND v.line_no = s.line_no
+),
+vops AS (
+  SELECT o.*, o.en - o.st AS d, s.ord, s.name AS servicename, s.processdate, s.channelcode, s.processstate
+  FROM ops o JOIN vs s ON s.file_path = o.file_path AND s.line_no = o.line_no AND s.pos = o.pos
+  WHERE o.executed
+)
+"""
+
+# One row per executed query or POM of each span of a valid trace.
+EXECUTED_OPERATION_ROWS_SQL = _BASE + _VALID_SPANS + """
+SELECT file_path, line_no, ord AS span_order, servicename, kind AS type, CAST(op_index AS INTEGER) AS op_index,
+       name, d AS duration, tables
+FROM vops
+"""
+
+# Each span's time split into child calls, executed operations and its own code.
+SPAN_COMPONENT_ROWS_SQL = _BASE + _VALID_SPANS + """,
+kids AS (
+  SELECT p.file_path, p.line_no, p.ord, CAST(coalesce(sum(c.incl), 0) AS BIGINT) AS k
+  FROM vs p LEFT JOIN vs c ON c.file_path = p.file_path AND c.line_no = p.line_no AND c.par = p.ord
+  GROUP BY ALL
+),
+opsum AS (SELECT file_path, line_no, ord, CAST(sum(d) AS BIGINT) AS d FROM vops GROUP BY ALL)
+SELECT c.file_path, c.line_no, c.par AS span_order, p.name AS servicename, c.name, 3 AS type, c.incl AS duration
+FROM vs c JOIN vs p ON p.file_path = c.file_path AND p.line_no = c.line_no AND p.ord = c.par
+UNION ALL
+SELECT file_path, line_no, ord, servicename, name, kind, d FROM vops
+UNION ALL
+SELECT s.file_path, s.line_no, s.ord, s.name, 'code', 6, s.incl - k.k - coalesce(o.d, 0)
+FROM vs s JOIN kids k ON k.file_path = s.file_path AND k.line_no = s.line_no AND k.ord = s.ord
+LEFT JOIN opsum o ON o.file_path = s.file_path AND o.line_no = s.line_no AND o.ord = s.ord
+"""
+
+# Daily time and count per channel, name and item type of spans and executed operations.
+TIMED_ITEM_TOTALS_SQL = _BASE + _VALID_SPANS + """
+SELECT channelcode, processdate, name, itemtype, CAST(sum(d) AS BIGINT) AS totalduration, count(*) AS callcount
+FROM (
+  SELECT channelcode, processdate, name, 3 AS itemtype, incl AS d FROM vs WHERE processstate = 3
+  UNION ALL
+  SELECT channelcode, processdate, name, kind, d FROM vops WHERE processstate = 3
+) GROUP BY ALL
+"""
+
+# Per channel, day and service: total self time, total inclusive time and calls.
+SERVICE_TIME_TOTALS_SQL = _BASE + _VALID_SPANS + """,
+ok AS (SELECT * FROM vs WHERE processstate = 3),
+kids AS (
+  SELECT p.file_path, p.line_no, p.ord, CAST(coalesce(sum(c.incl), 0) AS BIGINT) AS k
+  FROM ok p LEFT JOIN ok c ON c.file_path = p.file_path AND c.line_no = p.line_no AND c.par = p.ord
+  GROUP BY ALL
+)
+SELECT s.channelcode, s.processdate, s.name, CAST(sum(s.incl - k.k) AS BIGINT) AS totalduration,
+       CAST(sum(s.incl) AS BIGINT) AS totalinclusiveduration, count(*) AS callcount
+FROM ok s JOIN kids k ON k.file_path = s.file_path AND k.line_no = s.line_no AND k.ord = s.ord
+GROUP BY ALL
+"""
+
+# Per channel, day, query or POM name and kind: executions and total time.
+OPERATION_TOTALS_SQL = _BASE + _VALID_SPANS + """
+SELECT channelcode, processdate, name, CASE kind WHEN 4 THEN 'QUERY' ELSE 'POM' END AS itemtype,
+       CAST(sum(d) AS BIGINT) AS totalduration, count(*) AS callcount
+FROM vops WHERE processstate = 3 GROUP BY ALL
+"""
+
+# Time in spans served by a channel other than the entrance channel.
+EXTERNAL_CHANNEL_TIME_SQL = _BASE + _VALID_SPANS + """
+SELECT channelcode, processdate, name, channelid AS externalchannelcode,
+       CAST(sum(incl) AS BIGINT) AS totalduration, count(*) AS callcount
+FROM vs WHERE processstate = 3 AND channelid IS NOT NULL AND (channelcode IS NULL OR channelid <> channelcode)
+GROUP BY ALL
+"""
+
+# Per day and service: calls, failed calls, unknown outcomes and failure share.
+SERVICE_FAILURES_SQL = _BASE + """
+SELECT v.processdate, s.name AS servicename, count(*) AS calls,
+       count(*) FILTER (WHERE s.rc IS NOT NULL AND s.rc <> 0) AS failed,
+       count(*) FILTER (WHERE s.rc IS NULL) AS unknown,
+       CASE WHEN count(*) - count(*) FILTER (WHERE s.rc IS NULL) > 0
+            THEN (count(*) FILTER (WHERE s.rc IS NOT NULL AND s.rc <> 0))::DOUBLE
+                 / (count(*) - count(*) FILTER (WHERE s.rc IS NULL)) END AS failure_share
+FROM tree_spans s JOIN validated v ON v.file_path = s.file_path AND v.line_no = s.line_no
+WHERE """ + _USABLE + """
+GROUP BY ALL
+"""
+
+# Per server instance, day and hour: transactions, busy time and spans.
+SERVER_HOURLY_LOAD_SQL = _BASE + _VALID_SPANS + """
+SELECT v.jvmid, v.processdate,
+       CASE WHEN regexp_full_match(v.processtime, '[0-9]{6}') THEN CAST(substr(v.processtime, 1, 2) AS INTEGER) END AS hour,
+       count(*) AS traces,
+       CAST(sum((SELECT coalesce(sum(s.incl), 0) FROM vs s
+                 WHERE s.file_path = v.file_path AND s.line_no = v.line_no AND s.par <= 1)) AS BIGINT) AS busy_ms,
+       CAST(sum(v.n) AS BIGINT) AS spans
+FROM vt v GROUP BY ALL
+"""
+
+# Per day and caller-callee pair: calls, total callee time and traces holding the edge.
+CALL_EDGES_SQL = _BASE + _VALID_SPANS + """
+SELECT c.processdate, p.name AS caller, c.name AS callee, count(*) AS calls,
+       CAST(sum(c.incl) AS BIGINT) AS totalduration, count(DISTINCT (c.file_path, c.line_no)) AS traces
+FROM vs c JOIN vs p ON p.file_path = c.file_path AND p.line_no = c.line_no AND p.ord = c.par
+GROUP BY ALL
+"""
+
+# Per service, calls recorded as ending before they started.
+SKEWED_CALLS_SQL = _BASE + _VALID_SPANS + """
+SELECT name AS servicename, count(*) FILTER (WHERE incl < 0) AS skewed, count(*) AS spans,
+       min(incl) FILTER (WHERE incl < 0) AS worst_ms, max(processdate) FILTER (WHERE incl < 0) AS last_seen
+FROM vs GROUP BY name HAVING count(*) FILTER (WHERE incl < 0) > 0
+"""
+
+# Per day and service, calls whose direct children took longer than the call itself.
+NEGATIVE_SELF_TIMES_SQL = _BASE + _VALID_SPANS + """,
+st AS (
+  SELECT p.processdate, p.name, p.incl - CAST(coalesce(sum(c.incl), 0) AS BIGINT) AS selftime
+  FROM vs p LEFT JOIN vs c ON c.file_path = p.file_path AND c.line_no = p.line_no AND c.par = p.ord
+  GROUP BY p.file_path, p.line_no, p.ord, p.processdate, p.name, p.incl
+)
+SELECT processdate, name AS servicename, count(*) FILTER (WHERE selftime < 0) AS negative, count(*) AS spans,
+       CAST(sum(selftime) FILTER (WHERE selftime < 0) AS BIGINT) AS total_negative,
+       (count(*) FILTER (WHERE selftime < 0))::DOUBLE / count(*) AS share
+FROM st GROUP BY ALL HAVING count(*) FILTER (WHERE selftime < 0) > 0
+"""
+
+# Per database table and day: executions, time, distinct queries and services.
+TABLE_TOUCHES_SQL = _BASE + _VALID_SPANS + """,
+touches AS (
+  SELECT DISTINCT file_path, line_no, ord, op_index, processdate, name, servicename, d, trim(t) AS tablename
+  FROM (SELECT *, unnest(string_split(coalesce(tables, ''), ',')) AS t FROM vops WHERE kind = 4)
+  WHERE trim(t) <> ''
+)
+SELECT processdate, tablename, count(*) AS executions, CAST(sum(d) AS BIGINT) AS totalduration,
+       count(DISTINCT name) AS queries, count(DISTINCT servicename) AS services
+FROM touches GROUP BY ALL
+"""
