@@ -42,6 +42,23 @@ CASES = [
     (TS.SKEWED_CALLS_SQL, Q.clock_skew_spans),
     (TS.NEGATIVE_SELF_TIMES_SQL, Q.negative_self_time_spans),
     (TS.TABLE_TOUCHES_SQL, Q.table_usage),
+    (TS.SUCCESSFUL_LINES_SQL, Q.successful_traces),
+    (TS.CHANNEL_PATTERN_LINES_SQL, Q.filter_channel),
+    (TS.OFFICE_HOURS_LINES_SQL, Q.working_hours_traces),
+    (TS.PEAK_WINDOW_LINES_SQL, Q.time_window_traces),
+    (TS.DAY_MONTH_HOUR_SQL, Q.time_buckets),
+    (TS.TYPE_NAMES_SQL, Q.decode_types),
+    (TS.ENTRY_QUALIFIERS_SQL, Q.entry_context),
+    (TS.CHANNEL_TRAFFIC_SQL, Q.channel_volume),
+    (TS.HOST_TRAFFIC_SQL, Q.host_volume),
+    (TS.QUERY_USAGE_SQL, Q.procedure_usage),
+    (TS.MODULE_SHARES_SQL, Q.module_impact),
+    (TS.SERVICE_CATALOGUE_SQL, Q.service_inventory),
+    (TS.LATEST_USE_SQL, Q.last_access),
+    (TS.ENTRY_POINT_TIMES_SQL, Q.transaction_durations),
+    (TS.LATE_LINES_SQL, Q.late_arrivals),
+    (TS.TOP_SELF_TIME_SERVICES_SQL, Q.top_services_by_self_time),
+    (TS.SLOWEST_TRANSACTIONS_SQL, Q.slowest_transactions),
 ]
 
 
@@ -56,7 +73,8 @@ def _rows(rows):
 @pytest.mark.parametrize("sql,query", CASES)
 def test_matches_sql(spark, sf, sql, query):
     con = duckdb.connect()
-    con.execute(f"CREATE VIEW trace_lines AS SELECT * FROM read_parquet('{data_dir(sf)}/trace_lines.parquet')")
+    for t in ("trace_lines", "channel_codes", "host_codes", "module_codes", "sp_codes"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir(sf)}/{t}.parquet')")
     want = con.execute(sql).fetchall()
     got = [tuple(r) for r in query(spark, data_dir(sf)).collect()]
     assert len(got) == len(want)

@@ -101,7 +101,8 @@ typed AS (
          json_extract_string(o.j, '$.header.channelExecTrxName') AS exec_raw,
          json_extract_string(o.j, '$.header.channelHostProcessCode') AS host_raw,
          json_extract_string(o.j, '$.header.userCode') AS usercode,
-         json_extract_string(o.j, '$.header.jvmID') AS jvmid
+         json_extract_string(o.j, '$.header.jvmID') AS jvmid,
+         json_extract_string(o.j, '$.header.transactionID') AS transactionid
   FROM objs o ANTI JOIN bad_types b ON o.file_path = b.file_path AND o.line_no = b.line_no
 ),
 spans AS (
@@ -114,6 +115,7 @@ spans AS (
          TRY_CAST(json_extract_string(s, '$.endTime') AS BIGINT) AS en,
          TRY_CAST(json_extract_string(s, '$.returnCode') AS INTEGER) AS rc,
          json_extract_string(s, '$.channelId') AS channelid,
+         json_extract_string(s, '$.platformId') AS platformid,
          pos
   FROM span_json
 ),
@@ -583,3 +585,198 @@ SELECT processdate, tablename, count(*) AS executions, CAST(sum(d) AS BIGINT) AS
        count(DISTINCT name) AS queries, count(DISTINCT servicename) AS services
 FROM touches GROUP BY ALL
 """
+
+
+_VALID = "v.reject_reason IS NULL"
+
+
+def _lookup(table: str) -> str:
+    return (f"(SELECT channelcode AS code, max(description) AS description FROM {table} "
+            "WHERE channelcode IS NOT NULL GROUP BY channelcode)")
+
+
+# Valid successful lines with their full-precision transaction ids.
+SUCCESSFUL_LINES_SQL = _BASE + """
+SELECT file_path, line_no, transactionid FROM validated v WHERE """ + _VALID + """ AND processstate = 3
+"""
+
+# Valid lines of channels 001 to 003 or 007, matched on the whole code.
+CHANNEL_PATTERN_LINES_SQL = _BASE + """
+SELECT file_path, line_no, channelcode FROM validated v
+WHERE """ + _VALID + """ AND (regexp_full_match(channelcode, '00[1-3]') OR channelcode = '007')
+"""
+
+# Valid lines processed strictly between 09:00:00 and 18:00:00.
+OFFICE_HOURS_LINES_SQL = _BASE + """
+SELECT file_path, line_no, processtime FROM validated v
+WHERE """ + _VALID + """ AND regexp_full_match(processtime, '[0-9]{6}')
+  AND processtime > '090000' AND processtime < '180000'
+"""
+
+# Valid lines processed strictly between 09:30:00 and 10:10:00.
+PEAK_WINDOW_LINES_SQL = _BASE + """
+SELECT file_path, line_no, processdate, processtime FROM validated v
+WHERE """ + _VALID + """ AND regexp_full_match(processtime, '[0-9]{6}')
+  AND processtime > '093000' AND processtime < '101000'
+"""
+
+# Reporting day, month and hour bucket of every valid line.
+DAY_MONTH_HOUR_SQL = _BASE + """
+SELECT file_path, line_no, processdate, substr(processdate, 1, 6) || '01' AS monthdate,
+       CASE WHEN regexp_full_match(processtime, '[0-9]{6}') THEN CAST(substr(processtime, 1, 2) AS INTEGER) * 10000 END
+         AS processtime
+FROM validated v WHERE """ + _VALID + """
+"""
+
+# Process-type, entry-type and platform names of every valid line.
+TYPE_NAMES_SQL = _BASE + """
+SELECT v.file_path, v.line_no, v.processtype,
+       CASE v.processtype WHEN 0 THEN 'OLTP' WHEN 1 THEN 'BATCH' WHEN 2 THEN 'SFPROCESS' WHEN 3 THEN 'QUEUEDPROCESS'
+         WHEN 4 THEN 'QUEUEDTRANSACTIONPROCESS' WHEN 5 THEN 'CONCURRENT' WHEN 6 THEN 'COREQUEUEREMOTE'
+         WHEN 7 THEN 'COREQUEUE' END AS processtypename,
+       CASE v.type WHEN 0 THEN 'SCREEN' WHEN 1 THEN 'BATCH' WHEN 2 THEN 'CHANNELTRX'
+         WHEN 7 THEN 'OTHER' WHEN 9 THEN 'QUEUE' END AS entrytypename,
+       CASE WHEN e.platformid = '1' THEN 'CORE' END AS platformname
+FROM validated v LEFT JOIN tree_spans e ON e.file_path = v.file_path AND e.line_no = v.line_no AND e.ord = 2
+WHERE """ + _VALID + """
+"""
+
+# Entry service and the two channel qualifiers of every usable line.
+ENTRY_QUALIFIERS_SQL = _BASE + """
+SELECT v.file_path, v.line_no, e.name AS entryservicename, v.exec, v.host,
+       CASE WHEN v.type = 2 THEN v.exec END AS exec_for_durations,
+       CASE WHEN v.type = 2 THEN v.host END AS host_for_durations
+FROM validated v LEFT JOIN tree_spans e ON e.file_path = v.file_path AND e.line_no = v.line_no AND e.ord = 2
+WHERE """ + _USABLE + """
+"""
+
+# Traces and spans per entrance channel with the channel's consolidated description.
+CHANNEL_TRAFFIC_SQL = _BASE + """
+SELECT v.channelcode, l.description, count(*) AS traces, CAST(sum(v.n) AS BIGINT) AS spans
+FROM validated v LEFT JOIN """ + _lookup("channel_codes") + """ l ON l.code = v.channelcode
+WHERE """ + _USABLE + """ GROUP BY ALL
+"""
+
+# Traces and successes per host process code with the host's consolidated description.
+HOST_TRAFFIC_SQL = _BASE + """
+SELECT v.host_raw AS hostcode, l.description, count(*) AS traces,
+       count(*) FILTER (WHERE v.processstate = 3) AS successful
+FROM validated v LEFT JOIN """ + _lookup("host_codes") + """ l ON l.code = v.host_raw
+WHERE """ + _USABLE + """ GROUP BY ALL
+"""
+
+# Calls, time and calling services per executed query, with its consolidated description.
+QUERY_USAGE_SQL = _BASE + _VALID_SPANS + """
+SELECT o.name AS queryname, l.description, count(*) AS calls, CAST(sum(o.d) AS BIGINT) AS totalduration,
+       count(DISTINCT o.servicename) AS services
+FROM vops o LEFT JOIN """ + _lookup("sp_codes") + """ l ON l.code = o.name
+WHERE o.kind = 4 GROUP BY ALL
+"""
+
+# Per channel and day: calls of each business module beside all calls.
+MODULE_SHARES_SQL = _BASE + """,
+calls AS (
+  SELECT v.channelcode, v.processdate, l.description AS module, count(*) AS count
+  FROM tree_spans s JOIN validated v ON v.file_path = s.file_path AND v.line_no = s.line_no
+  LEFT JOIN """ + _lookup("module_codes") + """ l ON l.code = s.name
+  WHERE """ + _USABLE + """ GROUP BY ALL
+)
+SELECT channelcode, processdate, module, 'SERVICE' AS itemtype, count,
+       CAST(sum(count) OVER (PARTITION BY channelcode, processdate) AS BIGINT) AS totalcount
+FROM calls
+"""
+
+# Every service called: first and last day, active days, calls, entry calls and module.
+SERVICE_CATALOGUE_SQL = _BASE + """
+SELECT s.name AS servicename, min(v.processdate) AS first_seen, max(v.processdate) AS last_seen,
+       count(DISTINCT v.processdate) AS days, count(*) AS calls, count(*) FILTER (WHERE s.ord = 2) AS as_entry,
+       any_value(l.description) AS module
+FROM tree_spans s JOIN validated v ON v.file_path = s.file_path AND v.line_no = s.line_no
+LEFT JOIN """ + _lookup("module_codes") + """ l ON l.code = s.name
+WHERE """ + _USABLE + """ GROUP BY s.name
+"""
+
+# Latest use of each service, query, POM and table per channel.
+LATEST_USE_SQL = _BASE + _VALID_SPANS + """
+SELECT channelcode, itemname, itemtype, max(ts) AS accesstime FROM (
+  SELECT channelcode, name AS itemname, 'SERVICE' AS itemtype, en AS ts FROM vs
+  UNION ALL
+  SELECT channelcode, name, CASE kind WHEN 4 THEN 'QUERY' ELSE 'POM' END, en FROM vops
+  UNION ALL
+  SELECT channelcode, trim(t), 'TABLE', en
+  FROM (SELECT *, unnest(string_split(coalesce(tables, ''), ',')) AS t FROM vops WHERE kind = 4)
+  WHERE trim(t) <> ''
+) GROUP BY ALL
+"""
+
+# Per entry point, entry service, channel and day: successful transactions and their time.
+ENTRY_POINT_TIMES_SQL = _BASE + _VALID_SPANS + """
+SELECT v.channelcode, v.processdate, v.entrypointname AS name, v.type, e.name AS entryservicename,
+       v.exec AS channelExecTrxName, v.host AS channelHostProcessCode,
+       CAST(sum((SELECT coalesce(sum(s.incl), 0) FROM vs s
+                 WHERE s.file_path = v.file_path AND s.line_no = v.line_no AND s.par <= 1)) AS BIGINT) AS totalduration,
+       count(*) AS callcount
+FROM vt v LEFT JOIN tree_spans e ON e.file_path = v.file_path AND e.line_no = v.line_no AND e.ord = 2
+WHERE v.processstate = 3 GROUP BY ALL
+"""
+
+# Lines whose arrival folder day is after their header processing date.
+LATE_LINES_SQL = _BASE + """,
+late AS (
+  SELECT split_part(v.file_path, '/', 1) AS platform, split_part(v.file_path, '/', 2) AS folder_day,
+         v.processdate,
+         date_diff('day', try_strptime(v.processdate, '%Y%m%d'),
+                   try_strptime('20' || split_part(v.file_path, '/', 2), '%Y-%m-%d')) AS days_late,
+         CASE WHEN regexp_full_match(v.processtime, '[0-9]{6}')
+              THEN epoch_ms(l.received_at)
+                   - (epoch_ms(try_strptime(v.processdate, '%Y%m%d'))
+                      + CAST(substr(v.processtime, 1, 2) AS BIGINT) * 3600000
+                      + CAST(substr(v.processtime, 3, 2) AS BIGINT) * 60000
+                      + CAST(substr(v.processtime, 5, 2) AS BIGINT) * 1000)
+         END AS delay
+  FROM validated v JOIN trace_lines l ON l.file_path = v.file_path AND l.line_no = v.line_no
+  WHERE """ + _USABLE + """
+)
+SELECT platform, folder_day, processdate, count(*) AS lines, CAST(max(days_late) AS INTEGER) AS days_late,
+       max(delay) AS max_delay_ms
+FROM late WHERE days_late > 0 GROUP BY ALL
+"""
+
+# Per day, the ten services with the most own-code time over all channels.
+TOP_SELF_TIME_SERVICES_SQL = _BASE + _VALID_SPANS + """,
+ok AS (SELECT * FROM vs WHERE processstate = 3),
+st AS (
+  SELECT p.processdate, p.name, p.incl - CAST(coalesce(sum(c.incl), 0) AS BIGINT) AS selftime
+  FROM ok p LEFT JOIN ok c ON c.file_path = p.file_path AND c.line_no = p.line_no AND c.par = p.ord
+  GROUP BY p.file_path, p.line_no, p.ord, p.processdate, p.name, p.incl
+),
+per AS (SELECT processdate, name, CAST(sum(selftime) AS BIGINT) AS total, count(*) AS calls FROM st GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY processdate ORDER BY total DESC, name) AS rank FROM per
+)
+SELECT processdate, CAST(rank AS INTEGER) AS rank, name AS servicename, total AS totalselftime, calls AS callcount
+FROM ranked WHERE rank <= 10
+"""
+
+# Per day, the twenty slowest successful transactions, each distinct line text once.
+SLOWEST_TRANSACTIONS_SQL = _BASE + _VALID_SPANS + """,
+ok AS (
+  SELECT v.*, l.value,
+         (SELECT coalesce(sum(s.incl), 0) FROM vs s
+           WHERE s.file_path = v.file_path AND s.line_no = v.line_no AND s.par <= 1) AS duration
+  FROM vt v JOIN trace_lines l ON l.file_path = v.file_path AND l.line_no = v.line_no
+  WHERE v.processstate = 3
+),
+firsts AS (
+  SELECT * FROM ok QUALIFY row_number() OVER (PARTITION BY value ORDER BY file_path, line_no) = 1
+),
+ranked AS (
+  SELECT f.*, e.name AS entryservicename,
+         row_number() OVER (PARTITION BY f.processdate ORDER BY f.duration DESC, f.transactionid NULLS FIRST,
+                            f.file_path, f.line_no) AS rank
+  FROM firsts f LEFT JOIN tree_spans e ON e.file_path = f.file_path AND e.line_no = f.line_no AND e.ord = 2
+)
+SELECT processdate, CAST(rank AS INTEGER) AS rank, transactionid, file_path, line_no, entrypointname, type,
+       entryservicename, CAST(duration AS BIGINT) AS duration, CAST(n AS INTEGER) AS spans
+FROM ranked WHERE rank <= 20
+"""
