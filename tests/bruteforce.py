@@ -43,6 +43,15 @@ def _typed_ok(obj, in_header=False):
     return True
 
 
+def loads_object(value):
+    """The line as a JSON object, or None when it is not exactly one object (types unchecked)."""
+    try:
+        obj = json.loads(value)
+    except ValueError:
+        return None
+    return obj if isinstance(obj, dict) else None
+
+
 def parse(value):
     try:
         obj = json.loads(value)

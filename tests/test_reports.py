@@ -229,7 +229,7 @@ def test_redelivered_and_store(data):
         if len(g) < 2:
             continue
         f = min(g, key=lambda r: (r["received_at"], r["file_path"], r["line_no"]))
-        o = B.parse(v)
+        o = B.loads_object(v)
         tid = None if o is None or not isinstance(o.get("header"), dict) else o["header"].get("transactionID")
         want[(f["file_path"], f["line_no"])] = (len(g), max(r["received_at"] for r in g), None if tid is None else str(tid))
     got = as_dict(R.redelivered_lines(traces), ["first_file_path", "first_line_no"], ["copies", "last_received", "transactionid"])

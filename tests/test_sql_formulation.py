@@ -59,6 +59,22 @@ CASES = [
     (TS.LATE_LINES_SQL, Q.late_arrivals),
     (TS.TOP_SELF_TIME_SERVICES_SQL, Q.top_services_by_self_time),
     (TS.SLOWEST_TRANSACTIONS_SQL, Q.slowest_transactions),
+    (TS.PARSED_FIELDS_SQL, Q.parse_traces),
+    (TS.TOP_CALLER_PATHS_SQL, Q.heavy_hitter_paths),
+    (TS.FAILING_PATHS_SQL, Q.failing_call_paths),
+    (TS.TREE_SHAPES_SQL, Q.call_depth_profile),
+    (TS.WEEKLY_SELF_TIME_SQL, Q.week_over_week_service_time),
+    (TS.REPEATED_TEXTS_SQL, Q.redelivered_lines),
+    (TS.SESSION_SPANS_SQL, Q.session_summary),
+    (TS.LATEST_DELIVERIES_SQL, Q.trace_store_upsert),
+    (TS.SERVICE_DEPENDANTS_SQL, Q.service_blast_radius),
+    (TS.NEW_PATHS_20240305_SQL, Q.new_call_paths),
+    (TS.TABLE_LINEAGE_SQL, Q.query_table_lineage),
+    (TS.QUARANTINED_LINES_SQL, lambda spark, d: Q.validate_traces(spark, d).where("reject_reason is not null")
+     .join(spark.read.parquet(d + "/trace_lines.parquet"), ["file_path", "line_no"])
+     .select("file_path", "line_no", "reject_reason", "value")),
+    (TS.REPEATED_TRANSACTION_LINES_SQL, Q.find_transaction),
+    (TS.DAY_FOLDER_SERVICE_COMPONENT_TIMES_SQL, Q.rerun_day_overwrite),
 ]
 
 

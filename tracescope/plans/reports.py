@@ -436,7 +436,7 @@ def redelivered_lines(traces: DataFrame) -> DataFrame:
     """
     first = F.struct("received_at", "file_path", "line_no")
     g = (traces.select(line_digest(traces).alias("digest"), first.alias("f"),
-                       "received_at", F.when(F.col("json_ok"), F.col("transactionid")).alias("tid"))
+                       "received_at", F.col("transactionid").alias("tid"))
          .groupBy("digest").agg(F.count(F.lit(1)).alias("copies"), F.min("f").alias("f"),
                                 F.max("received_at").alias("last_received"), F.min("tid").alias("tid"))
          .where(F.col("copies") >= 2))

@@ -55,7 +55,7 @@ _ENTRY_NAME = (f"CASE WHEN processtype = 7 THEN CASE WHEN {_present('queuename')
 _BASE = f"""
 WITH RECURSIVE raw AS (
   SELECT file_path, line_no, CASE WHEN json_valid(value) THEN CAST(value AS JSON) END AS j
-  FROM trace_lines
+  FROM trace_lines /*lines*/
 ),
 objs AS (
   SELECT file_path, line_no, j FROM raw WHERE j IS NOT NULL AND json_type(j) = 'OBJECT'
@@ -780,3 +780,197 @@ SELECT processdate, CAST(rank AS INTEGER) AS rank, transactionid, file_path, lin
        entryservicename, CAST(duration AS BIGINT) AS duration, CAST(n AS INTEGER) AS spans
 FROM ranked WHERE rank <= 20
 """
+
+
+def over_lines(sql: str, where: str) -> str:
+    """``sql`` over only the lines of ``trace_lines`` that satisfy ``where``."""
+    return sql.replace("FROM trace_lines /*lines*/", f"FROM trace_lines WHERE {where}", 1)
+
+
+# Typed header fields and sizes of every line that is one JSON object of the right types.
+PARSED_FIELDS_SQL = _BASE + """,
+opcount AS (SELECT file_path, line_no, count(*) AS c FROM op_json GROUP BY ALL)
+SELECT t.file_path, t.line_no, t.transactionid, t.channelcode, t.processdate, t.processtime,
+       t.processstate, t.processtype,
+       CASE WHEN t.has_services THEN CAST(json_array_length(t.j, '$.services') AS INTEGER) END AS span_count,
+       CASE WHEN t.has_services THEN CAST(coalesce(o.c, 0) AS INTEGER) END AS operation_count
+FROM typed t LEFT JOIN opcount o ON o.file_path = t.file_path AND o.line_no = t.line_no
+"""
+
+_SPAN_PATHS = """,
+span_paths AS (
+  SELECT p.file_path, p.line_no, p.processdate, s.name AS servicename, s.rc,
+         replace(p.up_names, chr(1), '-') || '-' || p.label || coalesce('-' || p.exec, '') AS path
+  FROM paths p JOIN tree_spans s ON s.file_path = p.file_path AND s.line_no = p.line_no AND s.ord = p.ord
+  WHERE s.par > 0
+)
+"""
+
+# Per day, the twenty most frequent (service, caller path) pairs over all channels and entry points.
+TOP_CALLER_PATHS_SQL = _BASE + "," + _PATH_CTX + _SPAN_PATHS + """,
+per AS (SELECT processdate, servicename, path, count(*) AS c FROM span_paths GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY processdate ORDER BY c DESC, servicename, path) AS rank,
+         sum(c) OVER (PARTITION BY processdate) AS total
+  FROM per
+)
+SELECT processdate, CAST(rank AS INTEGER) AS rank, servicename, path, c AS est_count,
+       CAST(total AS BIGINT) AS total_spans
+FROM ranked WHERE rank <= 20
+"""
+
+# Per day, service and caller path with failed calls: calls, failures and their share.
+FAILING_PATHS_SQL = _BASE + "," + _PATH_CTX + _SPAN_PATHS + """
+SELECT processdate, servicename, path, count(*) AS calls,
+       count(*) FILTER (WHERE rc IS NOT NULL AND rc <> 0) AS failed,
+       (count(*) FILTER (WHERE rc IS NOT NULL AND rc <> 0))::DOUBLE / count(*) AS failure_share
+FROM span_paths GROUP BY ALL HAVING count(*) FILTER (WHERE rc IS NOT NULL AND rc <> 0) > 0
+"""
+
+# Per day and entry service: traces, deepest and mean depth, widest fan-out, most spans.
+TREE_SHAPES_SQL = _BASE + """,
+usable AS (SELECT * FROM validated v WHERE """ + _USABLE + """ AND n > 0),
+depths AS (SELECT file_path, line_no, max(depth) AS d FROM walk GROUP BY ALL),
+fan AS (SELECT file_path, line_no, par, count(*) AS c FROM tree_spans GROUP BY ALL),
+widths AS (SELECT file_path, line_no, max(c) AS w FROM fan GROUP BY ALL),
+entry AS (SELECT file_path, line_no, name FROM tree_spans WHERE ord = 2)
+SELECT u.processdate, e.name AS entryservicename, count(*) AS traces, CAST(max(d.d) AS INTEGER) AS max_depth,
+       avg(d.d)::DOUBLE AS avg_depth, CAST(max(w.w) AS INTEGER) AS max_width, CAST(max(u.n) AS INTEGER) AS max_spans
+FROM usable u
+JOIN depths d USING (file_path, line_no) JOIN widths w USING (file_path, line_no)
+JOIN entry e USING (file_path, line_no)
+GROUP BY ALL
+"""
+
+# Per service and Monday-start week: own-code time against the week before.
+WEEKLY_SELF_TIME_SQL = _BASE + _VALID_SPANS + """,
+ok AS (SELECT * FROM vs WHERE processstate = 3),
+st AS (
+  SELECT p.name, CAST(date_trunc('week', try_strptime(p.processdate, '%Y%m%d')) AS DATE) AS week,
+         p.incl - CAST(coalesce(sum(c.incl), 0) AS BIGINT) AS selftime
+  FROM ok p LEFT JOIN ok c ON c.file_path = p.file_path AND c.line_no = p.line_no AND c.par = p.ord
+  GROUP BY p.file_path, p.line_no, p.ord, p.processdate, p.name, p.incl
+),
+per AS (SELECT name, week, CAST(sum(selftime) AS BIGINT) AS t, count(*) AS c FROM st GROUP BY ALL)
+SELECT a.name AS servicename, strftime(a.week, '%Y%m%d') AS week_start, a.t AS totalselftime, a.c AS callcount,
+       b.t AS prev_totalselftime, b.c AS prev_callcount,
+       CASE WHEN b.t IS NOT NULL AND b.t::DOUBLE / b.c <> 0 THEN (a.t::DOUBLE / a.c) / (b.t::DOUBLE / b.c) - 1 END
+         AS change
+FROM per a LEFT JOIN per b ON b.name = a.name AND b.week = a.week - INTERVAL 7 DAY
+"""
+
+# Texts delivered on two or more lines: first copy, number of copies, last arrival and id.
+REPEATED_TEXTS_SQL = """
+WITH g AS (
+  SELECT value, count(*) AS copies, max(received_at) AS last_received,
+         arg_min(struct_pack(file_path := file_path, line_no := line_no), (received_at, file_path, line_no)) AS f
+  FROM trace_lines GROUP BY value HAVING count(*) >= 2
+)
+SELECT f.file_path AS first_file_path, f.line_no AS first_line_no, copies, last_received,
+       CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT'
+            THEN json_extract_string(value, '$.header.transactionID') END AS transactionid
+FROM g
+"""
+
+# Per user session: distinct line texts, users, entry points and the time span covered.
+SESSION_SPANS_SQL = _BASE + """,
+s AS (
+  SELECT json_extract_string(v.j, '$.header.sessionId') AS sessionid, l.value, v.usercode, v.type,
+         v.entrypointname, CASE WHEN v.processdate IS NOT NULL AND v.processtime IS NOT NULL
+                                THEN v.processdate || v.processtime END AS ts
+  FROM validated v JOIN trace_lines l ON l.file_path = v.file_path AND l.line_no = v.line_no
+  WHERE """ + _USABLE + """
+)
+SELECT sessionid, count(DISTINCT value) AS traces, count(DISTINCT usercode) AS users,
+       count(DISTINCT struct_pack(t := type, n := entrypointname)) AS entrypoints,
+       min(ts) AS first_time, max(ts) AS last_time
+FROM s WHERE sessionid IS NOT NULL AND sessionid <> '' GROUP BY sessionid
+"""
+
+# The trace store after merging every usable line by id: the latest delivery wins.
+LATEST_DELIVERIES_SQL = """
+WITH r AS (""" + "{reasons}" + """),
+m AS (
+  SELECT r.transactionid, l.file_path, l.line_no, l.received_at, r.reject_reason
+  FROM r JOIN trace_lines l ON l.file_path = r.file_path AND l.line_no = r.line_no
+  WHERE r.reject_reason IS DISTINCT FROM 'malformed_json' AND r.transactionid IS NOT NULL
+)
+SELECT transactionid,
+       arg_max(file_path, (received_at, file_path, line_no)) AS file_path,
+       arg_max(line_no, (received_at, file_path, line_no)) AS line_no,
+       max(received_at) AS received_at,
+       arg_max(reject_reason, (received_at, file_path, line_no)) AS reject_reason,
+       count(*) AS versions
+FROM m GROUP BY transactionid
+"""
+
+# Per service: distinct entry points, entry services, lines and channels depending on it.
+SERVICE_DEPENDANTS_SQL = _BASE + """,
+u AS (SELECT * FROM validated v WHERE """ + _USABLE + """),
+per AS (
+  SELECT DISTINCT s.name AS servicename, s.file_path, s.line_no FROM tree_spans s
+  JOIN u ON u.file_path = s.file_path AND u.line_no = s.line_no
+),
+entry AS (SELECT file_path, line_no, name FROM tree_spans WHERE ord = 2)
+SELECT p.servicename, count(DISTINCT struct_pack(t := u.type, n := u.entrypointname)) AS entrypoints,
+       count(DISTINCT e.name) AS entryservices, count(*) AS traces, count(DISTINCT u.channelcode) AS channels
+FROM per p JOIN u USING (file_path, line_no) LEFT JOIN entry e USING (file_path, line_no)
+GROUP BY p.servicename
+"""
+
+# Caller chains with a row on 5 March 2024 and none in the seven days before.
+NEW_PATHS_20240305_SQL = """
+WITH ct AS (""" + "{call_trees}" + """)
+SELECT channelcode, entrypointname, type, servicename, path, CAST(sum(count) AS BIGINT) AS count,
+       '20240305' AS first_seen
+FROM ct WHERE processdate = '20240305'
+  AND NOT EXISTS (
+    SELECT 1 FROM ct b WHERE b.processdate BETWEEN '20240227' AND '20240304'
+      AND b.channelcode IS NOT DISTINCT FROM ct.channelcode
+      AND b.entrypointname IS NOT DISTINCT FROM ct.entrypointname
+      AND b.type IS NOT DISTINCT FROM ct.type AND b.servicename IS NOT DISTINCT FROM ct.servicename
+      AND b.path IS NOT DISTINCT FROM ct.path)
+GROUP BY ALL
+"""
+
+# Per entry point, calling service and table: executed queries touching it and the lines doing so.
+TABLE_LINEAGE_SQL = _BASE + _VALID_SPANS + """,
+touches AS (
+  SELECT DISTINCT o.file_path, o.line_no, o.ord, o.op_index, v.type, v.entrypointname, o.servicename,
+         trim(t) AS tablename
+  FROM (SELECT *, unnest(string_split(coalesce(tables, ''), ',')) AS t FROM vops WHERE kind = 4) o
+  JOIN vt v ON v.file_path = o.file_path AND v.line_no = o.line_no
+  WHERE trim(t) <> ''
+)
+SELECT type, entrypointname, servicename, tablename, count(*) AS executions,
+       count(DISTINCT (file_path, line_no)) AS traces
+FROM touches GROUP BY ALL
+"""
+
+# Rejected lines with their reason and text, each once.
+QUARANTINED_LINES_SQL = """
+WITH r AS (""" + "{reasons}" + """)
+SELECT r.file_path, r.line_no, r.reject_reason, l.value
+FROM r JOIN trace_lines l ON l.file_path = r.file_path AND l.line_no = r.line_no
+WHERE r.reject_reason IS NOT NULL
+"""
+
+# Every parseable line of the first (by id text) transaction delivered on two or more lines.
+REPEATED_TRANSACTION_LINES_SQL = """
+WITH r AS (""" + "{reasons}" + """),
+ok AS (SELECT * FROM r WHERE reject_reason IS DISTINCT FROM 'malformed_json' AND transactionid IS NOT NULL),
+pick AS (SELECT min(transactionid) AS tid FROM (
+  SELECT transactionid FROM ok GROUP BY transactionid HAVING count(*) >= 2))
+SELECT l.file_path, l.line_no, l.received_at, l.value
+FROM ok JOIN pick ON ok.transactionid = pick.tid
+JOIN trace_lines l ON l.file_path = ok.file_path AND l.line_no = ok.line_no
+"""
+
+LATEST_DELIVERIES_SQL = LATEST_DELIVERIES_SQL.replace("{reasons}", REJECT_REASONS_SQL)
+QUARANTINED_LINES_SQL = QUARANTINED_LINES_SQL.replace("{reasons}", REJECT_REASONS_SQL)
+REPEATED_TRANSACTION_LINES_SQL = REPEATED_TRANSACTION_LINES_SQL.replace("{reasons}", REJECT_REASONS_SQL)
+NEW_PATHS_20240305_SQL = NEW_PATHS_20240305_SQL.replace("{call_trees}", CALL_TREE_COUNTS_SQL)
+
+# Service details of the lines that arrived in the day folder 24-03-05 (what a rerun of that day keeps).
+DAY_FOLDER_SERVICE_COMPONENT_TIMES_SQL = over_lines(
+    SERVICE_COMPONENT_TIMES_SQL, "split_part(file_path, '/', 2) = '24-03-05'")
