@@ -75,6 +75,8 @@ CASES = [
      .select("file_path", "line_no", "reject_reason", "value")),
     (TS.REPEATED_TRANSACTION_LINES_SQL, Q.find_transaction),
     (TS.DAY_FOLDER_SERVICE_COMPONENT_TIMES_SQL, Q.rerun_day_overwrite),
+    (TS.INDEX_DOCUMENT_COUNTS_SQL, Q.search_index_export),
+    (TS.LAST_FINISHING_CHAINS_SQL, Q.critical_paths),
 ]
 
 

@@ -974,3 +974,38 @@ NEW_PATHS_20240305_SQL = NEW_PATHS_20240305_SQL.replace("{call_trees}", CALL_TRE
 # Service details of the lines that arrived in the day folder 24-03-05 (what a rerun of that day keeps).
 DAY_FOLDER_SERVICE_COMPONENT_TIMES_SQL = over_lines(
     SERVICE_COMPONENT_TIMES_SQL, "split_part(file_path, '/', 2) = '24-03-05'")
+
+
+# Documents each monthly index receives from the four daily analyses.
+INDEX_DOCUMENT_COUNTS_SQL = (
+    "SELECT index_name, count(*) AS documents FROM ("
+    + " UNION ALL ".join(
+        f"SELECT '{name}_' || substr(processdate, 3, 4) || '{suffix}' AS index_name FROM ({sql})"
+        for name, sql, suffix in (("calltrees", CALL_TREE_COUNTS_SQL, ""),
+                                  ("dependencytrees", DEPENDENCY_TREE_COUNTS_SQL, ""),
+                                  ("trxdetails", TRANSACTION_SELF_TIMES_SQL, ""),
+                                  ("servicedetails", SERVICE_COMPONENT_TIMES_SQL, "_h")))
+    + ") GROUP BY index_name"
+)
+
+# Per successful trace, the chain of last-finishing calls from the span with id 2 down.
+LAST_FINISHING_CHAINS_SQL = _BASE + _VALID_SPANS + """,
+ok AS (SELECT * FROM vs WHERE processstate = 3),
+best AS (
+  SELECT * FROM ok
+  QUALIFY row_number() OVER (PARTITION BY file_path, line_no, par ORDER BY en DESC, ord) = 1
+),
+chain AS (
+  SELECT file_path, line_no, ord, name AS path, 0 AS hops, incl AS top_incl
+  FROM ok WHERE ord = 2
+  UNION ALL
+  SELECT c.file_path, c.line_no, b.ord, c.path || '-' || b.name, c.hops + 1, c.top_incl
+  FROM chain c JOIN best b ON b.file_path = c.file_path AND b.line_no = c.line_no AND b.par = c.ord
+),
+ends AS (
+  SELECT * FROM chain QUALIFY row_number() OVER (PARTITION BY file_path, line_no ORDER BY hops DESC) = 1
+)
+SELECT e.file_path, e.line_no, e.path, CAST(e.hops AS INTEGER) AS hops, s.name AS leaf,
+       s.incl AS leaf_selftime, e.top_incl AS duration
+FROM ends e JOIN ok s ON s.file_path = e.file_path AND s.line_no = e.line_no AND s.ord = e.ord
+"""
