@@ -169,3 +169,35 @@ def test_lookup_from_sql(spark):
     got = {r.code: (r.description, r.versions) for r in consolidate(
         lookup_from_sql(spark, "SELECT k AS key, v AS value FROM kv")).collect()}
     assert got == {"1": ("b", 2), "2": (None, 1)}
+
+
+def test_documents_follow_their_rows(spark):
+    from tests import bruteforce as B
+    from tracescope.sources.trace_lines import read_trace_lines
+    lines = read_trace_lines(spark, data_dir("odd") + "/trace_lines.parquet")
+    t = parse_traces(lines)
+    names = {0: "SCREEN", 1: "BATCH", 2: "CHANNELTRX", 7: "OTHER", 9: "QUEUE"}
+    rows = A.call_trees(t, RUN, with_levels=True).collect()
+    docs = D.call_tree_documents(A.call_trees(t, RUN, with_levels=True), RUN).collect()
+    assert len(docs) == len(rows) == len(B.call_trees([r.value for r in lines.collect()]))
+    for d in docs:
+        assert "-".join(d.level[str(i + 1)] for i in range(len(d.level))) in {r.path for r in rows}
+        tname = d.entrypoint["type"]
+        assert tname in names.values()
+        field = {"SCREEN": "screenCode", "BATCH": "batchName", "QUEUE": "queueName",
+                 "CHANNELTRX": "channelTrxName"}.get(tname)
+        if field and d.entrypointname is not None:
+            assert d.entrypoint[field] == d.entrypointname
+        if tname == "OTHER":
+            assert d.entrypoint == {"type": "OTHER"}
+        assert d.processdate.endswith("T00:00:00+0000") and d.executiontime == "2024-04-11T06:00:00+0000"
+        assert d.itemtype == "SERVICE"
+    trx = D.transaction_documents(A.transaction_details(t, RUN), RUN).collect()
+    assert all(r.totalduration != 0 for r in trx)
+    sd = A.service_details(t, RUN)
+    sdocs = D.service_documents(sd, RUN).collect()
+    assert len(sdocs) == sd.count()
+    for d in sdocs:
+        hh = "00" if d.processtime is None else f"{d.processtime // 10000:02d}"
+        assert d.processdate[11:13] == hh
+        assert d.itemtype in ("SERVICE", "QUERY", "POM", "CODE")
