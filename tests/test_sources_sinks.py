@@ -180,8 +180,9 @@ def test_documents_follow_their_rows(spark):
     rows = A.call_trees(t, RUN, with_levels=True).collect()
     docs = D.call_tree_documents(A.call_trees(t, RUN, with_levels=True), RUN).collect()
     assert len(docs) == len(rows) == len(B.call_trees([r.value for r in lines.collect()]))
+    paths = {r.path for r in rows}
     for d in docs:
-        assert "-".join(d.level[str(i + 1)] for i in range(len(d.level))) in {r.path for r in rows}
+        assert "-".join(d.level[str(i + 1)] for i in range(len(d.level))) in paths
         tname = d.entrypoint["type"]
         assert tname in names.values()
         field = {"SCREEN": "screenCode", "BATCH": "batchName", "QUEUE": "queueName",
