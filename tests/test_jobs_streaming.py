@@ -5,7 +5,6 @@ import os
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir, make_lines
-from tests.golden import GOLDEN
 from tracescope.operators.validate import parse_traces
 from tracescope.plans import analyses as A
 from tracescope.plans import jobs as J

@@ -7,7 +7,7 @@ import pytest
 
 from tests import bruteforce as B
 from tests.conftest import data_dir
-from tests.test_reports import _tables, as_dict, incl, ok_rows
+from tests.test_reports import as_dict, incl, ok_rows
 from tracescope import queries as Q
 from tracescope.operators.validate import parse_traces
 from tracescope.plans import graph as G

@@ -18,7 +18,6 @@ from tracescope.functions.header import (
 )
 from tracescope.operators import spans
 from tracescope.operators.filters import successful
-from tracescope.operators.traces import with_context
 from tracescope.operators.validate import accepted, line_digest, materialize
 from tracescope.sources.lookups import consolidate, join_lookup
 from tracescope.sources.trace_lines import folder_day, platform_of
