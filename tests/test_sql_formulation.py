@@ -77,6 +77,7 @@ CASES = [
     (TS.DAY_FOLDER_SERVICE_COMPONENT_TIMES_SQL, Q.rerun_day_overwrite),
     (TS.INDEX_DOCUMENT_COUNTS_SQL, Q.search_index_export),
     (TS.LAST_FINISHING_CHAINS_SQL, Q.critical_paths),
+    (TS.REACHABLE_SERVICES_SQL, Q.transitive_dependencies),
 ]
 
 

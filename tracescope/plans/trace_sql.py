@@ -1009,3 +1009,22 @@ SELECT e.file_path, e.line_no, e.path, CAST(e.hops AS INTEGER) AS hops, s.name A
        s.incl AS leaf_selftime, e.top_incl AS duration
 FROM ends e JOIN ok s ON s.file_path = e.file_path AND s.line_no = e.line_no AND s.ord = e.ord
 """
+
+
+# For every entry service, each service reachable along call edges, with the fewest hops
+# (breadth-first: keyed recursion keeps one row per pair, and a pair is only added when new).
+REACHABLE_SERVICES_SQL = _BASE + _VALID_SPANS + """,
+edges AS (
+  SELECT DISTINCT p.name AS caller, c.name AS callee
+  FROM vs c JOIN vs p ON p.file_path = c.file_path AND p.line_no = c.line_no AND p.ord = c.par
+),
+entries AS (SELECT DISTINCT name AS entry FROM vs WHERE ord = 2),
+reach(entry, svc, hops) USING KEY (entry, svc) AS (
+  SELECT DISTINCT n.entry, e.callee, 1 FROM entries n JOIN edges e ON e.caller = n.entry
+  UNION
+  SELECT DISTINCT r.entry, e.callee, r.hops + 1
+  FROM reach r JOIN edges e ON e.caller = r.svc
+  WHERE NOT EXISTS (SELECT 1 FROM recurring.reach x WHERE x.entry = r.entry AND x.svc = e.callee)
+)
+SELECT entry AS entryservicename, svc AS servicename, CAST(hops AS INTEGER) AS hops FROM reach
+"""
