@@ -1,4 +1,4 @@
-"""Plain-Python reference versions of validation and the four analyses, for tests.
+"""Plain-Python versions of validation and the four analyses, for tests.
 
 Written independently of the Spark code: per-trace dictionaries, explicit
 loops and parent walks.  Slow, and only meant for small inputs.
