@@ -94,3 +94,13 @@ def test_parse_once(spark):
     t = parse_traces(make_lines(spark, GOLDEN)).where("reject_reason is null and json_ok")
     plan = t._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json") == 1
+
+
+def test_extreme_times_do_not_fail_the_job(spark):
+    # Made-up line with epoch values whose difference overflows a long.
+    bad = variant(lambda o: (o["services"][1].update(startTime=-9_000_000_000_000_000_000),
+                             o["services"][1].update(endTime=9_000_000_000_000_000_000)))
+    from tracescope.plans import analyses as A
+    t = parse_traces(make_lines(spark, [bad, GOLDEN[1]]))
+    rows = A.service_details(t, 1).collect()
+    assert rows

@@ -52,11 +52,11 @@ _OPS = (
     "flatten(transform(sp, x -> concat("
     "filter(transform(coalesce(x.queries, array()), (q, k) -> named_struct("
     "'span_order', x.order, 'servicename', x.name, 'type', 4, 'op_index', k + 1, "
-    "'name', q.queryName, 'duration', q.endTime - q.startTime, 'tables', q.tables, "
+    "'name', q.queryName, 'duration', try_subtract(q.endTime, q.startTime), 'tables', q.tables, "
     "'endtime', q.endTime, 'executed', coalesce(q.isExecuted, false))), o -> o.executed), "
     "filter(transform(coalesce(x.poms, array()), (q, k) -> named_struct("
     "'span_order', x.order, 'servicename', x.name, 'type', 5, 'op_index', k + 1, "
-    "'name', q.pomName, 'duration', q.endTime - q.startTime, 'tables', cast(null as string), "
+    "'name', q.pomName, 'duration', try_subtract(q.endTime, q.startTime), 'tables', cast(null as string), "
     "'endtime', q.endTime, 'executed', coalesce(q.isExecuted, false))), o -> o.executed))))"
 )
 
@@ -80,10 +80,10 @@ def span_components(traces: DataFrame, keep: list[str] | None = None) -> DataFra
     keep = LINE + (keep or [])
     stats = materialize(traces, keep + ["sp"], {"cs": F.expr(trees.child_stats("sp"))})
     op_sum = ("aggregate(filter(coalesce(x.{lst}, array()), q -> coalesce(q.isExecuted, false)), 0L, "
-              "(acc, q) -> acc + (q.endTime - q.startTime))")
+              "(acc, q) -> acc + (try_subtract(q.endTime, q.startTime)))")
     op_rows = ("transform(filter(coalesce(x.{lst}, array()), q -> coalesce(q.isExecuted, false)), "
                "q -> named_struct('span_order', x.order, 'servicename', x.name, 'name', q.{name}, "
-               "'type', {type}, 'duration', q.endTime - q.startTime))")
+               "'type', {type}, 'duration', try_subtract(q.endTime, q.startTime)))")
     rows = F.expr(
         "flatten(transform(sp, (x, i) -> concat("
         "filter(array(named_struct('span_order', x.parent, 'servicename', get(sp, x.parent - 2).name, "

@@ -79,7 +79,7 @@ _SLIM_SPANS = (
     "'name', s.serviceName, "
     "'start', s.startTime, "
     "'end', s.endTime, "
-    "'incl', s.endTime - s.startTime, "
+    "'incl', try_subtract(s.endTime, s.startTime), "
     "'rc', s.returnCode, "
     "'channel', s.channelId, "
     "'platform', s.platformId, "

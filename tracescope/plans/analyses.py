@@ -172,10 +172,10 @@ def transaction_details(traces: DataFrame, run_time: int, platform: str = "*",
 
 
 _OP_SUM = ("aggregate(filter(coalesce(x.{lst}, array()), q -> coalesce(q.isExecuted, false)), 0L, "
-           "(acc, q) -> acc + (q.endTime - q.startTime))")
+           "(acc, q) -> acc + (try_subtract(q.endTime, q.startTime)))")
 _OP_ROWS = ("transform(filter(coalesce(x.{lst}, array()), q -> coalesce(q.isExecuted, false)), "
             "q -> named_struct('servicename', x.name, 'name', q.{name}, 'type', {type}, "
-            "'d', q.endTime - q.startTime, 'c', 1L))")
+            "'d', try_subtract(q.endTime, q.startTime), 'c', 1L))")
 
 # Components of each span: one row per executed query (4) and POM (5), the
 # span's own ``code`` row (6) holding inclusive time minus its operations, and

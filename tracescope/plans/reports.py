@@ -42,9 +42,9 @@ def duration_totals(traces: DataFrame) -> DataFrame:
         "concat(transform(sp, x -> named_struct('name', x.name, 'itemtype', 3, 'd', x.incl)), "
         "flatten(transform(sp, x -> concat("
         "transform(filter(coalesce(x.queries, array()), q -> coalesce(q.isExecuted, false)), "
-        "q -> named_struct('name', q.queryName, 'itemtype', 4, 'd', q.endTime - q.startTime)), "
+        "q -> named_struct('name', q.queryName, 'itemtype', 4, 'd', try_subtract(q.endTime, q.startTime))), "
         "transform(filter(coalesce(x.poms, array()), q -> coalesce(q.isExecuted, false)), "
-        "q -> named_struct('name', q.pomName, 'itemtype', 5, 'd', q.endTime - q.startTime))))))")
+        "q -> named_struct('name', q.pomName, 'itemtype', 5, 'd', try_subtract(q.endTime, q.startTime)))))))")
     rows = t.select("channelcode", "processdate", F.inline(items))
     return rows.groupBy("channelcode", "processdate", "name", "itemtype").agg(
         F.sum("d").alias("totalduration"), F.count(F.lit(1)).alias("callcount"))
