@@ -38,34 +38,42 @@ PLATFORM = "*"
 # ---------------------------------------------------------------- analyses
 
 def call_tree_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spans counted per entry point, day, service and caller chain (upward), all lines."""
     return A.call_trees(T.traces(spark, tables_dir), RUN_TIME, PLATFORM)
 
 
 def dependency_tree_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leaves counted per entry point, day, entry service and top-down chain."""
     return A.dependency_trees(T.traces(spark, tables_dir), RUN_TIME, PLATFORM)
 
 
 def transaction_detail_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Self time and calls per entry point, day, entry service and service, successful lines."""
     return A.transaction_details(T.traces(spark, tables_dir), RUN_TIME, PLATFORM)
 
 
 def service_duration_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per service, channel, day and hour: time in child calls, queries, POMs and own code."""
     return A.service_details(T.traces(spark, tables_dir), RUN_TIME, PLATFORM)
 
 
 def monthly_call_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Call-tree counts consolidated per month (dates as yyyyMM01)."""
     return A.call_trees(T.traces(spark, tables_dir), RUN_TIME, PLATFORM, grain="month")
 
 
 def monthly_dependency_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dependency-tree counts consolidated per month."""
     return A.dependency_trees(T.traces(spark, tables_dir), RUN_TIME, PLATFORM, grain="month")
 
 
 def monthly_transaction_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transaction details consolidated per month."""
     return A.transaction_details(T.traces(spark, tables_dir), RUN_TIME, PLATFORM, grain="month")
 
 
 def monthly_service_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Service details consolidated per month, hour 0."""
     return A.service_details(T.traces(spark, tables_dir), RUN_TIME, PLATFORM, grain="month")
 
 
@@ -102,16 +110,19 @@ def filter_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def successful_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid lines of transactions that completed (processState 3)."""
     t = accepted(T.traces(spark, tables_dir), timing=True)
     return filters.successful(t).select("file_path", "line_no", "transactionid")
 
 
 def working_hours_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid lines processed strictly between 09:00:00 and 18:00:00."""
     t = accepted(T.traces(spark, tables_dir), timing=True)
     return filters.working_hours(t).select("file_path", "line_no", h("processTime").alias("processtime"))
 
 
 def time_window_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid lines processed strictly between 09:30:00 and 10:10:00."""
     t = accepted(T.traces(spark, tables_dir), timing=True)
     return filters.process_time_between(t, "093000", "101000").select(
         "file_path", "line_no", h("processDate").alias("processdate"),
@@ -137,6 +148,7 @@ def find_transaction(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------- header derivations
 
 def entry_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entry-point type, type name and name of every usable line."""
     t = accepted(T.traces(spark, tables_dir))
     return t.select("file_path", "line_no", entry_type().alias("type"),
                     item_type_name(entry_type()).alias("typename"),
@@ -144,6 +156,7 @@ def entry_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def entry_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entry service and the two channel qualifiers, as paths and durations use them."""
     t = accepted(T.traces(spark, tables_dir))
     chtrx = entry_type() == 2
     return t.select("file_path", "line_no",
@@ -154,6 +167,7 @@ def entry_context(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def time_buckets(spark: SparkSession, tables_dir: str, override: str | int = 0) -> DataFrame:
+    """Reporting day, month and hour bucket of every valid line, with an optional date override."""
     t = with_context(accepted(T.traces(spark, tables_dir), timing=True), "day", override)
     return t.select("file_path", "line_no", "processdate",
                     month_start(F.col("processdate")).alias("monthdate"),
@@ -161,6 +175,7 @@ def time_buckets(spark: SparkSession, tables_dir: str, override: str | int = 0)
 
 
 def decode_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Process-type, entry-type and platform names of every valid line."""
     t = accepted(T.traces(spark, tables_dir), timing=True)
     return t.select("file_path", "line_no", h("processType").alias("processtype"),
                     type_name(h("processType"), PROCESS_TYPE_NAMES).alias("processtypename"),
@@ -171,33 +186,39 @@ def decode_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------- span tables
 
 def flatten_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One typed row per span of every usable line, with inclusive time and depth."""
     t = accepted(T.traces(spark, tables_dir))
     return spans.flatten_spans(t).select("file_path", "line_no", "span_order", "parent", "servicename",
                                          "starttime", "endtime", "inclusive", "depth")
 
 
 def self_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per span of valid lines: inclusive time, direct children and self time."""
     t = accepted(T.traces(spark, tables_dir), timing=True)
     return spans.self_times(t).select("file_path", "line_no", "span_order", "servicename",
                                       "inclusive", "children", "selftime")
 
 
 def executed_operations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per executed query or POM of each span, with its duration."""
     t = accepted(T.traces(spark, tables_dir), timing=True)
     return spans.executed_operations(t).select("file_path", "line_no", "span_order", "servicename",
                                                "type", "op_index", "name", "duration", "tables")
 
 
 def span_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each span's time split into child calls, operations and its own code."""
     t = accepted(T.traces(spark, tables_dir), timing=True)
     return spans.span_components(t)
 
 
 def leaf_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spans no span of the same trace names as parent."""
     return spans.leaf_spans(accepted(T.traces(spark, tables_dir)))
 
 
 def caller_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every called span, the caller chain upward and its number of names."""
     ctx = with_context(accepted(T.traces(spark, tables_dir)))
     rows = A.caller_levels(ctx, ["file_path", "line_no"])
     return rows.select("file_path", "line_no", "span_order", "servicename",
@@ -205,6 +226,7 @@ def caller_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dependency_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every called leaf, the chain from the top down and its number of names."""
     ctx = with_context(accepted(T.traces(spark, tables_dir)))
     rows = A.dependency_levels(ctx, ["file_path", "line_no", "entryservicename"])
     return rows.select("file_path", "line_no", "span_order", "entryservicename",
@@ -215,46 +237,57 @@ def dependency_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duration_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily time and count per channel, name and item type of every timed item."""
     return R.duration_totals(T.traces(spark, tables_dir))
 
 
 def service_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per channel, day and service: total self time, inclusive time and calls."""
     return R.service_durations(T.traces(spark, tables_dir))
 
 
 def transaction_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per entry point, entry service, channel and day: transactions and their time."""
     return R.transaction_durations(T.traces(spark, tables_dir))
 
 
 def operation_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per channel, day, query or POM: executions and total time."""
     return R.operation_durations(T.traces(spark, tables_dir))
 
 
 def external_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time in spans served by a channel other than the entrance channel."""
     return R.external_durations(T.traces(spark, tables_dir))
 
 
 def call_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per entry service, channel and day: transactions and their inner calls."""
     return R.call_counts(T.traces(spark, tables_dir))
 
 
 def last_access(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest use of each service, query, POM and table per channel (dead-code finding)."""
     return R.last_access(T.traces(spark, tables_dir))
 
 
 def module_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of a channel's daily calls per business module, from the module lookup."""
     return R.module_impact(T.traces(spark, tables_dir), T.lookup(spark, tables_dir, "module_codes"))
 
 
 def table_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and table: executions, time, distinct queries and services."""
     return R.table_usage(T.traces(spark, tables_dir))
 
 
 def service_failure_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and service: calls, failures, unknown outcomes and failure share."""
     return R.service_failure_rates(T.traces(spark, tables_dir))
 
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected lines per platform, arrival day and reason, beside all lines of that day."""
     return R.reject_summary(T.traces(spark, tables_dir))
 
 
@@ -273,90 +306,112 @@ def read_time_slot(spark: SparkSession, tables_dir: str, platform: str = "CORE",
 
 
 def lookup_consolidation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each lookup reduced to one description per code, with its row count."""
     return R.lookup_consolidation({n: T.lookup(spark, tables_dir, n) for n in LOOKUPS})
 
 
 def channel_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traces and spans per entrance channel, labelled from the channel lookup."""
     return R.channel_volume(T.traces(spark, tables_dir), T.lookup(spark, tables_dir, "channel_codes"))
 
 
 def host_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traces and successes per host process code, labelled from the host lookup."""
     return R.host_volume(T.traces(spark, tables_dir), T.lookup(spark, tables_dir, "host_codes"))
 
 
 def procedure_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calls, time and calling services per executed query, labelled from its lookup."""
     return R.procedure_usage(T.traces(spark, tables_dir), T.lookup(spark, tables_dir, "sp_codes"))
 
 
 def service_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and service: exact calls, min, max and approximate p50, p95, p99."""
     return R.service_latency_percentiles(T.traces(spark, tables_dir))
 
 
 def approx_distinct_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and channel: exact traces and a sketch estimate of distinct users."""
     return R.approx_distinct_users(T.traces(spark, tables_dir))
 
 
 def heavy_hitter_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, the twenty most frequent (service, caller chain) pairs."""
     return R.heavy_hitter_paths(A.call_tree_spans(T.traces(spark, tables_dir)))
 
 
 def top_services_by_self_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, the ten services whose own code took the most time."""
     return R.top_services_by_self_time(T.traces(spark, tables_dir))
 
 
 def slowest_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, the twenty slowest successful transactions, each distinct line once."""
     return R.slowest_transactions(T.traces(spark, tables_dir))
 
 
 def distinct_users_by_entry_point(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and entry point: exact distinct users and transactions."""
     return R.distinct_users_by_entry_point(T.traces(spark, tables_dir))
 
 
 def entry_point_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and entry point: failures, unknown outcomes and failure share."""
     return R.entry_point_error_rates(T.traces(spark, tables_dir))
 
 
 def hourly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions, calls and successes per day, hour and channel."""
     return R.hourly_volume(T.traces(spark, tables_dir))
 
 
 def call_depth_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and entry service: depth and width of its call trees."""
     return R.call_depth_profile(T.traces(spark, tables_dir))
 
 
 def critical_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per successful transaction, the chain of last-finishing calls from the entry service."""
     return R.critical_paths(T.traces(spark, tables_dir))
 
 
 def week_over_week_service_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per service and week: own-code time against the week before."""
     return R.week_over_week_service_time(T.traces(spark, tables_dir))
 
 
 def redelivered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Texts delivered on two or more lines, with the first copy and the number of copies."""
     return R.redelivered_lines(T.traces(spark, tables_dir))
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines whose arrival day is after their processing date, with the delay."""
     return R.late_arrivals(T.traces(spark, tables_dir))
 
 
 def clock_skew_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per service, calls recorded as ending before they started."""
     return R.clock_skew_spans(T.traces(spark, tables_dir))
 
 
 def negative_self_time_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and service, calls whose children took longer than the call."""
     return R.negative_self_time_spans(T.traces(spark, tables_dir))
 
 
 def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user session: distinct transactions, users, entry points and time span."""
     return R.session_summary(T.traces(spark, tables_dir))
 
 
 def service_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every service ever called: first and last day, active days, calls, module."""
     return R.service_inventory(T.traces(spark, tables_dir), T.lookup(spark, tables_dir, "module_codes"))
 
 
 def jvm_hourly_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per server instance, day and hour: transactions, busy time and spans."""
     return R.jvm_hourly_load(T.traces(spark, tables_dir))
 
 
@@ -368,22 +423,27 @@ def trace_store_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def failing_call_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, service and caller chain with failed calls: calls, failures and share."""
     return R.failing_call_paths(A.call_tree_spans(T.traces(spark, tables_dir)))
 
 
 def query_table_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per entry point, calling service and table: executed queries and lines touching it."""
     return R.query_table_lineage(T.traces(spark, tables_dir))
 
 
 def service_call_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, caller and callee: calls, callee time and traces holding the edge."""
     return G.service_call_graph(T.traces(spark, tables_dir))
 
 
 def transitive_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every entry service, each reachable service with the fewest hops."""
     return G.transitive_dependencies(T.traces(spark, tables_dir))
 
 
 def service_blast_radius(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per service: entry points, entry services, lines and channels depending on it."""
     return G.service_blast_radius(T.traces(spark, tables_dir))
 
 
@@ -400,20 +460,24 @@ def new_call_paths(spark: SparkSession, tables_dir: str, day: str = "20240305")
 
 
 def call_tree_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search documents of the call-tree counts."""
     rows = A.call_trees(T.traces(spark, tables_dir), RUN_TIME, PLATFORM, with_levels=True)
     return D.call_tree_documents(rows, RUN_TIME)
 
 
 def dependency_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search documents of the dependency-tree counts."""
     rows = A.dependency_trees(T.traces(spark, tables_dir), RUN_TIME, PLATFORM, with_levels=True)
     return D.dependency_documents(rows, RUN_TIME)
 
 
 def transaction_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search documents of the transaction details."""
     return D.transaction_documents(transaction_detail_analysis(spark, tables_dir), RUN_TIME)
 
 
 def service_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search documents of the hourly service details."""
     return D.service_documents(service_duration_analysis(spark, tables_dir), RUN_TIME)
 
 
@@ -445,8 +509,10 @@ def rerun_day_overwrite(spark: SparkSession, tables_dir: str, day: str = "24-03-
 
 
 def latency_anomaly_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Service-hours scored against that service's usual time at that hour."""
     return M.latency_anomalies(T.traces(spark, tables_dir))
 
 
 def failure_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failure probabilities of later traces from a model trained on earlier days."""
     return M.failure_prediction(T.traces(spark, tables_dir))
