@@ -141,7 +141,7 @@ def test_run_analyses_round_trip(spark, scratch_dir):
     assert [(r.line_no, r.reject_reason) for r in q] == [(8, "malformed_json")]
     bulk = spark.read.text(written["index:calltrees"]).where("index_name = 'calltrees_1703'").collect()
     action = json.loads(bulk[0].value) if bulk[0].value.startswith('{"index"') else json.loads(bulk[1].value)
-    assert action == {"index": {"_index": "calltrees_1703"}}
+    assert action["index"]["_index"] == "calltrees_1703" and len(action["index"]["_id"]) == 64
 
 
 def test_monthly_run_consolidates(spark, scratch_dir):
@@ -202,3 +202,31 @@ def test_documents_follow_their_rows(spark):
         hh = "00" if d.processtime is None else f"{d.processtime // 10000:02d}"
         assert d.processdate[11:13] == hh
         assert d.itemtype in ("SERVICE", "QUERY", "POM", "CODE")
+
+
+def test_catalog_table_append_then_replace(spark):
+    t = parse_traces(make_lines(spark, GOLDEN))
+    rows = A.service_details(t, RUN)
+    name = "servicedetails_catalog_check"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    write_table(rows, table=name, mode="append")
+    write_table(rows, table=name, mode="replace")
+    back = spark.table(name).select(*A.SERVICE_COLUMNS)
+    assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0
+    assert dict(spark.table(name).dtypes)["processdate"] == "string"
+    spark.sql(f"DROP TABLE {name}")
+
+
+def test_bulk_documents_carry_stable_ids(spark, scratch_dir):
+    lines = make_lines(spark, GOLDEN)
+    one = J.run_analyses(lines, os.path.join(scratch_dir, "a"), RUN, period="all", to_tables=False,
+                         analyses=["calltrees"])
+    two = J.run_analyses(lines, os.path.join(scratch_dir, "b"), RUN + 1000, period="all", to_tables=False,
+                         analyses=["calltrees"])
+    def ids(w):
+        acts = [json.loads(r.value) for r in spark.read.text(w["index:calltrees"]).collect()
+                if r.value.startswith('{"index"')]
+        return sorted(a["index"]["_id"] for a in acts)
+    first = ids(one)
+    assert len(first) == len(set(first)) == A.call_trees(parse_traces(lines), RUN).count()
+    assert first == ids(two)

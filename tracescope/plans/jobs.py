@@ -22,7 +22,7 @@ from tracescope.operators.filters import filter_channel
 from tracescope.operators.validate import parse_traces
 from tracescope.plans import analyses as A
 from tracescope.plans import documents as D
-from tracescope.sinks.search_index import write_bulk
+from tracescope.sinks.search_index import document_ids, write_bulk
 from tracescope.sinks.tables import write_table
 from tracescope.sources.trace_lines import is_month_period, select_period, spread
 
@@ -56,8 +56,13 @@ def documents(rows: DataFrame, name: str, run_time: int, consolidated: bool = Fa
     maker = {"calltrees": D.call_tree_documents, "dependencytrees": D.dependency_documents,
              "trxdetails": D.transaction_documents, "servicedetails": D.service_documents}[name]
     suffix = "_monthly" if consolidated else ("_h" if name == "servicedetails" else "")
-    return maker(rows, run_time).withColumn(
+    docs = maker(rows, run_time).withColumn(
         "index_name", D.index_name(name, F.regexp_replace(F.col("processdate"), "-", ""), suffix))
+    key = {"calltrees": ["channelcode", "processdate", "entrypoint", "itemname", "level"],
+           "dependencytrees": ["channelcode", "processdate", "entrypoint", "servicename", "level"],
+           "trxdetails": ["channelcode", "processdate", "entrypoint", "entryservicename", "name"],
+           "servicedetails": ["channelcode", "processdate", "servicename", "name", "itemtype"]}[name]
+    return document_ids(docs, ["platform", "index_name"] + key)
 
 
 def table_rows(rows: DataFrame, name: str) -> DataFrame:

@@ -38,7 +38,7 @@ PLATFORM = "*"
 # ---------------------------------------------------------------- analyses
 
 def call_tree_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Spans counted per entry point, day, service and caller chain (upward), all lines."""
+    """Spans counted per entry point, day, service and caller chain (upward), usable lines."""
     return A.call_trees(T.traces(spark, tables_dir), RUN_TIME, PLATFORM)
 
 
