@@ -78,13 +78,18 @@ CASES = [
     (TS.INDEX_DOCUMENT_COUNTS_SQL, Q.search_index_export),
     (TS.LAST_FINISHING_CHAINS_SQL, Q.critical_paths),
     (TS.REACHABLE_SERVICES_SQL, Q.transitive_dependencies),
+    (TS.CALL_TREE_DOCUMENT_ROWS_SQL, Q.call_tree_documents),
+    (TS.DEPENDENCY_DOCUMENT_ROWS_SQL, Q.dependency_documents),
+    (TS.TRANSACTION_DOCUMENT_ROWS_SQL, Q.transaction_documents),
+    (TS.SERVICE_DOCUMENT_ROWS_SQL, Q.service_documents),
 ]
 
 
 def _rows(rows):
     out = []
     for r in rows:
-        out.append(tuple(x.replace(tzinfo=None) if isinstance(x, dt.datetime) else x for x in r))
+        out.append(tuple(x.replace(tzinfo=None) if isinstance(x, dt.datetime)
+                         else tuple(sorted(x.items())) if isinstance(x, dict) else x for x in r))
     return sorted(out, key=repr)
 
 

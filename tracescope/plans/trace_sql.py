@@ -1028,3 +1028,95 @@ reach(entry, svc, hops) USING KEY (entry, svc) AS (
 )
 SELECT entry AS entryservicename, svc AS servicename, CAST(hops AS INTEGER) AS hops FROM reach
 """
+
+
+_ISO_RUN = "'2024-04-11T06:00:00+0000'"
+
+
+def _iso_day(d: str, hhmmss: str = "'000000'") -> str:
+    return (f"substr({d}, 1, 4) || '-' || substr({d}, 5, 2) || '-' || substr({d}, 7, 2) || 'T' || "
+            f"substr({hhmmss}, 1, 2) || ':' || substr({hhmmss}, 3, 2) || ':' || substr({hhmmss}, 5, 2) || '+0000'")
+
+
+_TYPE_NAME = ("CASE type WHEN 0 THEN 'SCREEN' WHEN 1 THEN 'BATCH' WHEN 2 THEN 'CHANNELTRX' "
+              "WHEN 7 THEN 'OTHER' WHEN 9 THEN 'QUEUE' END")
+
+_ENTRYPOINT_MAP = (
+    "map_from_entries(list_filter(["
+    f"struct_pack(k := 'type', v := {_TYPE_NAME}), "
+    "struct_pack(k := 'screenCode', v := CASE WHEN type = 0 THEN entrypointname END), "
+    "struct_pack(k := 'batchName', v := CASE WHEN type = 1 THEN entrypointname END), "
+    "struct_pack(k := 'queueName', v := CASE WHEN type = 9 THEN entrypointname END), "
+    "struct_pack(k := 'channelTrxName', v := CASE WHEN type = 2 THEN entrypointname END), "
+    "struct_pack(k := 'channelHostProcessCode', v := CASE WHEN type = 2 THEN chost END), "
+    "struct_pack(k := 'channelExecutingTrxName', v := CASE WHEN type = 2 THEN cexec END)"
+    "], lambda e: e.v IS NOT NULL))"
+)
+
+_LEVEL_MAP = ("map_from_entries(list_transform(range(1, len(levels) + 1), "
+              "lambda i: struct_pack(k := i::VARCHAR, v := levels[i])))")
+
+# Search documents of the call-tree counts.
+CALL_TREE_DOCUMENT_ROWS_SQL = _BASE + "," + _PATH_CTX + """,
+rows AS (
+  SELECT p.processdate, p.channelcode, p.entrypointname, p.type, p.exec AS cexec, p.host AS chost,
+         s.name AS servicename,
+         replace(p.up_names, chr(1), '-') || '-' || p.label || coalesce('-' || p.exec, '') AS path,
+         list_concat(list_concat(string_split(p.up_names, chr(1)), [p.label]),
+                     CASE WHEN p.exec IS NULL THEN []::VARCHAR[] ELSE [p.exec] END) AS lv
+  FROM paths p JOIN tree_spans s ON s.file_path = p.file_path AND s.line_no = p.line_no AND s.ord = p.ord
+  WHERE s.par > 0
+),
+g AS (
+  SELECT processdate, channelcode, entrypointname, type, cexec, chost, servicename, path,
+         count(*) AS count, min(lv) AS levels
+  FROM rows GROUP BY ALL
+)
+SELECT """ + _ISO_RUN + """ AS executiontime, '*' AS platform, channelcode, """ + _iso_day("processdate") + """ AS processdate,
+       entrypointname, """ + _ENTRYPOINT_MAP + """ AS entrypoint, servicename AS itemname, 'SERVICE' AS itemtype,
+       """ + _LEVEL_MAP + """ AS level, count
+FROM g
+"""
+
+# Search documents of the dependency-tree counts.
+DEPENDENCY_DOCUMENT_ROWS_SQL = _BASE + "," + _PATH_CTX + """,
+entry AS (SELECT file_path, line_no, name AS entryservice FROM tree_spans WHERE ord = 2),
+rows AS (
+  SELECT p.processdate, p.channelcode, p.entrypointname, p.type, p.exec AS cexec, p.host AS chost,
+         e.entryservice AS servicename, p.label || '-' || replace(p.down_names, chr(1), '-') AS path,
+         list_concat([p.label], string_split(p.down_names, chr(1))) AS lv
+  FROM paths p
+  JOIN tree_spans s ON s.file_path = p.file_path AND s.line_no = p.line_no AND s.ord = p.ord
+  JOIN entry e ON e.file_path = p.file_path AND e.line_no = p.line_no
+  WHERE s.par > 0 AND NOT EXISTS (
+    SELECT 1 FROM tree_spans c WHERE c.file_path = s.file_path AND c.line_no = s.line_no AND c.par = s.ord)
+),
+g AS (
+  SELECT processdate, channelcode, entrypointname, type, cexec, chost, servicename, path,
+         count(*) AS count, min(lv) AS levels
+  FROM rows GROUP BY ALL
+)
+SELECT """ + _ISO_RUN + """ AS executiontime, '*' AS platform, channelcode, """ + _iso_day("processdate") + """ AS processdate,
+       entrypointname, """ + _ENTRYPOINT_MAP + """ AS entrypoint, servicename, """ + _LEVEL_MAP + """ AS level, count
+FROM g
+"""
+
+# Search documents of the transaction details (zero totals shown as 1).
+TRANSACTION_DOCUMENT_ROWS_SQL = """
+WITH r AS (""" + TRANSACTION_SELF_TIMES_SQL + """)
+SELECT """ + _ISO_RUN + """ AS executiontime, platform, channelcode, """ + _iso_day("processdate") + """ AS processdate,
+       entrypointname, """ + _ENTRYPOINT_MAP.replace("chost", "channelHostProcessCode").replace("cexec", "channelExecTrxName") + """ AS entrypoint,
+       entryservicename, name, CASE WHEN totalduration = 0 THEN 1 ELSE totalduration END AS totalduration, callcount
+FROM r
+"""
+
+# Search documents of the hourly service details (hour-precise times, type names, zero totals as 1).
+SERVICE_DOCUMENT_ROWS_SQL = """
+WITH r AS (""" + SERVICE_COMPONENT_TIMES_SQL + """)
+SELECT """ + _ISO_RUN + """ AS executiontime, platform, channelcode,
+       """ + _iso_day("processdate", "lpad(CAST(coalesce(processtime, 0) AS VARCHAR), 6, '0')") + """ AS processdate,
+       servicename, name,
+       CASE type WHEN 3 THEN 'SERVICE' WHEN 4 THEN 'QUERY' WHEN 5 THEN 'POM' WHEN 6 THEN 'CODE' END AS itemtype,
+       CASE WHEN totalduration = 0 THEN 1 ELSE totalduration END AS totalduration, callcount, processtime
+FROM r
+"""
