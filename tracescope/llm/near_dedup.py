@@ -5,15 +5,16 @@ percentage.  Equal sets are folded into one node first, so exact copies cost
 one row per task.  The other links are found in three steps:
 
 1. Banding: nodes that agree on all hashes of a band share a bucket.
-2. Sequential Bayesian verification: signatures of candidate pairs are compared
+2. Sequential Bayesian verification: within a bucket, signatures are compared
    batch by batch, and a pair is dropped as soon as the posterior probability
    of its being similar enough falls below the chosen miss probability.
-3. Exact verification of the survivors on their full shingle sets.
+3. Exact verification: nodes with a surviving partner meet again with their full
+   shingle sets.
 
-A bucket never emits all its pairs.  Its members are compared with its smallest
-set, the pivot.  If two members are linked, either both are linked to the pivot
-or they share a shingle that the pivot lacks; so members of buckets that are
-not settled by their pivot meet again in buckets keyed by such shingles.
+Pairs are compared inside tasks and never written out: a bucket yields at most
+one link for each of its nodes, enough to connect what belongs together.  A
+bucket of very many nodes is cut into parts, and each two parts meet in a block of
+bounded size.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ BAND_HASHES = 5
 BATCH = 20
 #: Accepted probability of dropping a pair that is similar enough.
 MISS = 1e-6
+#: Nodes in a part of a bucket, on average, and shingles compared at a time.
+PART, COLUMNS = 1024, 4096
 
 _random = np.random.default_rng(11)
 _TIMES = _random.integers(0, 2**63, BANDS * BAND_HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -109,49 +112,90 @@ def least_matches(compared: int, percent: int, miss: float) -> int:
     return compared
 
 
-def _plausible(percent: int, miss: float):
+def _whole_blocks(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows sorted by block, dealt anew so that no block is divided."""
+    rest = None
+    for part in parts:
+        part = part if rest is None else pd.concat((rest, part), ignore_index=True)
+        cut = int((part["block"] != part["block"].iloc[-1]).sum()) if len(part) else 0
+        if cut:
+            yield part.iloc[:cut].reset_index(drop=True)
+        rest = part.iloc[cut:]
+    if rest is not None and len(rest):
+        yield rest.reset_index(drop=True)
+
+
+def _with_partner(percent: int, miss: float):
+    """Keeps the nodes of each block that may be similar enough to another.
+
+    A pair that shares several bands counts only in the first of them.
+    """
     stops = [(n, least_matches(n, percent, miss)) for n in range(BATCH, BANDS * BAND_HASHES + 1, BATCH)]
 
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            a, b = (np.frombuffer(b"".join(part[c]), np.uint8).reshape(len(part), -1) for c in ("sa", "sb"))
-            alive, matches = np.arange(len(part)), np.zeros(len(part), int)
-            for n, least in stops:
-                matches[alive] += (a[alive, n - BATCH:n] == b[alive, n - BATCH:n]).sum(axis=1)
-                alive = alive[matches[alive] >= least]
-            plausible = np.zeros(len(part), bool)
-            plausible[alive] = True
-            yield part[["pivot", "node"]].assign(plausible=plausible)
+        for part in _whole_blocks(parts):
+            signature = np.frombuffer(b"".join(part["signature"]), np.uint8).reshape(len(part), -1)
+            bands, band = np.stack(part["bands"]), part["band"].to_numpy()
+            n = part["n_shingles"].to_numpy()
+            _, first, size = np.unique(part["block"], return_index=True, return_counts=True)
+            order = np.argsort(first)
+            left = np.repeat(first[order] + size[order], size[order]) - np.arange(len(part))
+            found = np.zeros(len(part), bool)
+            for ahead in range(1, size.max()):
+                a = np.flatnonzero(left > ahead)
+                b = a + ahead
+                near = 100 * np.minimum(n[a], n[b]) >= percent * np.maximum(n[a], n[b])
+                a, b = a[near], b[near]
+                matches = np.zeros(len(a), int)
+                for end, least in stops:
+                    matches += (signature[a, end - BATCH:end] == signature[b, end - BATCH:end]).sum(axis=1)
+                    alive = matches >= least
+                    a, b, matches = a[alive], b[alive], matches[alive]
+                here = (bands[a] == bands[b]).argmax(axis=1) == band[a]
+                found[a[here]] = found[b[here]] = True
+            yield part.loc[found, ["block", "node"]]
     return run
 
 
-def _with_pivots(members: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Distinct (pivot, node) pairs of all buckets; the pivot has the smallest set, then most copies."""
-    ranked = members.join(nodes.select("node", F.struct(
-        "n_shingles", (-F.col("copies")).alias("copies"), "node").alias("rank")), "node")
-    pivots = ranked.groupBy("bucket").agg(F.min("rank").alias("pivot"), F.count(F.lit(1)).alias("n"))
-    return (members.join(pivots.where("n > 1").select("bucket", F.col("pivot.node").alias("pivot")), "bucket")
-            .where("node <> pivot").select("pivot", "node").distinct())
-
+def _links(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set the first one that it is connected to by links, itself included."""
+    size = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), size)
+    _, which, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner, which = owner[count[which] > 1], which[count[which] > 1]
+    order = np.argsort(which, kind="stable")
+    owner, which = owner[order], np.unique(which[order], return_inverse=True)[1]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    edges = np.searchsorted(which, np.arange(0, which.max(initial=-1) + 1 + COLUMNS, COLUMNS))
+    for k, (begin, end) in enumerate(zip(edges, edges[1:])):
+        has = np.zeros((len(sets), COLUMNS), np.float32)
+        has[owner[begin:end], which[begin:end] - k * COLUMNS] = 1
+        common += has @ has.T
+    common = common.astype(np.int64)
+    linked = 100 * common >= percent * (size[:, None] + size - common)
+    np.fill_diagonal(linked, True)
+    root = np.arange(len(sets))
+    while True:
+        least = np.where(linked, root, len(sets)).min(axis=1)
+        if (least == root).all():
+            return root
+        root = least
+
+
+def _verified(percent: int):
+    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in _whole_blocks(parts):
+            out = []
+            for at in part.groupby("block").indices.values():
+                nodes = part["node"].to_numpy()[at]
+                root = _links(list(part["shingles"].to_numpy()[at]), percent)
+                out += [(nodes[r], nodes[i]) for i, r in enumerate(root) if r != i]
+            yield pd.DataFrame(out, columns=["a", "b"])
+    return run
 
-def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Whether each pair is linked, and the shingles by which its node may be linked to others.
 
-    A link of the node's set A to another set of the bucket needs
-    ceil(percent * |A|) common shingles, of which the pivot has those it shares
-    with A.  The rest are outside the pivot, so one of the first
-    |outside| - needed + 1 outside shingles must be common.
-    """
-    both = (pairs.join(sets, "node")
-            .join(sets.select(F.col("node").alias("pivot"), F.col("shingles").alias("other")), "pivot")
-            .withColumn("outside", F.array_except("shingles", "other"))
-            .withColumn("size", F.size("shingles"))
-            .withColumn("common", F.col("size") - F.size("outside")))
-    needed = F.greatest(F.ceil(F.col("size") * percent / 100) - F.col("common"), F.lit(1))
-    return both.select(
-        "pivot", "node",
-        (100 * F.col("common") >= percent * (F.col("size") + F.size("other") - F.col("common"))).alias("linked"),
-        F.slice("outside", F.lit(1), F.greatest(F.size("outside") - needed + 1, F.lit(0)).cast("int")).alias("keys"))
+def _by_block(rows: DataFrame) -> DataFrame:
+    return rows.repartition("block").sortWithinPartitions("block")
 
 
 def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT, size: int = SHINGLE_WORDS,
@@ -170,51 +214,30 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT, size: in
     sketched = cut_lineage(keyed.mapInPandas(_sketches(size), (
         "doc_id long, row_key long, n_shingles long, node binary, bands array<long>, signature binary")))
     worded = sketched.where("n_shingles > 0")
-    nodes = worded.groupBy("node").agg(
-        F.min("n_shingles").alias("n_shingles"), F.count(F.lit(1)).alias("copies"),
-        F.min("doc_id").alias("first_doc"), F.min("row_key").alias("row_key"))
-    # A node's bands and signature are those of any of its rows; this takes the row with its key.
-    nodes = cut_lineage(nodes)
-    one = worded.select("node", "row_key", "bands", "signature").join(
-        nodes.select("node", "row_key"), ["node", "row_key"]).dropDuplicates(["node"])
-    one = cut_lineage(one)
-
-    members = one.select("node", F.explode("bands").alias("bucket"))
-    crowded = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-    pairs = cut_lineage(_with_pivots(members.join(crowded, "bucket"), nodes))
-    signed = one.select("node", "signature")
-    judged = (pairs.join(signed.withColumnRenamed("signature", "sa"), "node")
-              .join(signed.select(F.col("node").alias("pivot"), F.col("signature").alias("sb")), "pivot")
-              .mapInPandas(_plausible(percent, miss), "pivot binary, node binary, plausible boolean"))
-    # A pair that stands alone ends here if it is implausible; in larger groups
-    # the difference to the pivot also tells which other members to compare.
-    groups = pairs.groupBy("pivot").agg(F.count(F.lit(1)).alias("n"))
-    pairs = cut_lineage(judged.join(groups, "pivot").where("plausible or n > 1").select("pivot", "node"))
-
-    wanted = pairs.select("node").union(pairs.select("pivot")).distinct().join(
-        nodes.select("node", "row_key"), "node")
-    sets = cut_lineage(keyed.select("row_key", "text").join(wanted, "row_key").select("node", "text")
-                       .mapInPandas(_sets(size), "node binary, shingles array<long>").dropDuplicates(["node"]))
-    links = None
-    while not pairs.isEmpty():
-        seen = cut_lineage(_compared(pairs, sets, percent))
-        found = seen.where("linked").select(F.col("pivot").alias("a"), F.col("node").alias("b"))
-        links = found if links is None else links.unionByName(found)
-        keys = seen.select("node", "linked", F.explode("keys").alias("key"), "pivot").select(
-            "node", "linked", F.xxhash64("pivot", "key").alias("bucket"))
-        unsettled = keys.groupBy("bucket").agg(
-            F.count(F.lit(1)).alias("n"), F.min("linked").alias("settled")).where("n > 1 and not settled")
-        pairs = cut_lineage(_with_pivots(keys.select("node", "bucket").join(
-            unsettled.select("bucket"), "bucket"), nodes))
+    # Bands and signature follow from the set, so those of any row will do.
+    nodes = cut_lineage(worded.groupBy("node").agg(
+        F.min("n_shingles").alias("n_shingles"), F.min("doc_id").alias("first_doc"), F.min("row_key").alias("row_key"),
+        F.any_value("bands").alias("bands"), F.any_value("signature").alias("signature")))
+
+    members = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
+    crowded = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
+        "bucket", F.ceil(F.col("n") / PART).alias("parts"))
+    own = F.pmod(F.xxhash64("node"), F.col("parts"))
+    met = members.join(crowded, "bucket").select("node", "band", "bucket", own.alias("own"), F.explode(
+        F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other")).select(
+        "node", "band", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("block"))
+    partnered = cut_lineage(_by_block(met.join(nodes.select("node", "n_shingles", "bands", "signature"), "node"))
+                            .mapInPandas(_with_partner(percent, miss), "block long, node binary"))
+
+    wanted = partnered.select("node").distinct().join(nodes.select("node", "row_key"), "node")
+    sets = (keyed.select("row_key", "text").join(wanted, "row_key").select("node", "text")
+            .mapInPandas(_sets(size), "node binary, shingles array<long>").dropDuplicates(["node"]))
+    links = cut_lineage(_by_block(partnered.join(sets, "node")).mapInPandas(_verified(percent), "a binary, b binary"))
 
     firsts = nodes.select("node", "first_doc")
-    if links is not None:
-        rooted = firsts.join(connected_components(links), "node", "left").withColumn(
-            "root", F.coalesce("root", "node"))
-        least = rooted.groupBy("root").agg(F.min("first_doc").alias("component_id"))
-        firsts = rooted.join(least, "root").select("node", "component_id")
-    else:
-        firsts = firsts.withColumnRenamed("first_doc", "component_id")
+    rooted = firsts.join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    least = rooted.groupBy("root").agg(F.min("first_doc").alias("component_id"))
+    firsts = rooted.join(least, "root").select("node", "component_id")
     out = sketched.select("doc_id", "n_shingles", "node").join(firsts, "node", "left")
     component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
     return out.select("doc_id", "n_shingles", component.alias("component_id"),
