@@ -101,14 +101,17 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, top: int = 20, prob
     sample = [r["vector"] for r in rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vector").collect()]
     dims = max(map(len, sample), default=1)
     centres = fit_centres(np.array([v for v in sample if len(v) == dims]).reshape(-1, dims) if sample else np.ones((1, 1)))
+    # Vectors of the sample in each list: a query goes on until it has met enough candidates.
+    least = np.bincount([(centres @ v).argmax() for v in sample if len(v) == dims], minlength=len(centres))
     probes = ceil(len(centres) * probed)
 
     def listed(parts):
         for part in parts:
             near = np.stack(part["vector"]) @ centres.T if len(part) else np.empty((0, len(centres)))
             order = np.argsort(-near, axis=1, kind="stable").astype(np.int32)
+            enough = np.maximum((np.cumsum(least[order], axis=1) <= top).sum(axis=1) + 1, probes)
             yield pd.DataFrame({"vec_id": part["vec_id"], "query": part["query"], "vector": part["vector"],
-                                "lists": [o[:probes] if q else o[:1] for o, q in zip(order, part["query"])]})
+                                "lists": [o[:n] if q else o[:1] for o, n, q in zip(order, enough, part["query"])]})
 
     placed = rows.where(F.size("vector") == dims).mapInPandas(
         listed, "vec_id long, query boolean, vector array<double>, lists array<int>")
