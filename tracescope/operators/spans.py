@@ -80,7 +80,7 @@ def span_components(traces: DataFrame, keep: list[str] | None = None) -> DataFra
     keep = LINE + (keep or [])
     stats = materialize(traces, keep + ["sp"], {"cs": F.expr(trees.child_stats("sp"))})
     op_sum = ("aggregate(filter(coalesce(x.{lst}, array()), q -> coalesce(q.isExecuted, false)), 0L, "
-              "(acc, q) -> acc + (try_subtract(q.endTime, q.startTime)))")
+              "(acc, q) -> try_add(acc, try_subtract(q.endTime, q.startTime)))")
     op_rows = ("transform(filter(coalesce(x.{lst}, array()), q -> coalesce(q.isExecuted, false)), "
                "q -> named_struct('span_order', x.order, 'servicename', x.name, 'name', q.{name}, "
                "'type', {type}, 'duration', try_subtract(q.endTime, q.startTime)))")

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracescope.functions import trees
-from tracescope.sources.schema import CORRUPT, WRAPPED
+from tracescope.sources.schema import CORRUPT, TEXT_FIELDS, WRAPPED
 
 REASONS = (
     "malformed_json", "no_services", "unnamed_service", "bad_order", "bad_header",
@@ -43,6 +43,12 @@ def materialize(df: DataFrame, keep: list[str], cols: dict[str, Column]) -> Data
     return df.select(*keep, F.inline(F.array(packed)))
 
 
+# A line stands between these two, so text after its object can't pass for the end of the array.
+_BEFORE, _AFTER = '{"header":{"transactionID":"<"}}', '{"header":{"transactionID":">"}}'
+# The parser takes any value as text; only strings, numbers and null are right.
+_MISTYPED_TEXT = r'(?<!\\)"(?:' + "|".join(TEXT_FIELDS) + r')"\s*:\s*(?:[\[{]|true\b|false\b)'
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Raw lines to ``header``, ``services``, ``json_ok`` and ``transactionid``.
 
@@ -50,14 +56,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     number is kept as written), or NULL when the line has no parseable id.
     """
     wrapped = F.from_json(
-        F.concat(F.lit('{"t":['), F.col("value"), F.lit("]}")),
+        F.concat(F.lit('{"t":[' + _BEFORE + ","), F.col("value"), F.lit("," + _AFTER + "]}")),
         WRAPPED,
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT},
     )
     parsed = materialize(lines, [c for c in lines.columns], {"w": wrapped})
     w = F.col("w")
-    trace = F.get(w.getField("t"), 0)
-    ok = w.getField(CORRUPT).isNull() & (F.size(w.getField("t")) == 1) & trace.isNotNull()
+    mark = lambda at: F.coalesce(F.get(w.getField("t"), at).getField("header").getField("transactionID"), F.lit(""))
+    trace = F.get(w.getField("t"), 1)
+    ok = (w.getField(CORRUPT).isNull() & (F.size(w.getField("t")) == 3) & (mark(0) == "<") & (mark(2) == ">")
+          & trace.isNotNull() & ~F.col("value").rlike(_MISTYPED_TEXT))
     return parsed.select(
         *[c for c in lines.columns],
         ok.alias("json_ok"),

@@ -167,12 +167,12 @@ def transaction_details(traces: DataFrame, run_time: int, platform: str = "*",
     keys = ENTRY_KEY + ["entryservicename"]
     parts = ctx.select(*keys, F.inline(F.expr(_SELF_TIME_PARTS)))
     out = parts.groupBy(*keys, "name").agg(
-        F.sum("d").alias("totalduration"), F.sum("c").alias("callcount"))
+        F.try_sum("d").alias("totalduration"), F.sum("c").alias("callcount"))
     return _stamp(out, run_time, platform).select(*TRX_COLUMNS)
 
 
 _OP_SUM = ("aggregate(filter(coalesce(x.{lst}, array()), q -> coalesce(q.isExecuted, false)), 0L, "
-           "(acc, q) -> acc + (try_subtract(q.endTime, q.startTime)))")
+           "(acc, q) -> try_add(acc, try_subtract(q.endTime, q.startTime)))")
 _OP_ROWS = ("transform(filter(coalesce(x.{lst}, array()), q -> coalesce(q.isExecuted, false)), "
             "q -> named_struct('servicename', x.name, 'name', q.{name}, 'type', {type}, "
             "'d', try_subtract(q.endTime, q.startTime), 'c', 1L))")
@@ -206,5 +206,5 @@ def service_details(traces: DataFrame, run_time: int, platform: str = "*", grain
     keys = ["processdate", "processtime", "channelcode"]
     parts = ctx.select(*keys, F.inline(F.expr(COMPONENT_PARTS)))
     out = parts.groupBy(*keys, "servicename", "name", "type").agg(
-        F.sum("d").alias("totalduration"), F.sum("c").alias("callcount"))
+        F.try_sum("d").alias("totalduration"), F.sum("c").alias("callcount"))
     return _stamp(out, run_time, platform).select(*SERVICE_COLUMNS)

@@ -68,7 +68,8 @@ def floor_zero(c: Column) -> Column:
 
 
 def _common(rows: DataFrame, run_time: int) -> list[Column]:
-    return [F.lit(iso_run_time(run_time)).alias("executiontime"), "platform", "channelcode"]
+    ids = ["doc_id"] if "doc_id" in rows.columns else []
+    return ids + [F.lit(iso_run_time(run_time)).alias("executiontime"), "platform", "channelcode"]
 
 
 def call_tree_documents(rows: DataFrame, run_time: int) -> DataFrame:

@@ -21,23 +21,25 @@ def call_edges(traces: DataFrame, keep: list[str] | None = None) -> DataFrame:
 def service_call_graph(traces: DataFrame) -> DataFrame:
     """Per day, caller and callee: calls, total callee time and traces holding the edge."""
     t = accepted(traces, timing=True).withColumn("processdate", h("processDate"))
-    e = call_edges(t, ["processdate"])
-    # Two-level aggregation: first per trace (map-side), then per edge.
-    per_trace = e.groupBy("processdate", "caller", "callee", "file_path", "line_no").agg(
-        F.count(F.lit(1)).alias("c"), F.sum("d").alias("d"))
-    return per_trace.groupBy("processdate", "caller", "callee").agg(
-        F.sum("c").alias("calls"), F.sum("d").alias("totalduration"),
-        F.count(F.lit(1)).alias("traces"))
+    # Sorted inside its trace, an edge is the first of its kind if the one before it differs.
+    edges = F.expr("sort_array(transform(filter(sp, x -> x.parent >= 2), x -> named_struct("
+                   "'caller', get(sp, x.parent - 2).name, 'callee', x.name, 'd', x.incl)))")
+    marked = F.transform(F.array(edges), lambda e: F.transform(e, lambda x, i: F.struct(
+        x["caller"].alias("caller"), x["callee"].alias("callee"), x["d"].alias("d"),
+        F.when((i > 0) & (F.get(e, i - 1)["caller"] == x["caller"]) & (F.get(e, i - 1)["callee"] == x["callee"]), 0)
+        .otherwise(1).alias("first"))))
+    return t.select("processdate", F.inline(F.get(marked, F.lit(0)))).groupBy("processdate", "caller", "callee").agg(
+        F.count(F.lit(1)).alias("calls"), F.try_sum("d").alias("totalduration"), F.sum("first").alias("traces"))
 
 
-def transitive_dependencies(traces: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def transitive_dependencies(traces: DataFrame) -> DataFrame:
     """For every entry service, each service reachable along call edges, with the fewest hops.
 
     Breadth-first search as repeated joins: round k joins the services first
     reached at k hops with the distinct edge list and keeps only pairs not
     seen before, so the search ends on cycles.  The edge list holds distinct
     service pairs, which grows with the service catalogue, not with traffic;
-    each round's reach table is checkpointed to cut the lineage.
+    what each round adds is checkpointed to cut the lineage.
     """
     t = accepted(traces, timing=True)
     # Edges and entry services come from one pass over the traces, reduced to
@@ -55,14 +57,14 @@ def transitive_dependencies(traces: DataFrame, max_rounds: int = 10_000) -> Data
     frontier = cut_lineage(frontier)
     reach = frontier
     hops = 1
-    while hops < max_rounds and not frontier.isEmpty():
+    while not frontier.isEmpty():
         hops += 1
         step = (frontier.join(edges, frontier["servicename"] == edges["caller"])
                 .select("entryservicename", F.col("callee").alias("servicename")).distinct())
         new = step.join(reach, ["entryservicename", "servicename"], "left_anti").withColumn(
             "hops", F.lit(hops))
         frontier = cut_lineage(new)
-        reach = cut_lineage(reach.unionByName(frontier))
+        reach = reach.unionByName(frontier)
     return reach.select("entryservicename", "servicename", F.col("hops").cast("int"))
 
 

@@ -23,8 +23,8 @@ from tracescope.operators.validate import parse_traces
 from tracescope.plans import analyses as A
 from tracescope.plans import documents as D
 from tracescope.sinks.search_index import document_ids, write_bulk
-from tracescope.sinks.tables import write_table
-from tracescope.sources.trace_lines import is_month_period, select_period, spread
+from tracescope.sinks.tables import PARTITION, write_table
+from tracescope.sources.trace_lines import ALL, is_month_period, resolve_period, select_period, spread
 
 ANALYSES = ("calltrees", "dependencytrees", "trxdetails", "servicedetails")
 
@@ -51,18 +51,23 @@ def analysis_rows(traces: DataFrame, name: str, run_time: int, platform: str,
     raise ValueError(name)
 
 
-def documents(rows: DataFrame, name: str, run_time: int, consolidated: bool = False) -> DataFrame:
-    """Search documents of one analysis, each with the index it belongs to."""
+MEASURES = ("executiontime", "count", "totalduration", "callcount")
+
+
+def documents(rows: DataFrame, name: str, run_time: int, consolidated: bool = False,
+              arrival: str | None = None) -> DataFrame:
+    """Search documents of one analysis, each with its index and an id hashed from the row's whole key.
+
+    ``arrival`` is part of the key: traces that arrive later add documents to
+    those of their day instead of replacing them.
+    """
+    rows = document_ids(rows.withColumn("arrival", F.lit(arrival)), [
+        "arrival", *[c for c in table_rows(rows, name).columns if c not in MEASURES]])
     maker = {"calltrees": D.call_tree_documents, "dependencytrees": D.dependency_documents,
              "trxdetails": D.transaction_documents, "servicedetails": D.service_documents}[name]
     suffix = "_monthly" if consolidated else ("_h" if name == "servicedetails" else "")
-    docs = maker(rows, run_time).withColumn(
+    return maker(rows, run_time).withColumn(
         "index_name", D.index_name(name, F.regexp_replace(F.col("processdate"), "-", ""), suffix))
-    key = {"calltrees": ["channelcode", "processdate", "entrypoint", "itemname", "level"],
-           "dependencytrees": ["channelcode", "processdate", "entrypoint", "servicename", "level"],
-           "trxdetails": ["channelcode", "processdate", "entrypoint", "entryservicename", "name"],
-           "servicedetails": ["channelcode", "processdate", "servicename", "name", "itemtype"]}[name]
-    return document_ids(docs, ["platform", "index_name"] + key)
 
 
 def table_rows(rows: DataFrame, name: str) -> DataFrame:
@@ -71,11 +76,11 @@ def table_rows(rows: DataFrame, name: str) -> DataFrame:
     return rows.select(*cols)
 
 
-def quarantine(traces: DataFrame, path: str) -> None:
-    """Append rejected lines with their reason and original text."""
+def quarantine(traces: DataFrame, path: str, mode: str = "append") -> None:
+    """Keep rejected lines with their reason and original text."""
     (traces.where(F.col("reject_reason").isNotNull())
      .select("file_path", "line_no", "reject_reason", "value")
-     .write.mode("append").parquet(path))
+     .write.mode("append" if mode == "append" else "overwrite").parquet(path))
 
 
 def run_analyses(lines: DataFrame, out_root: str, run_time: int | None = None,
@@ -87,32 +92,40 @@ def run_analyses(lines: DataFrame, out_root: str, run_time: int | None = None,
 
     A month period consolidates: dates move to the first of the month and
     documents go to ``_monthly`` indexes.  Returns the folders written.
+
+    Every output is partitioned by ``arrival``, the platform and period that
+    was read.  A trace may arrive days after its date, so a date's totals are
+    the sums over all arrivals.  With ``table_mode="replace"`` a rerun replaces
+    what an earlier run of the same platform and period wrote, and nothing else.
+    Lines are quarantined before channels are chosen: a damaged line has none.
     """
     run_time = int(run_time if run_time is not None else time.time() * 1000)
     monthly = is_month_period(period)
     grain = "month" if monthly else "day"
     lines = select_period(lines, platform, period, as_of)
+    arrival = safe_name("-".join(filter(None, ("all" if platform in ALL else platform, *resolve_period(period, as_of)))))
     traces = parse_traces(spread(lines))
-    traces = filter_channel(traces, channel_pattern, channel_code)
     written = {}
     traces = traces.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        q_path = os.path.join(out_root, "quarantine")
-        quarantine(traces, q_path)
-        written["quarantine"] = q_path
+        written["quarantine"] = os.path.join(out_root, "quarantine")
+        quarantine(traces, os.path.join(written["quarantine"], f"arrival={arrival}"), table_mode)
+        chosen = filter_channel(traces, channel_pattern, channel_code)
         for name in analyses:
-            rows = analysis_rows(traces.where(F.col("reject_reason").isNull()
+            rows = analysis_rows(chosen.where(F.col("reject_reason").isNull()
                                               | (F.col("reject_reason") == "missing_timing")),
                                  name, run_time, platform, grain, date_override)
             rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 if to_tables:
                     p = os.path.join(out_root, "tables", name)
-                    write_table(table_rows(rows, name), path=p, mode=table_mode)
+                    write_table(table_rows(rows, name).withColumn("arrival", F.lit(arrival)), path=p,
+                                mode=table_mode, partitions=("arrival", PARTITION))
                     written[f"table:{name}"] = p
                 if to_indexes:
                     p = os.path.join(out_root, "indexes")
-                    write_bulk(documents(rows, name, run_time, monthly), p)
+                    write_bulk(documents(rows, name, run_time, monthly, arrival),
+                               os.path.join(p, f"arrival={arrival}"), mode=table_mode)
                     written[f"index:{name}"] = p
             finally:
                 rows.unpersist()

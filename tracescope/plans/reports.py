@@ -23,7 +23,7 @@ from tracescope.sources.lookups import consolidate, join_lookup
 from tracescope.sources.trace_lines import folder_day, platform_of
 
 # Inclusive time of a trace's top-level spans (parent 0 or 1): its end-to-end time.
-TRACE_TIME = "aggregate(filter(sp, x -> x.parent <= 1), 0L, (acc, x) -> acc + x.incl)"
+TRACE_TIME = "aggregate(filter(sp, x -> x.parent <= 1), 0L, (acc, x) -> try_add(acc, x.incl))"
 
 
 def _day_channel(t: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def duration_totals(traces: DataFrame) -> DataFrame:
         "q -> named_struct('name', q.pomName, 'itemtype', 5, 'd', try_subtract(q.endTime, q.startTime)))))))")
     rows = t.select("channelcode", "processdate", F.inline(items))
     return rows.groupBy("channelcode", "processdate", "name", "itemtype").agg(
-        F.sum("d").alias("totalduration"), F.count(F.lit(1)).alias("callcount"))
+        F.try_sum("d").alias("totalduration"), F.count(F.lit(1)).alias("callcount"))
 
 
 # Per span: +self and +inclusive on itself, -inclusive on its caller's self time.
@@ -64,7 +64,7 @@ def service_durations(traces: DataFrame) -> DataFrame:
     t = _day_channel(successful(accepted(traces, timing=True)))
     rows = t.select("channelcode", "processdate", F.inline(F.expr(_SELF_AND_INCLUSIVE)))
     return rows.groupBy("channelcode", "processdate", "name").agg(
-        F.sum("s").alias("totalduration"), F.sum("i").alias("totalinclusiveduration"),
+        F.try_sum("s").alias("totalduration"), F.try_sum("i").alias("totalinclusiveduration"),
         F.sum("c").alias("callcount"))
 
 
@@ -79,7 +79,7 @@ def transaction_durations(traces: DataFrame) -> DataFrame:
                     exec_name().alias("channelExecTrxName"),
                     host_code().alias("channelHostProcessCode"),
                     F.expr(TRACE_TIME).alias("d"))
-    return rows.groupBy(*keys).agg(F.sum("d").alias("totalduration"),
+    return rows.groupBy(*keys).agg(F.try_sum("d").alias("totalduration"),
                                    F.count(F.lit(1)).alias("callcount"))
 
 
@@ -89,7 +89,7 @@ def operation_durations(traces: DataFrame) -> DataFrame:
     ops = spans.executed_operations(t, ["channelcode", "processdate"])
     return (ops.withColumn("itemtype", item_type_name(F.col("type")))
             .groupBy("channelcode", "processdate", "name", "itemtype")
-            .agg(F.sum("duration").alias("totalduration"), F.count(F.lit(1)).alias("callcount")))
+            .agg(F.try_sum("duration").alias("totalduration"), F.count(F.lit(1)).alias("callcount")))
 
 
 def external_durations(traces: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ def external_durations(traces: DataFrame) -> DataFrame:
         "(channelcode is null or x.channel != channelcode))")))
     return rows.groupBy("channelcode", "processdate", F.col("name"),
                         F.col("channel").alias("externalchannelcode")).agg(
-        F.sum("incl").alias("totalduration"), F.count(F.lit(1)).alias("callcount"))
+        F.try_sum("incl").alias("totalduration"), F.count(F.lit(1)).alias("callcount"))
 
 
 def call_counts(traces: DataFrame) -> DataFrame:
@@ -155,7 +155,7 @@ def table_usage(traces: DataFrame) -> DataFrame:
     rows = ops.select("processdate", "name", "servicename", "duration",
                       F.explode(F.array_distinct(F.expr(_TABLES.format(t="tables")))).alias("tablename"))
     return rows.groupBy("processdate", "tablename").agg(
-        F.count(F.lit(1)).alias("executions"), F.sum("duration").alias("totalduration"),
+        F.count(F.lit(1)).alias("executions"), F.try_sum("duration").alias("totalduration"),
         F.countDistinct("name").alias("queries"), F.countDistinct("servicename").alias("services"))
 
 
@@ -215,7 +215,7 @@ def procedure_usage(traces: DataFrame, procedures: DataFrame) -> DataFrame:
     """Calls, time and calling services of each executed query, labelled from its lookup."""
     ops = spans.executed_operations(accepted(traces, timing=True)).where(F.col("type") == 4)
     agg = ops.groupBy(F.col("name").alias("queryname")).agg(
-        F.count(F.lit(1)).alias("calls"), F.sum("duration").alias("totalduration"),
+        F.count(F.lit(1)).alias("calls"), F.try_sum("duration").alias("totalduration"),
         F.countDistinct("servicename").alias("services"))
     return join_lookup(agg, "queryname", procedures).select(
         "queryname", "description", "calls", "totalduration", "services")
@@ -286,7 +286,7 @@ def top_services_by_self_time(traces: DataFrame, k: int = 10) -> DataFrame:
     t = _day_channel(successful(accepted(traces, timing=True)))
     rows = t.select("processdate", F.inline(F.expr(_SELF_AND_INCLUSIVE)))
     per = rows.groupBy("processdate", F.col("name").alias("servicename")).agg(
-        F.sum("s").alias("totalselftime"), F.sum("c").alias("callcount"))
+        F.try_sum("s").alias("totalselftime"), F.sum("c").alias("callcount"))
     top = ranked(per, ["processdate"], [F.desc("totalselftime"), "servicename"], k)
     return top.select("processdate", F.col("rank").cast("int"), "servicename",
                       "totalselftime", "callcount")
@@ -412,7 +412,7 @@ def week_over_week_service_time(traces: DataFrame) -> DataFrame:
     t = t.withColumn("week", F.date_sub(F.next_day(day, "Mon"), 7))
     rows = t.select("week", F.inline(F.expr(_SELF_AND_INCLUSIVE)))
     per = rows.groupBy(F.col("name").alias("servicename"), "week").agg(
-        F.sum("s").alias("totalselftime"), F.sum("c").alias("callcount"))
+        F.try_sum("s").alias("totalselftime"), F.sum("c").alias("callcount"))
     w = Window.partitionBy("servicename").orderBy("week")
     last = F.lag(F.struct("week", "totalselftime", "callcount")).over(w)
     j = per.withColumn("last", last)
@@ -487,7 +487,7 @@ def negative_self_time_spans(traces: DataFrame) -> DataFrame:
     neg = F.col("selftime") < 0
     agg = st.groupBy("processdate", "servicename").agg(
         F.count(F.when(neg, 1)).alias("negative"), F.count(F.lit(1)).alias("spans"),
-        F.sum(F.when(neg, F.col("selftime"))).alias("total_negative"))
+        F.try_sum(F.when(neg, F.col("selftime"))).alias("total_negative"))
     return (agg.where(F.col("negative") > 0)
             .withColumn("share", (F.col("negative") / F.col("spans")).cast("double")))
 
@@ -527,7 +527,7 @@ def jvm_hourly_load(traces: DataFrame) -> DataFrame:
                      hour_of(h("processTime")).alias("hour"), F.expr(TRACE_TIME).alias("busy"),
                      F.size("sp").alias("n"))
             .groupBy("jvmid", "processdate", "hour")
-            .agg(F.count(F.lit(1)).alias("traces"), F.sum("busy").alias("busy_ms"),
+            .agg(F.count(F.lit(1)).alias("traces"), F.try_sum("busy").alias("busy_ms"),
                  F.sum("n").cast("long").alias("spans")))
 
 

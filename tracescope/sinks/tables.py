@@ -15,10 +15,10 @@ PARTITION = "processdate"
 
 
 def write_table(df: DataFrame, path: str | None = None, table: str | None = None,
-                mode: str = "append", fmt: str = "orc") -> None:
+                mode: str = "append", fmt: str = "orc", partitions: tuple[str, ...] = (PARTITION,)) -> None:
     if mode not in ("append", "replace"):
         raise ValueError("mode is 'append' or 'replace'")
-    w = df.write.format(fmt).partitionBy(PARTITION)
+    w = df.write.format(fmt).partitionBy(*partitions)
     if mode == "replace":
         w = w.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
@@ -26,7 +26,7 @@ def write_table(df: DataFrame, path: str | None = None, table: str | None = None
     if table is not None:
         if mode == "replace" and df.sparkSession.catalog.tableExists(table):
             df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-            df.select(*[c for c in df.columns if c != PARTITION], PARTITION).write.insertInto(
+            df.select(*[c for c in df.columns if c not in partitions], *partitions).write.insertInto(
                 table, overwrite=True)
         else:
             w.saveAsTable(table)

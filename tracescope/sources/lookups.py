@@ -6,8 +6,7 @@ descriptions, so they are reduced to one row per code before use: the
 greatest non-null description by string order wins, which is deterministic
 whatever the row order.  Codes compare exactly.
 
-Lookups are small and fixed in size, but a join only broadcasts one after
-checking its size; beyond the bound it falls back to a shuffled join.
+Lookups are small, and Spark broadcasts one in a join where its size allows.
 """
 
 from __future__ import annotations
@@ -37,9 +36,6 @@ SELECT lookup, code, description, versions FROM (
 )
 """
 
-# Largest consolidated lookup, in rows, that a join broadcasts.
-BROADCAST_ROWS = 1_000_000
-
 
 def read_lookup(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LOOKUP).parquet(path)
@@ -63,11 +59,8 @@ def consolidate(lookup: DataFrame) -> DataFrame:
             .agg(F.max("description").alias("description"), F.count(F.lit(1)).alias("versions")))
 
 
-def join_lookup(df: DataFrame, key: str, lookup: DataFrame, out: str = "description",
-                max_rows: int = BROADCAST_ROWS) -> DataFrame:
+def join_lookup(df: DataFrame, key: str, lookup: DataFrame, out: str = "description") -> DataFrame:
     """Left-join a consolidated lookup's description onto ``df`` by exact key equality."""
     small = consolidate(lookup).select(F.col("code").alias("_lk_code"),
                                        F.col("description").alias(out))
-    if small.count() <= max_rows:
-        small = F.broadcast(small)
     return (df.join(small, df[key] == small["_lk_code"], "left").drop("_lk_code"))

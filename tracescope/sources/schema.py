@@ -72,6 +72,9 @@ TRACE = T.StructType([
     T.StructField("services", T.ArrayType(SPAN)),
 ])
 
+# Fields that hold text, wherever they stand.
+TEXT_FIELDS = sorted({f.name for s in (QUERY, POM, SPAN, HEADER) for f in s if isinstance(f.dataType, T.StringType)})
+
 # The raw line table as the shipper lands it.
 TRACE_LINES = T.StructType([
     T.StructField("file_path", T.StringType(), False),

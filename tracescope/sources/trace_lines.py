@@ -37,6 +37,10 @@ WHERE starts_with(file_path, 'CORE/24-03-05/1000/')
 """
 
 
+# Inputs of so many splits are parsed where they are read.
+FEW_SPLITS = 8
+
+
 def read_trace_lines(spark: SparkSession, path: str) -> DataFrame:
     """A landed line table (Parquet) with columns file_path, line_no, received_at, value."""
     return spark.read.schema(TRACE_LINES).parquet(path)
@@ -47,12 +51,11 @@ def spread(lines: DataFrame) -> DataFrame:
 
     Parsing dominates every job, and a small table stored as a few large row
     groups would leave most cores idle, so jobs spread their selected lines
-    right before parsing.  A large input already has many more
-    splits than cores and is left as it is, so this never adds a shuffle of a
-    big scan.
+    right before parsing.  Only inputs of fewer than FEW_SPLITS splits are
+    shuffled, however large the cluster: about 1 GB at Spark's usual split size.
     """
     cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
+    if lines.rdd.getNumPartitions() < min(cores, FEW_SPLITS):
         return lines.repartition(cores * 2)
     return lines
 
