@@ -92,6 +92,8 @@ def _parse(text: bytes) -> Iterator[tuple[np.ndarray, ...]]:
 def _sent(found: list[tuple[np.ndarray, ...]], buckets: int) -> pd.DataFrame:
     """Entries by bucket; of those with equal surroundings one stands for all."""
     key, context, row, at = map(np.concatenate, zip(*found))
+    if np.array_equal(key, context):
+        context = key
     _, first, count = np.unique(context, return_index=True, return_counts=True)
     kind = np.full(len(key), SETTLED, np.uint8)
     kind[first] = np.where(count > 1, SEVERAL, ONE)
@@ -99,7 +101,10 @@ def _sent(found: list[tuple[np.ndarray, ...]], buckets: int) -> pd.DataFrame:
     bucket = (spread >> _U(11)) % _U(buckets)
     order = np.argsort(bucket, kind="stable")
     there, begin = np.unique(bucket[order], return_index=True)
-    parts = [np.split(c[order], begin[1:]) for c in (key, context, row, at, kind)]
+    # Strings have no surroundings besides themselves, so these aren't sent.
+    context = context[:0] if context is key else context[order]
+    parts = [np.split(c[order], begin[1:]) for c in (key, row, at, kind)]
+    parts.insert(1, np.split(context, begin[1:]))
     return pd.DataFrame({"bucket": there.astype(np.int32)} | {
         name: [p.tobytes() for p in part] for name, part in zip(("key", "context", "row", "at", "kind"), parts)})
 
@@ -144,6 +149,7 @@ def _matched(part: pd.DataFrame) -> pd.DataFrame:
     """Entries of one bucket whose key occurs more than once, and what is known of their phrases."""
     key, context, row, at, kind = (np.frombuffer(b"".join(part[c]), t) for c, t in (
         ("key", _U), ("context", _U), ("row", np.int64), ("at", np.int64), ("kind", np.uint8)))
+    context = context if len(context) else key
     settled = kind == SETTLED
     k, c, several = key[~settled], context[~settled], (kind[~settled] == SEVERAL).astype(int) + 1
     contexts, first, which = np.unique(c, return_index=True, return_inverse=True)
@@ -200,7 +206,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         F.collect_list(F.when(F.col("state") != REPEATED, F.col("at"))).alias("shown"))
     # Rows that repeat each other have one set of marks, as their texts are equal.
     known = texts.join(parsed, "row", "left")
-    strings = _match(known.where(F.size("shown") > 0).select("row", "bytes", "shown").mapInPandas(
+    # With the same columns as below, Spark shuffles the texts once for both joins.
+    strings = _match(known.where(F.size("shown") > 0).select("doc_id", "row", "bytes", "repeated", "shown").mapInPandas(
         _gathered(_strings, buckets), ENTRY)).groupBy("row").agg(F.collect_set("at").alias("strings"))
     return known.join(strings, "row", "left").select("doc_id", "bytes", "repeated", "strings").mapInPandas(
         _cut, "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary")
