@@ -46,7 +46,8 @@ def materialize(df: DataFrame, keep: list[str], cols: dict[str, Column]) -> Data
 # A line stands between these two, so text after its object can't pass for the end of the array.
 _BEFORE, _AFTER = '{"header":{"transactionID":"<"}}', '{"header":{"transactionID":">"}}'
 # The parser takes any value as text; only strings, numbers and null are right.
-_MISTYPED_TEXT = r'(?<!\\)"(?:' + "|".join(TEXT_FIELDS) + r')"\s*:\s*(?:[\[{]|true\b|false\b)'
+# The rare part, a value of another kind, is looked for first, then the field's name before it.
+_MISTYPED_TEXT = (r'(?="\s*:\s*(?:[\[{]|true\b|false\b))(?<=(?<!\\)"(?:' + "|".join(TEXT_FIELDS) + "))")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -60,12 +61,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         WRAPPED,
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT},
     )
-    parsed = materialize(lines, [c for c in lines.columns], {"w": wrapped})
+    parsed = materialize(lines, [c for c in lines.columns], {
+        "w": wrapped, "mistyped": F.col("value").rlike(_MISTYPED_TEXT)})
     w = F.col("w")
     mark = lambda at: F.coalesce(F.get(w.getField("t"), at).getField("header").getField("transactionID"), F.lit(""))
     trace = F.get(w.getField("t"), 1)
     ok = (w.getField(CORRUPT).isNull() & (F.size(w.getField("t")) == 3) & (mark(0) == "<") & (mark(2) == ">")
-          & trace.isNotNull() & ~F.col("value").rlike(_MISTYPED_TEXT))
+          & trace.isNotNull() & ~F.col("mistyped"))
     return parsed.select(
         *[c for c in lines.columns],
         ok.alias("json_ok"),
