@@ -1,15 +1,19 @@
 """Deliveries keep every line: damaged ones, late ones, and those of a rerun."""
 
 import json
+import os
 
 from pyspark.sql import functions as F
 
-from tests.conftest import make_lines
+from tests.conftest import data_dir, make_lines
+from tracescope import queries as Q
 from tracescope.operators.validate import parse_traces
 from tracescope.plans import analyses as A
 from tracescope.plans import graph as G
 from tracescope.plans import jobs as J
+from tracescope.plans import models as M
 from tracescope.plans import reports as R
+from tracescope.sources.trace_lines import file_glob, read_trace_files
 
 RUN = 1_712_815_200_000
 
@@ -78,3 +82,68 @@ def test_call_graph_counts_calls_and_traces_in_one_shuffle(spark):
     assert got == {("A", "B"): (3, 8, 2), ("B", "C"): (1, 1, 1)}
     plan = graph._jdf.queryExecution().executedPlan().toString()
     assert plan.split("== Initial Plan ==")[0].count("Exchange hashpartitioning") <= 1
+
+
+def test_whole_jobs_return_the_rows_that_they_delivered(spark):
+    for deliver, query in ((Q.deliver_call_trees, Q.call_tree_analysis),
+                           (Q.deliver_monthly_service_details, Q.monthly_service_details)):
+        got, want = deliver(spark, data_dir("odd")), query(spark, data_dir("odd"))
+        assert got.schema.simpleString() == want.schema.simpleString()
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_tables_of_a_catalog_schema(spark, scratch_dir):
+    spark.sql("CREATE SCHEMA IF NOT EXISTS deliveries")
+    lines = make_lines(spark, [trace(), trace("20240302")])
+    for _ in range(2):
+        written = J.run_analyses(lines, scratch_dir, RUN, period="all", analyses=["trxdetails"], table_mode="replace",
+                                 schema="deliveries", grain="month")
+    table = spark.table(written["table:trxdetails"])
+    assert {(r["name"], r["callcount"], r["processdate"]) for r in table.collect()} == {
+        ("A", 2, "20240301"), ("B", 2, "20240301")}
+    assert os.listdir(os.path.join(written["index:trxdetails"], "arrival=all-all")) != []
+
+
+def test_one_large_file_is_read_by_several_tasks(spark, scratch_dir):
+    texts = [trace(transactionID=str(i)) for i in range(2000)]
+    folder = os.path.join(scratch_dir, "raw/CORE/24-03-01/1000")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.json"), "w") as f:
+        f.write("\n".join(texts) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        lines = read_trace_files(spark, file_glob(f"{scratch_dir}/raw"), f"{scratch_dir}/raw").cache()
+        assert lines.rdd.getNumPartitions() > 3
+        rows = lines.orderBy("line_no").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [r["value"] for r in rows] == texts and len({r["line_no"] for r in rows}) == len(texts)
+    written = J.run_analyses(lines, scratch_dir, RUN, "CORE", "20240301", analyses=["calltrees"])
+    table = make_lines(spark, texts, "CORE/24-03-01/1000/a.json")
+    want = A.call_trees(parse_traces(table), RUN, "CORE").select("servicename", "path", "count")
+    got = spark.read.orc(written["table:calltrees"]).select(want.columns)
+    assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_the_latest_delivery_of_each_transaction_is_kept(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "latest")
+    ids = ["24030110" + "0" * 18, "24030210" + "0" * 18]
+    batches = [make_lines(spark, [trace(transactionID=i) for i in ids]),
+               make_lines(spark, [trace(transactionID=ids[0])] * 2, "CORE/24-03-03/1000/b")]
+    for n, batch in enumerate(batches):
+        other = os.path.join(path, "id_day=240302")
+        before = set(os.listdir(other)) if n else None
+        J.upsert_traces(R.trace_store(parse_traces(batch)), path)
+        # The day without new lines is left alone.
+        assert before in (None, set(os.listdir(other)))
+        assert spark.read.parquet(path).count() == len(ids)
+    got = {r["transactionid"]: (r["file_path"], r["line_no"], r["versions"]) for r in spark.read.parquet(path).collect()}
+    assert got[ids[0]] == ("CORE/24-03-03/1000/b", 2, 3) and got[ids[1]][2] == 1
+
+
+def test_traces_without_an_outcome_are_scored(spark):
+    days = [f"202403{d:02d}" for d in range(1, 21)]
+    texts = [trace(day, processState=s) for day in days for s in (3, 9, None)]
+    scored = M.failure_prediction(parse_traces(make_lines(spark, texts))).collect()
+    assert {r["failed"] for r in scored} == {0, 1, None}
+    assert all(r["failure_probability"] is not None for r in scored)

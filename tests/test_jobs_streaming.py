@@ -49,12 +49,10 @@ def _trace(tid, day, hhmmss, channel="001"):
 
 def _land(spark, folder, batches):
     """Write each batch of texts as one landed line file, oldest first."""
-    os.makedirs(folder, exist_ok=True)
-    base = dt.datetime(2024, 3, 1)
+    base = dt.datetime(2024, 3, 2)
     for i, texts in enumerate(batches):
         df = make_lines(spark, texts, path=f"CORE/24-03-01/{i:04d}/f", start=base + dt.timedelta(hours=i))
-        df.toPandas().to_parquet(os.path.join(folder, f"{i:05d}.parquet"), index=False)
-        os.utime(os.path.join(folder, f"{i:05d}.parquet"), (1_700_000_000 + i, 1_700_000_000 + i))
+        df.coalesce(1).write.mode("append").parquet(folder)
 
 
 def test_windowed_volume_drops_late_and_emits_complete_hours(spark, scratch_dir):

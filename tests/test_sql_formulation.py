@@ -62,6 +62,8 @@ CASES = [
     (TS.PARSED_FIELDS_SQL, Q.parse_traces),
     (TS.TOP_CALLER_PATHS_SQL, Q.heavy_hitter_paths),
     (TS.FAILING_PATHS_SQL, Q.failing_call_paths),
+    (TS.SLOW_CHAINS_SQL, Q.slow_call_paths),
+    (TS.CHANNEL_MIX_SQL, Q.channel_transaction_mix),
     (TS.TREE_SHAPES_SQL, Q.call_depth_profile),
     (TS.WEEKLY_SELF_TIME_SQL, Q.week_over_week_service_time),
     (TS.REPEATED_TEXTS_SQL, Q.redelivered_lines),

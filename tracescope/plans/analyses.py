@@ -47,21 +47,24 @@ _PARENTS = "transform(sp, x -> x.parent)"
 _TOP_LABEL = "if(get(w.a, {i}) = 1, coalesce(entrypointname, 'null'), 'root')"
 
 
-def caller_levels(ctx: DataFrame, keep: list[str], as_text: bool = False) -> DataFrame:
+def caller_levels(ctx: DataFrame, keep: list[str], as_text: bool = False, times: bool = False) -> DataFrame:
     """One row per span with a parent above 0: its name and the caller chain upward.
 
     ``levels`` lists the span's name, its caller's, and so on; the walk ends
     with the entry-point name (text ``null`` when unnamed) at id 1 or ``root``
     at id 0, then the channel executing-transaction name if present.  With
     ``as_text`` the chain comes as ``path`` (joined with ``-``) and ``depth``
-    (the number of names) instead, which avoids building name arrays.
+    (the number of names) instead, which avoids building name arrays; ``times``
+    adds each call's ``inclusive`` time and ``selftime`` to these.
     """
     if as_text:
+        stats = {"cs": F.expr(trees.child_stats("sp"))} if times else {}
         walked = materialize(ctx, keep + ["sp", "entrypointname", "channelExecTrxName"],
-                             {"w": F.expr(trees.chain_paths(_NAMES, _PARENTS))})
+                             {"w": F.expr(trees.chain_paths(_NAMES, _PARENTS)), **stats})
+        measured = "'inclusive', x.incl, 'selftime', try_subtract(x.incl, get(cs, i).c), " if times else ""
         rows = F.expr(
             "filter(transform(sp, (x, i) -> named_struct("
-            "'span_order', x.order, 'parent', x.parent, 'servicename', x.name, 'rc', x.rc, "
+            "'span_order', x.order, 'parent', x.parent, 'servicename', x.name, 'rc', x.rc, " + measured +
             "'path', concat_ws('-', get(w.s, i), " + _TOP_LABEL.format(i="i") + ", channelExecTrxName))), "
             "r -> r.parent > 0)"
         )

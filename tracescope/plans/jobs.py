@@ -22,8 +22,10 @@ from tracescope.operators.filters import filter_channel
 from tracescope.operators.validate import parse_traces
 from tracescope.plans import analyses as A
 from tracescope.plans import documents as D
+from tracescope.plans.reports import merge_trace_store
+from tracescope.session import cut_lineage
 from tracescope.sinks.search_index import document_ids, write_bulk
-from tracescope.sinks.tables import PARTITION, write_table
+from tracescope.sinks.tables import PARTITION, path_exists, write_table
 from tracescope.sources.trace_lines import ALL, is_month_period, resolve_period, select_period, spread
 
 ANALYSES = ("calltrees", "dependencytrees", "trxdetails", "servicedetails")
@@ -33,7 +35,7 @@ def run_folder(spark: SparkSession, name: str, run_time: int | None = None) -> s
     """A fresh folder for one run's outputs under the session's warehouse (shared storage)."""
     base = spark.conf.get("spark.sql.warehouse.dir")
     stamp = run_stamp(run_time if run_time is not None else time.time() * 1000)
-    return os.path.join(base.replace("file:", ""), "tracescope_runs",
+    return os.path.join(base, "tracescope_runs",
                         f"{safe_name(name)}-{stamp}-{uuid.uuid4().hex[:8]}")
 
 
@@ -87,11 +89,14 @@ def run_analyses(lines: DataFrame, out_root: str, run_time: int | None = None,
                  platform: str = "*", period: str = "yesterday", as_of=None,
                  channel_pattern: str | None = None, channel_code: str | None = None,
                  analyses=ANALYSES, to_tables: bool = True, to_indexes: bool = True,
-                 table_mode: str = "append", date_override=None) -> dict[str, str]:
+                 table_mode: str = "append", date_override=None, grain: str | None = None,
+                 schema: str | None = None) -> dict[str, str]:
     """Scan one period once and deliver the chosen analyses to tables and/or indexes.
 
-    A month period consolidates: dates move to the first of the month and
-    documents go to ``_monthly`` indexes.  Returns the folders written.
+    ``grain`` is ``day`` or ``month``; by default a month period consolidates.
+    At month grain dates move to the first of the month and documents go to
+    ``_monthly`` indexes.  Tables are folders under ``out_root`` or, with
+    ``schema``, tables of that catalog schema.  Returns what was written where.
 
     Every output is partitioned by ``arrival``, the platform and period that
     was read.  A trace may arrive days after its date, so a date's totals are
@@ -100,11 +105,11 @@ def run_analyses(lines: DataFrame, out_root: str, run_time: int | None = None,
     Lines are quarantined before channels are chosen: a damaged line has none.
     """
     run_time = int(run_time if run_time is not None else time.time() * 1000)
-    monthly = is_month_period(period)
-    grain = "month" if monthly else "day"
+    grain = grain or ("month" if is_month_period(period) else "day")
     lines = select_period(lines, platform, period, as_of)
     arrival = safe_name("-".join(filter(None, ("all" if platform in ALL else platform, *resolve_period(period, as_of)))))
-    traces = parse_traces(spread(lines))
+    # The text of a line is needed again only for its quarantine.
+    traces = parse_traces(spread(lines)).withColumn("value", F.when(F.col("reject_reason").isNotNull(), F.col("value")))
     written = {}
     traces = traces.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -118,13 +123,13 @@ def run_analyses(lines: DataFrame, out_root: str, run_time: int | None = None,
             rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 if to_tables:
-                    p = os.path.join(out_root, "tables", name)
-                    write_table(table_rows(rows, name).withColumn("arrival", F.lit(arrival)), path=p,
-                                mode=table_mode, partitions=("arrival", PARTITION))
+                    p = f"{schema}.{name}" if schema else os.path.join(out_root, "tables", name)
+                    write_table(table_rows(rows, name).withColumn("arrival", F.lit(arrival)), mode=table_mode,
+                                partitions=("arrival", PARTITION), **{"table" if schema else "path": p})
                     written[f"table:{name}"] = p
                 if to_indexes:
                     p = os.path.join(out_root, "indexes")
-                    write_bulk(documents(rows, name, run_time, monthly, arrival),
+                    write_bulk(documents(rows, name, run_time, grain == "month", arrival),
                                os.path.join(p, f"arrival={arrival}"), mode=table_mode)
                     written[f"index:{name}"] = p
             finally:
@@ -160,6 +165,29 @@ def store_traces(traces: DataFrame, path: str, mode: str = "replace") -> None:
     w.save(path)
 
 
+#: Characters of a transaction id that name its day.
+ID_DAY = 6
+
+
+def upsert_traces(rows: DataFrame, path: str) -> None:
+    """Merge a batch of ``reports.trace_store`` rows into the latest-delivery store under ``path``.
+
+    The store is partitioned by the day that a transaction id begins with, so a
+    batch reads and rewrites only the days of its own ids.  Every id is there
+    once after each batch, and the order of batches doesn't matter.
+    """
+    spark = rows.sparkSession
+    rows = rows.withColumn("id_day", F.left("transactionid", F.lit(ID_DAY)))
+    if path_exists(spark, path):
+        store = spark.read.schema(rows.schema).parquet(path)
+        rows = store.join(rows.select("id_day").distinct(), "id_day", "left_semi").unionByName(rows)
+    # The merged rows are complete in the checkpoint folder before any partition is replaced.
+    merged = cut_lineage(merge_trace_store(rows.limit(0), rows).withColumn(
+        "id_day", F.left("transactionid", F.lit(ID_DAY))))
+    (merged.repartition("id_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("id_day").parquet(path))
+
+
 def read_trace_store(spark: SparkSession, path: str) -> DataFrame:
     """Stored traces with the columns of ``parse_traces`` (texts only for rejected lines)."""
     return spark.read.format("parquet").load(path).drop(STORE_PARTITION)

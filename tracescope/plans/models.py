@@ -68,7 +68,7 @@ FEATURES = ["spans", "depth", "width", "duration_ms", "failed_calls", "unknown_c
 
 
 def trace_features(traces: DataFrame) -> DataFrame:
-    """Per trace with a known outcome: structure and timing features and the failure label.
+    """Per trace: structure and timing features and the failure label, null if the outcome is unknown.
 
     All features come from one pass over each trace's own row.
     """
@@ -85,8 +85,7 @@ def trace_features(traces: DataFrame) -> DataFrame:
         "sp")
     f = trace_shape(t, ["file_path", "line_no", "processdate", "hour", "entrytype", "state",
                         "duration_ms", "failed_calls", "unknown_calls", "operations"])
-    return (f.where(F.col("state").isNotNull())
-            .withColumnRenamed("n", "spans")
+    return (f.withColumnRenamed("n", "spans")
             .withColumn("label", (F.col("state") != 3).cast("double"))
             .select("file_path", "line_no", "processdate", "entrytype", "label",
                     *[F.col(c).cast("double").alias(c) for c in FEATURES]))
@@ -106,8 +105,9 @@ def failure_prediction(traces: DataFrame, train_share: float = 0.75) -> DataFram
     """Train on the earliest days' traces and score the later ones.
 
     The split is by processing date (a time-ordered hold-out), so scores are
-    for traces the model has not seen.  Output: one row per scored trace
-    with its label, failure probability and predicted outcome.
+    for traces the model has not seen.  Later traces without an outcome are
+    scored too, as it is they that need a prediction.  Output: one row per scored
+    trace with its label (null if unknown), failure probability and predicted outcome.
     """
     # One small row per trace; kept for the optimizer's passes instead of
     # re-reading and re-parsing the traces on every iteration.
@@ -116,7 +116,7 @@ def failure_prediction(traces: DataFrame, train_share: float = 0.75) -> DataFram
     cutoff = f.select(F.percentile_approx(F.col("processdate").cast("long"), train_share, 10000)
                       .cast("string").alias("c")).first()["c"]
     f = f.withColumn("train", F.col("processdate") <= F.lit(cutoff))
-    model = failure_model(f.where("train"))
+    model = failure_model(f.where("train and label is not null"))
     scored = model.transform(f.where(~F.col("train")))
     return scored.select("file_path", "line_no", "processdate", F.col("label").cast("int").alias("failed"),
                          vector_to_array("probability")[1].alias("failure_probability"),

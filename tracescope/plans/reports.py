@@ -31,6 +31,11 @@ def _day_channel(t: DataFrame) -> DataFrame:
                     h("entranceChannelCode").alias("channelcode"))
 
 
+def _day_text(day: str) -> F.Column:
+    """A day aggregated as a number, which needs no sort, as ``yyyyMMdd`` again."""
+    return F.lpad(F.col(day).cast("string"), 8, "0")
+
+
 def _share(num: str, den) -> F.Column:
     return F.when(den != 0, F.col(num) / den)
 
@@ -476,8 +481,8 @@ def clock_skew_spans(traces: DataFrame) -> DataFrame:
     agg = rows.groupBy("servicename").agg(
         F.count(F.when(skew, 1)).alias("skewed"), F.count(F.lit(1)).alias("spans"),
         F.min(F.when(skew, F.col("d"))).alias("worst_ms"),
-        F.max(F.when(skew, F.col("processdate"))).alias("last_seen"))
-    return agg.where(F.col("skewed") > 0)
+        F.max(F.when(skew, F.col("processdate").cast("int"))).alias("last_seen"))
+    return agg.where(F.col("skewed") > 0).withColumn("last_seen", _day_text("last_seen"))
 
 
 def negative_self_time_spans(traces: DataFrame) -> DataFrame:
@@ -512,10 +517,13 @@ def service_inventory(traces: DataFrame, modules: DataFrame) -> DataFrame:
     t = _day_channel(accepted(traces))
     rows = t.select("processdate", F.inline(F.expr(
         "transform(sp, x -> named_struct('servicename', x.name, 'entry', x.order = 2))")))
-    agg = rows.groupBy("servicename").agg(
-        F.min("processdate").alias("first_seen"), F.max("processdate").alias("last_seen"),
-        F.countDistinct("processdate").alias("days"), F.count(F.lit(1)).alias("calls"),
-        F.count(F.when(F.col("entry"), 1)).alias("as_entry"))
+    # Once counted per day, a service has a row for each day instead of each call.
+    daily = rows.groupBy("servicename", F.col("processdate").cast("int").alias("day")).agg(
+        F.count(F.lit(1)).alias("calls"), F.count(F.when(F.col("entry"), 1)).alias("as_entry"))
+    agg = daily.groupBy("servicename").agg(
+        F.min("day").alias("first_seen"), F.max("day").alias("last_seen"), F.count("day").alias("days"),
+        F.sum("calls").alias("calls"), F.sum("as_entry").alias("as_entry"))
+    agg = agg.withColumns({c: _day_text(c) for c in ("first_seen", "last_seen")})
     return join_lookup(agg, "servicename", modules, out="module").select(
         "servicename", "first_seen", "last_seen", "days", "calls", "as_entry", "module")
 
@@ -577,15 +585,53 @@ def query_table_lineage(traces: DataFrame) -> DataFrame:
     and the transactions (lines) doing so.  A table named twice in one query
     counts once.
     """
-    t = accepted(traces, timing=True).select(
-        "file_path", "line_no", entry_type().alias("entrytype"),
-        entry_name().alias("entrypointname"), "sp")
-    ops = spans.executed_operations(t, ["entrytype", "entrypointname"]).where(F.col("type") == 4)
-    rows = ops.select("file_path", "line_no", "entrytype", "entrypointname", "servicename",
-                      F.explode(F.array_distinct(F.expr(_TABLES.format(t="tables")))).alias("tablename"))
-    # Executions first per line (map-side), then lines per lineage edge.
-    per_line = rows.groupBy("entrytype", "entrypointname", "servicename", "tablename",
-                            "file_path", "line_no").agg(F.count(F.lit(1)).alias("n"))
-    return (per_line.groupBy("entrytype", "entrypointname", "servicename", "tablename")
-            .agg(F.sum("n").alias("executions"), F.count(F.lit(1)).alias("traces"))
-            .withColumnRenamed("entrytype", "type"))
+    uses = F.expr(
+        "sort_array(flatten(transform(sp, x -> flatten(transform("
+        "filter(coalesce(x.queries, array()), q -> coalesce(q.isExecuted, false)), "
+        "q -> transform(array_distinct(" + _TABLES.format(t="q.tables") + "), "
+        "n -> named_struct('servicename', x.name, 'tablename', n)))))))")
+    # Sorted inside its trace, a use is the first of its kind if the one before it differs.
+    marked = F.transform(F.array(uses), lambda u: F.transform(u, lambda x, i: F.struct(
+        x["servicename"].alias("servicename"), x["tablename"].alias("tablename"),
+        F.when((i > 0) & F.get(u, i - 1).eqNullSafe(x), 0).otherwise(1).alias("first"))))
+    rows = accepted(traces, timing=True).select(
+        entry_type().alias("type"), entry_name().alias("entrypointname"), F.inline(F.get(marked, F.lit(0))))
+    return rows.groupBy("type", "entrypointname", "servicename", "tablename").agg(
+        F.count(F.lit(1)).alias("executions"), F.sum("first").alias("traces"))
+
+
+def slow_call_paths(timed_spans: DataFrame) -> DataFrame:
+    """Per day, the caller chains ranked by the 95th percentile of their call time.
+
+    Takes one row per called span with its times (``analyses.caller_levels``).
+    The percentile is exact: the least time that at least 95% of the times don't
+    exceed.  Calls are counted by chain and time first, so a chain of very many
+    calls costs a row for each different time, and ranks come from counts of
+    chains per time.
+    """
+    chain = ["processdate", "servicename", "path"]
+    times = timed_spans.select(*chain, F.inline(F.array(
+        F.struct(F.lit("p95").alias("measure"), F.col("inclusive").alias("ms")),
+        F.struct(F.lit("p95_selftime").alias("measure"), F.col("selftime").alias("ms")))))
+    counted = times.groupBy(*chain, "measure", "ms").agg(F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy(*chain, "measure")
+    upto = F.sum("n").over(w.orderBy("ms"))
+    placed = counted.select(*chain, "measure", "ms", "n", (20 * upto >= 19 * F.sum("n").over(w)).alias("reached"))
+    of = lambda measure: F.min(F.when(F.col("reached") & (F.col("measure") == measure), F.col("ms")))
+    per = placed.groupBy(*chain).agg(
+        F.sum(F.when(F.col("measure") == "p95", F.col("n"))).alias("calls"),
+        of("p95").alias("p95"), of("p95_selftime").alias("p95_selftime"))
+    slower = Window.partitionBy("processdate").orderBy(F.desc("p95")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = per.groupBy("processdate", "p95").agg(F.count(F.lit(1)).alias("n")).select(
+        "processdate", "p95", (1 + F.coalesce(F.sum("n").over(slower), F.lit(0))).alias("rank"))
+    return per.join(ranks, ["processdate", "p95"]).select(
+        "processdate", "rank", "servicename", "path", "calls", "p95", "p95_selftime")
+
+
+def channel_transaction_mix(traces: DataFrame) -> DataFrame:
+    """Per channel and day, the share of each entry point in the channel's transactions."""
+    t = _day_channel(accepted(traces))
+    counts = t.groupBy("processdate", "channelcode", entry_type().alias("type"),
+                       entry_name().alias("entrypointname")).agg(F.count(F.lit(1)).alias("traces"))
+    return (counts.withColumn("channel_traces", F.sum("traces").over(Window.partitionBy("processdate", "channelcode")))
+            .withColumn("share", F.col("traces") / F.col("channel_traces")))

@@ -1120,3 +1120,40 @@ SELECT """ + _ISO_RUN + """ AS executiontime, platform, channelcode,
        CASE WHEN totalduration = 0 THEN 1 ELSE totalduration END AS totalduration, callcount, processtime
 FROM r
 """
+
+# Per day, caller chains of successful transactions ranked by the 95th percentile of their call time.
+SLOW_CHAINS_SQL = _BASE + "," + _PATH_CTX + _VALID_SPANS + """,
+timed AS (
+  SELECT p.file_path, p.line_no, p.ord, p.incl, p.incl - CAST(coalesce(sum(c.incl), 0) AS BIGINT) AS selftime
+  FROM vs p LEFT JOIN vs c ON c.file_path = p.file_path AND c.line_no = p.line_no AND c.par = p.ord
+  WHERE p.processstate = 3 AND p.par > 0
+  GROUP BY p.file_path, p.line_no, p.ord, p.incl
+),
+chains AS (
+  SELECT p.processdate, s.name AS servicename, t.incl, t.selftime,
+         replace(p.up_names, chr(1), '-') || '-' || p.label || coalesce('-' || p.exec, '') AS path
+  FROM timed t
+  JOIN paths p ON p.file_path = t.file_path AND p.line_no = t.line_no AND p.ord = t.ord
+  JOIN tree_spans s ON s.file_path = t.file_path AND s.line_no = t.line_no AND s.ord = t.ord
+),
+per AS (
+  SELECT processdate, servicename, path, count(*) AS calls,
+         list_sort(list(incl))[(count(*) * 19 + 19) // 20] AS p95,
+         list_sort(list(selftime))[(count(*) * 19 + 19) // 20] AS p95_selftime
+  FROM chains GROUP BY processdate, servicename, path
+)
+SELECT processdate, rank() OVER (PARTITION BY processdate ORDER BY p95 DESC) AS rank,
+       servicename, path, calls, p95, p95_selftime
+FROM per
+"""
+
+# Per channel and day, each entry point's share of the transactions.
+CHANNEL_MIX_SQL = _BASE + """,
+per AS (
+  SELECT v.processdate, v.channelcode, v.type, v.entrypointname, count(*) AS traces
+  FROM validated v WHERE """ + _USABLE + """
+  GROUP BY ALL
+)
+SELECT *, CAST(sum(traces) OVER w AS BIGINT) AS channel_traces, traces / sum(traces) OVER w AS share
+FROM per WINDOW w AS (PARTITION BY processdate, channelcode)
+"""

@@ -27,6 +27,8 @@ from tracescope.plans import graph as G
 from tracescope.plans import jobs as J
 from tracescope.plans import models as M
 from tracescope.plans import reports as R
+from tracescope.session import cut_lineage
+from tracescope.sinks.tables import path_exists, read_table
 from tracescope.sources import trace_lines as S
 from tracescope.sources.lookups import LOOKUPS
 
@@ -77,6 +79,55 @@ def monthly_service_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.service_details(T.traces(spark, tables_dir), RUN_TIME, PLATFORM, grain="month")
 
 
+def _delivered(spark: SparkSession, tables_dir: str, name: str, grain: str, query) -> DataFrame:
+    """Run one analysis as a job: quarantine, table and search documents; returns the table's rows."""
+    out = J.run_folder(spark, f"{name}-{grain}")
+    written = J.run_analyses(T.lines(spark, tables_dir), out, RUN_TIME, PLATFORM, period="all",
+                             analyses=[name], grain=grain)
+    rows = query(spark, tables_dir)
+    return read_table(spark, written[f"table:{name}"], rows.schema).select(*rows.columns)
+
+
+def deliver_call_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily call-tree counts, delivered as a table and as search documents."""
+    return _delivered(spark, tables_dir, "calltrees", "day", call_tree_analysis)
+
+
+def deliver_dependency_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily dependency-tree counts, delivered as a table and as search documents."""
+    return _delivered(spark, tables_dir, "dependencytrees", "day", dependency_tree_analysis)
+
+
+def deliver_transaction_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily transaction details, delivered as a table and as search documents."""
+    return _delivered(spark, tables_dir, "trxdetails", "day", transaction_detail_analysis)
+
+
+def deliver_service_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly service details, delivered as a table and as search documents."""
+    return _delivered(spark, tables_dir, "servicedetails", "day", service_duration_analysis)
+
+
+def deliver_monthly_call_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly call-tree counts, delivered as a table and as search documents."""
+    return _delivered(spark, tables_dir, "calltrees", "month", monthly_call_trees)
+
+
+def deliver_monthly_dependency_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly dependency-tree counts, delivered as a table and as search documents."""
+    return _delivered(spark, tables_dir, "dependencytrees", "month", monthly_dependency_trees)
+
+
+def deliver_monthly_transaction_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly transaction details, delivered as a table and as search documents."""
+    return _delivered(spark, tables_dir, "trxdetails", "month", monthly_transaction_details)
+
+
+def deliver_monthly_service_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly service details, delivered as a table and as search documents."""
+    return _delivered(spark, tables_dir, "servicedetails", "month", monthly_service_details)
+
+
 # ------------------------------------------------------- parsing, validation
 
 def validate_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,6 +135,12 @@ def validate_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.traces(spark, tables_dir).select("file_path", "line_no", "transactionid", "reject_reason")
 
 
+def validate_and_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``validate_traces``, after writing the rejected lines to a quarantine folder."""
+    J.quarantine(T.traces(spark, tables_dir), os.path.join(J.run_folder(spark, "validate_traces"), "quarantine"))
+    return validate_traces(spark, tables_dir)
+
+
 def parse_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed header fields and sizes of every line that parses."""
     t = T.traces(spark, tables_dir).where(F.col("json_ok"))
@@ -416,10 +473,15 @@ def jvm_hourly_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trace_store_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The trace store after merging every line, one arrival day per batch, into an empty store."""
-    rows = R.trace_store(T.traces(spark, tables_dir))
-    empty = rows.limit(0)
-    return R.merge_trace_store(empty, rows)
+    """A new trace store after merging every line, one arrival month per batch."""
+    path = os.path.join(J.run_folder(spark, "trace_store"), "latest")
+    rows = cut_lineage(R.trace_store(T.traces(spark, tables_dir)))
+    month = F.date_trunc("month", "received_at")
+    for batch in rows.select(month.alias("month")).distinct().orderBy("month").collect():
+        J.upsert_traces(rows.where(month.eqNullSafe(F.lit(batch["month"]))), path)
+    if not path_exists(spark, path):
+        return R.merge_trace_store(rows, rows)
+    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
 def failing_call_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -427,6 +489,17 @@ def failing_call_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.failing_call_paths(A.call_tree_spans(T.traces(spark, tables_dir)))
 
 
+def slow_call_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, caller chains ranked by the 95th percentile of their call time."""
+    ctx = with_context(filters.successful(accepted(T.traces(spark, tables_dir), timing=True)))
+    return R.slow_call_paths(A.caller_levels(ctx, ["processdate"], as_text=True, times=True))
+
+
+def channel_transaction_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per channel and day, each entry point's share of the transactions."""
+    return R.channel_transaction_mix(T.traces(spark, tables_dir))
+
+
 def query_table_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per entry point, calling service and table: executed queries and lines touching it."""
     return R.query_table_lineage(T.traces(spark, tables_dir))
@@ -497,7 +570,6 @@ def run_all_analyses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rerun_day_overwrite(spark: SparkSession, tables_dir: str, day: str = "24-03-05") -> DataFrame:
     """The service-details table after running one arrival day twice, replacing its partitions."""
-    from tracescope.sinks.tables import read_table
     path = os.path.join(J.run_folder(spark, "rerun_day_overwrite"), "servicedetails")
     lines = S.select_period(T.lines(spark, tables_dir), "*", "20" + day.replace("-", ""))
     J.rerun_service_details(lines, path, RUN_TIME, PLATFORM, runs=2)

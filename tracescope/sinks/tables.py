@@ -36,6 +36,17 @@ def write_table(df: DataFrame, path: str | None = None, table: str | None = None
         raise ValueError("give a path or a table name")
 
 
+def path_exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether anything matches ``pattern``, in whatever file system it lies."""
+    return bool(matching_paths(spark, pattern))
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return [f.getPath().toString() for f in found or []]
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "orc") -> DataFrame:
     """Read a path-based result table with its schema (keeps ``processdate`` a string)."""
     return spark.read.schema(schema).format(fmt).load(path)

@@ -13,7 +13,9 @@ Selections are plain ``startswith`` / ``contains`` predicates on
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,23 +65,35 @@ def spread(lines: DataFrame) -> DataFrame:
 def read_trace_files(spark: SparkSession, pattern: str, root: str | None = None) -> DataFrame:
     """Raw JSON-lines files matched by a glob, as a line table.
 
-    ``file_path`` is made relative to ``root`` when given; ``line_no`` counts
-    from 1 within each file and ``received_at`` is the file's modification
-    time.  Each file is read whole by one task to number its lines, so this
-    suits the shipper's hourly files; very large files belong in a landed
-    line table instead.
+    ``file_path`` is made relative to ``root`` when given; ``line_no`` orders lines
+    within each file and ``received_at`` is the file's modification time.
+
+    Large files are read in splits by several tasks.  A line's number is the byte
+    at which its split starts plus its place in the split: the plain line number,
+    from 1, in a file of one split, and else still unique and ascending.
     """
-    raw = (spark.read.text(pattern, wholetext=True)
+    raw = (spark.read.text(pattern)
            .select("value", F.col("_metadata.file_path").alias("full_path"),
-                   F.col("_metadata.file_modification_time").alias("received_at")))
+                   F.col("_metadata.file_block_start").alias("begin"),
+                   F.col("_metadata.file_modification_time").alias("received_at"))
+           .mapInArrow(_numbered, "value string, full_path string, begin long, received_at timestamp, line_no long"))
     path = F.col("full_path")
     if root is not None:
         prefix = root.rstrip("/") + "/"
         path = F.regexp_replace(path, "^(file:)?/*" + _regex_quote(prefix.lstrip("/")), "")
-    lines = F.split(F.regexp_replace("value", "\r?\n$", ""), "\r?\n")
-    return raw.select(path.alias("file_path"), "received_at",
-                      F.posexplode(lines).alias("pos", "value")).select(
-        "file_path", (F.col("pos") + 1).cast("long").alias("line_no"), "received_at", "value")
+    return raw.select(path.alias("file_path"), "line_no", "received_at", "value")
+
+
+def _numbered(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds ``line_no``; the rows of a split follow each other in one task."""
+    split, seen = None, 0
+    for part in parts:
+        numbers = []
+        for here in zip(part["full_path"].to_pylist(), part["begin"].to_pylist()):
+            seen = seen + 1 if here == split else 1
+            split = here
+            numbers.append(here[1] + seen)
+        yield pa.RecordBatch.from_arrays([*part.columns, pa.array(numbers, pa.int64())], [*part.schema.names, "line_no"])
 
 
 def _regex_quote(s: str) -> str:

@@ -2,21 +2,20 @@
 
 The shipper lands line files (Parquet with ``file_path``, ``line_no``,
 ``received_at``, ``value``) in a folder; the file source picks up new files
-in arrival order and records its progress in the checkpoint.  Each job applies
-the same parse, validation and per-trace expressions as the batch analyses,
-then Spark's stateful aggregation keeps the running totals.
-
-Delivery is exactly once: every micro-batch writes its updated result rows
-into a folder named by the batch id, overwriting it, so a batch replayed
-after a crash replaces its earlier partial output instead of adding to it.
-The current result is, per key, the row of the latest batch that updated it.
-Rejected lines are filed the same way, one folder per batch, so each appears
-once.
+in arrival order and records its progress in the checkpoint.  Each micro-batch
+runs the batch analysis over its own lines and files the partial totals.  The
+current result is their sum, so a stream keeps no state, however long it runs.
+
+Delivery is exactly once: every micro-batch writes into a folder named by the
+batch id, overwriting it, so a batch replayed after a crash replaces its earlier
+partial output instead of adding to it.  Rejected lines are filed the same way,
+one folder per batch, so each appears once.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +25,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tracescope.functions.header import h
 from tracescope.operators.validate import parse_traces
 from tracescope.plans import analyses as A
+from tracescope.sinks.tables import matching_paths
 from tracescope.sources.schema import TRACE_LINES
 
+MEASURES = ("count", "totalduration", "callcount")
 SERVICE_KEY = ["processdate", "processtime", "channelcode", "servicename", "name", "type"]
 CALL_TREE_KEY = ["processdate", "channelcode", "entrypointname", "type", "channelExecTrxName",
                  "channelHostProcessCode", "servicename", "path"]
@@ -41,18 +42,12 @@ def read_landed_lines(spark: SparkSession, landing_dir: str, files_per_batch: in
     return r.parquet(landing_dir)
 
 
-def _batch_writer(path: str):
+def _start(lines: DataFrame, analysis: Callable[[DataFrame], DataFrame], out: str, checkpoint: str,
+           available_now: bool) -> StreamingQuery:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}"))
-    return write
+        analysis(parse_traces(batch)).write.mode("overwrite").parquet(os.path.join(out, "updates", f"batch={batch_id}"))
 
-
-def _start(df: DataFrame, out: str, checkpoint: str, mode: str, available_now: bool,
-           name: str | None = None) -> StreamingQuery:
-    w = (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-         .foreachBatch(_batch_writer(out)))
-    if name:
-        w = w.queryName(name)
+    w = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
@@ -60,15 +55,13 @@ def _start(df: DataFrame, out: str, checkpoint: str, mode: str, available_now: b
 def start_service_details(lines: DataFrame, out_dir: str, checkpoint_dir: str, run_time: int,
                           platform: str = "*", available_now: bool = True) -> StreamingQuery:
     """Keep the hourly service-details result current as lines arrive."""
-    rows = A.service_details(parse_traces(lines), run_time, platform)
-    return _start(rows, os.path.join(out_dir, "updates"), checkpoint_dir, "update", available_now)
+    return _start(lines, lambda t: A.service_details(t, run_time, platform), out_dir, checkpoint_dir, available_now)
 
 
 def start_call_trees(lines: DataFrame, out_dir: str, checkpoint_dir: str, run_time: int,
                      platform: str = "*", available_now: bool = True) -> StreamingQuery:
     """Keep the call-tree path counts current as lines arrive."""
-    rows = A.call_trees(parse_traces(lines), run_time, platform)
-    return _start(rows, os.path.join(out_dir, "updates"), checkpoint_dir, "update", available_now)
+    return _start(lines, lambda t: A.call_trees(t, run_time, platform), out_dir, checkpoint_dir, available_now)
 
 
 def start_validation(lines: DataFrame, out_dir: str, checkpoint_dir: str,
@@ -100,12 +93,14 @@ def start_windowed_volume(lines: DataFrame, out_dir: str, checkpoint_dir: str,
 
     Event time is the header date and time (UTC).  Traces later than
     ``lateness`` behind the latest event time seen are dropped, so each hour's
-    count is written once and never revised.
+    count is written once and never revised.  A time after the line's own arrival
+    can't be right: it counts as the time of arrival, or one date in the far
+    future would close all hours before it.
     """
     t = parse_traces(lines).where(F.col("reject_reason").isNull()
                                   | (F.col("reject_reason") == "missing_timing"))
-    t = t.withColumn("event_time", F.try_to_timestamp(
-        F.concat(h("processDate"), h("processTime")), F.lit("yyyyMMddHHmmss")))
+    stated = F.try_to_timestamp(F.concat(h("processDate"), h("processTime")), F.lit("yyyyMMddHHmmss"))
+    t = t.withColumn("event_time", F.when(stated.isNotNull(), F.least(stated, "received_at")))
     counts = (t.where(F.col("event_time").isNotNull())
               .withWatermark("event_time", lateness)
               .groupBy(F.window("event_time", "1 hour"), h("entranceChannelCode").alias("channelcode"))
@@ -119,59 +114,45 @@ def start_windowed_volume(lines: DataFrame, out_dir: str, checkpoint_dir: str,
     return w.start()
 
 
-def _latest(df: DataFrame, key: list[str], cols: list[str]) -> DataFrame:
-    return (df.groupBy(*key).agg(F.max_by(F.struct(*cols, "batch"), "batch").alias("r"))
-            .select("r.*"))
+def _partial_totals(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
+    """Totals of the newest snapshot, if there is one, and of every batch after it."""
+    full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
+    updates = spark.read.schema(full).parquet(os.path.join(out_dir, "updates"))
+    # A snapshot counts once it is complete.
+    done = [p.removesuffix("/_SUCCESS") for p in matching_paths(spark, os.path.join(out_dir, "snapshots/upto=*/_SUCCESS"))]
+    if not done:
+        return updates
+    newest = max(done, key=lambda p: int(p.rsplit("=", 1)[1]))
+    return spark.read.schema(full).parquet(newest).unionByName(
+        updates.where(F.col("batch") > int(newest.rsplit("=", 1)[1])))
 
 
-def current_result(spark: SparkSession, out_dir: str, key: list[str], schema) -> DataFrame:
-    """Per key, the row from the latest micro-batch that updated it.
+def _summed(parts: DataFrame, key: list[str], schema: T.StructType) -> DataFrame:
+    measures = [c for c in schema.fieldNames() if c in MEASURES]
+    return parts.groupBy("platform", *key).agg(
+        F.max(F.col("executiontime").cast("long")).cast("string").alias("executiontime"),
+        *[F.try_sum(c).alias(c) for c in measures])
 
-    Starts from the newest snapshot written by ``compact`` (if any) and reads
-    only the update folders of later batches, which partition pruning on the
-    batch id selects.
-    """
-    cols = list(schema.fieldNames())
-    full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
-    updates = spark.read.schema(full).parquet(os.path.join(out_dir, "updates"))
-    snap = _newest_snapshot(out_dir)
-    if snap is not None:
-        upto, path = snap
-        base = spark.read.schema(full).parquet(path)
-        updates = base.unionByName(updates.where(F.col("batch") > upto))
-    return _latest(updates, key, cols).select(*cols)
 
+def current_result(spark: SparkSession, out_dir: str, key: list[str], schema: T.StructType) -> DataFrame:
+    """The analysis over all lines that the stream has taken in."""
+    return _summed(_partial_totals(spark, out_dir, schema), key, schema).select(*schema.fieldNames())
 
-def compact(spark: SparkSession, out_dir: str, key: list[str], schema) -> str:
+
+def compact(spark: SparkSession, out_dir: str, key: list[str], schema: T.StructType) -> str:
     """Write the current result as a snapshot up to the latest batch, for faster reads.
 
     Update folders stay where they are; later reads skip those the snapshot covers.
     """
-    cols = list(schema.fieldNames())
-    full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
-    updates = spark.read.schema(full).parquet(os.path.join(out_dir, "updates"))
-    upto = updates.agg(F.max("batch")).first()[0]
-    snap = _newest_snapshot(out_dir)
-    if snap is not None:
-        updates = spark.read.schema(full).parquet(snap[1]).unionByName(
-            updates.where(F.col("batch") > snap[0]))
+    parts = _partial_totals(spark, out_dir, schema)
+    upto = parts.agg(F.max("batch")).first()[0]
     path = os.path.join(out_dir, "snapshots", f"upto={upto}")
-    _latest(updates, key, cols).write.mode("overwrite").parquet(path)
+    # A batch that arrives meanwhile is left to the next snapshot.
+    _summed(parts.where(F.col("batch") <= upto), key, schema).withColumn(
+        "batch", F.lit(upto)).write.mode("overwrite").parquet(path)
     return path
 
 
-def _newest_snapshot(out_dir: str):
-    root = os.path.join(out_dir, "snapshots")
-    if not os.path.isdir(root):
-        return None
-    done = [d for d in os.listdir(root) if d.startswith("upto=")
-            and os.path.exists(os.path.join(root, d, "_SUCCESS"))]
-    if not done:
-        return None
-    upto = max(int(d.split("=", 1)[1]) for d in done)
-    return upto, os.path.join(root, f"upto={upto}")
-
-
 def filed(spark: SparkSession, out_dir: str, what: str, schema) -> DataFrame:
     """Everything a validation stream filed under ``quarantine`` or ``traces``."""
     return spark.read.schema(schema).parquet(os.path.join(out_dir, what))
