@@ -60,7 +60,7 @@ def test_boilerplate_matches_brute_force(spark):
     rows = [(i, t, s) for i, (t, s) in enumerate(zip(texts, sites))]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumns(
         {"site": F.lit("z"), "lines": F.lit(1)})
-    got = line_dedup.drop_boilerplate(docs)
+    got = line_dedup.drop_boilerplate(docs, ratio=0.1)
     assert got.columns == docs.columns
     pages = {s: {t for t, o in zip(texts, sites) if o == s} for s in set(sites)}
     counts = {s: Counter(x for t in p for x in {x.strip(" ") for x in (t or "").split("\n")}) for s, p in pages.items()}
@@ -71,6 +71,12 @@ def test_boilerplate_matches_brute_force(spark):
         assert row["text"] == (None if t is None else "\n".join(x for x in t.split("\n") if (s, x.strip(" ")) not in bad))
 
 
+def test_lines_on_a_few_percent_of_pages_are_boilerplate(spark):
+    texts = [f"page {i}" + "\nAll rights reserved" * (i % 33 == 0) + "\nSeen four times" * (i % 100 == 0) for i in range(400)]
+    got = {r["doc_id"]: r["text"] for r in line_dedup.drop_boilerplate(docs_of(spark, texts, source="'s'")).collect()}
+    assert got == {i: t.replace("\nAll rights reserved", "") for i, t in enumerate(texts)}
+
+
 # Nearest neighbours
 
 def test_neighbours_recall_scores_and_odd_vectors(spark):

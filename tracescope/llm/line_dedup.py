@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Share of a site's pages above which a line is boilerplate, and the fewest such pages.
-RATIO = 0.1
+RATIO = 0.01
 PAGES = 5
 
 
