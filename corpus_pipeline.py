@@ -16,6 +16,10 @@ from tracescope.llm import line_dedup, mixing, near_dedup, packing, quality
 from tracescope.session import checkpoint_dir
 
 
+#: Documents whose word shingles overlap by so many percent are near-duplicates.
+SIMILARITY_PERCENT = 80
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return quality.drop_low_quality(docs)
 
@@ -28,7 +32,7 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return near_dedup.drop_near_duplicates(docs)
+    return near_dedup.drop_near_duplicates(docs, percent=SIMILARITY_PERCENT)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
