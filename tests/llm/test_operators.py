@@ -104,6 +104,14 @@ def test_neighbours_recall_scores_and_odd_vectors(spark):
     assert neighbours.nearest_neighbours(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_a_longer_vector_does_not_displace_the_others(spark):
+    x = np.random.default_rng(5).normal(size=(60, 8))
+    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(100, [1.0] * 9), (3, [-9.0] * 7)]
+    got = neighbours.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") < 5)
+    found = {(r["query_id"], r["vec_id"]) for r in got.collect()}
+    assert {q for q, _ in found} == set(range(5)) and len(found) == 100 and all(v < 60 for _, v in found)
+
+
 # Toxicity (the insults are made up for the test)
 
 def test_toxicity_learns_words_and_sees_through_spelling(spark):

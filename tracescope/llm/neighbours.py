@@ -90,19 +90,20 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, top: int = 20, prob
 
     ``vectors`` needs vec_id and embedding; ``is_query`` says which of them are
     queries.  Nearest is the largest inner product, ties go to the smaller vec_id.
-    Rows without vec_id, unusable vectors and those of another length than the
-    longest in the sample take no part.  Rows that repeat a vec_id count as one, with the
-    smallest vector.  A query finds fewer than ``top`` if there are no more.
+    Rows without vec_id, unusable vectors and those of another length than most
+    take no part.  Rows that repeat a vec_id count as one, with the smallest vector.  A query finds fewer than ``top`` if there are no more.
     """
-    rows = (vectors.select(F.col("vec_id").cast("long").alias("vec_id"),
-                           F.col("embedding").cast("array<double>").alias("vector"), is_query.alias("query"))
-            .where(F.col("vec_id").isNotNull() & usable(F.col("vector")))
-            .groupBy("vec_id").agg(F.min("vector").alias("vector"), F.max("query").alias("query")))
+    given = (vectors.select(F.col("vec_id").cast("long").alias("vec_id"),
+                            F.col("embedding").cast("array<double>").alias("vector"), is_query.alias("query"))
+             .where(F.col("vec_id").isNotNull() & usable(F.col("vector"))))
+    usual = given.groupBy(F.size("vector").alias("dims")).count().orderBy(F.desc("count"), F.desc("dims")).first()
+    dims = usual["dims"] if usual else 1
+    rows = given.where(F.size("vector") == dims).groupBy("vec_id").agg(
+        F.min("vector").alias("vector"), F.max("query").alias("query"))
     sample = [r["vector"] for r in rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vector").collect()]
-    dims = max(map(len, sample), default=1)
-    centres = fit_centres(np.array([v for v in sample if len(v) == dims]).reshape(-1, dims) if sample else np.ones((1, 1)))
+    centres = fit_centres(np.array(sample) if sample else np.ones((1, 1)))
     # Vectors of the sample in each list: a query goes on until it has met enough candidates.
-    least = np.bincount([(centres @ v).argmax() for v in sample if len(v) == dims], minlength=len(centres))
+    least = np.bincount([(centres @ v).argmax() for v in sample], minlength=len(centres))
     probes = ceil(len(centres) * probed)
 
     def listed(parts):
@@ -113,7 +114,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, top: int = 20, prob
             yield pd.DataFrame({"vec_id": part["vec_id"], "query": part["query"], "vector": part["vector"],
                                 "lists": [o[:n] if q else o[:1] for o, n, q in zip(order, enough, part["query"])]})
 
-    placed = rows.where(F.size("vector") == dims).mapInPandas(
+    placed = rows.mapInPandas(
         listed, "vec_id long, query boolean, vector array<double>, lists array<int>")
     sizes = {r["list"]: r["n"] for r in placed.groupBy(F.get("lists", F.lit(0)).alias("list")).agg(
         F.count(F.lit(1)).alias("n")).collect()}
