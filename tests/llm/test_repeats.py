@@ -58,6 +58,13 @@ def test_long_texts_are_parsed_in_pieces(spark):
     assert got == {1: [(repeats.PIECE - 300, repeats.PIECE + 300)], 2: [(1, 601)]}
 
 
+def test_last_strings_of_a_text_just_over_a_piece(spark):
+    text = "".join(random.Random(6).choices("abcdefgh", k=repeats.PIECE + 150))
+    end = text[-220:]
+    docs = spark.createDataFrame([(1, text), (2, text), (3, "0" + end)], "doc_id long, text string")
+    assert {r["doc_id"]: bytes(r["kept"]) for r in repeats.remove_repeats(docs).collect()} == {1: b"", 2: b"", 3: b"0"}
+
+
 def test_repeated_rows_null_ids_and_empty_table(spark):
     text = "".join(random.Random(2).choices("abcdefgh", k=250))
     docs = spark.createDataFrame([(None, text), (None, text), (3, None)], "doc_id long, text string")

@@ -74,7 +74,8 @@ def _triggers(sums: np.ndarray) -> np.ndarray:
 def _parse(text: bytes) -> Iterator[tuple[np.ndarray, ...]]:
     """Hash of each trigger's KEY bytes, hash of its surroundings, first start, and number of further starts."""
     x = np.frombuffer(text, np.uint8)
-    for begin in range(0, len(x) - LENGTH + 1, PIECE):
+    # The last string's trigger may stand up to REACH - 1 bytes after its start.
+    for begin in range(0, len(x) - KEY + 1 if len(x) >= LENGTH else 0, PIECE):
         base = max(0, begin - REACH + 1)
         sums = _sums(x[base:begin + PIECE + LENGTH])
         n = len(sums) - 1
