@@ -1,6 +1,9 @@
 import random
 
-from tracescope.llm.near_dedup import drop_near_duplicates, least_matches, near_duplicates
+import numpy as np
+
+from tracescope.llm.near_dedup import drop_near_duplicates, least_matches, minhashes, near_duplicates, signature
+from tracescope.llm.shingles import WordHashes, shingle_set
 
 
 def shingles(text, size=5):
@@ -68,3 +71,9 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
 def test_pruning_keeps_what_may_be_similar():
     assert [least_matches(n, 85, 1e-6) for n in (20, 100)] == [8, 67]
     assert least_matches(100, 85, 1e-3) > least_matches(100, 85, 1e-9)
+
+
+def test_unrelated_long_texts_are_pruned_at_once():
+    texts = [" ".join(f"{name}{i}" for i in range(3000)) for name in "ab"]
+    a, b = (np.frombuffer(signature(minhashes(shingle_set(t, 5, WordHashes()))), np.uint8) for t in texts)
+    assert (a[:20] == b[:20]).sum() < least_matches(20, 85, 1e-6) and (a == b).sum() < 10

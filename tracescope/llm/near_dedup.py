@@ -57,6 +57,11 @@ def minhashes(shingles: np.ndarray) -> np.ndarray:
     return low
 
 
+def signature(low: np.ndarray) -> bytes:
+    """The low byte of each minimum; the high bits of minima over many shingles are all 0."""
+    return (low & np.uint64(255)).astype(np.uint8).tobytes()
+
+
 def _set_key(s: np.ndarray) -> bytes:
     """128 bits that stand for the whole set."""
     with np.errstate(over="ignore"):
@@ -77,8 +82,7 @@ def _sketches(size: int):
                 low = minhashes(s)
                 bands = (low.reshape(BANDS, BAND_HASHES) * _BAND).sum(axis=1, dtype=np.uint64)
                 bands = (bands ^ (bands >> np.uint64(31))) + np.arange(BANDS, dtype=np.uint64)
-                signature = (low >> np.uint64(56)).astype(np.uint8)
-                rows.append((len(s), _set_key(s), bands.view(np.int64), signature.tobytes()))
+                rows.append((len(s), _set_key(s), bands.view(np.int64), signature(low)))
             yield pd.DataFrame({"doc_id": part["doc_id"], "row_key": part["row_key"]}).join(pd.DataFrame(
                 rows, columns=["n_shingles", "node", "bands", "signature"], index=part.index))
     return run
