@@ -126,6 +126,13 @@ def test_toxicity_learns_words_and_sees_through_spelling(spark):
     assert [got[i] >= 0.5 for i in range(6)] == [False, True, True, False, False, False]
 
 
+def test_toxicity_learns_from_long_texts(spark):
+    r = random.Random(10)
+    rows = [(sentence(r, 1200) + " zorgling" * (i % 4 == 0), int(i % 4 == 0)) for i in range(80)]
+    lexicon, _ = toxicity.train(spark.createDataFrame(rows, "text string, toxic int"))
+    assert min(len(t) for t, _ in rows) > 5000 and list(lexicon) == ["zorg"]
+
+
 def test_toxicity_without_labels(spark):
     model = toxicity.train(spark.createDataFrame([], "text string, toxic int"))
     assert [r["score"] for r in toxicity.score(docs_of(spark, ["a"]), *model).collect()] == [0.5]

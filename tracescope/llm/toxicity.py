@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tracescope.llm import logistic
 
-#: Labelled documents used for learning, and characters of all their texts, at most.
+#: Labelled documents used for learning at most, and characters of their texts after which no more are taken.
 SAMPLE, CHARACTERS = 20_000, 100_000_000
 #: Shortest and longest entry, entries at most, toxic documents with an entry at least, and least log-odds.
 SHORTEST, LONGEST, ENTRIES, SEEN, ODDS = 4, 12, 5_000, 8, 3.0
@@ -91,14 +91,22 @@ def matches(text: str, lexicon: ahocorasick.Automaton) -> tuple[float, float]:
 
 
 def train(labelled: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS) -> tuple[dict[str, float], np.ndarray]:
-    """Lexicon and coefficients from at most SAMPLE rows of (text, toxic), chosen by hash.
+    """Lexicon and coefficients from a sample of (text, toxic).
 
-    Texts longer than CHARACTERS / SAMPLE are not used for learning.  Without
-    labels the lexicon is empty and every score is 0.5.
+    Rows are taken in the order of their texts' hashes, whatever their length,
+    until there are SAMPLE of them or their texts have CHARACTERS characters.
+    Without labels the lexicon is empty and every score is 0.5.
     """
-    fit = labelled.where((F.length("text") <= CHARACTERS // SAMPLE) & F.col("toxic").isin(0, 1))
-    rows = fit.orderBy(F.xxhash64("text"), "toxic").limit(SAMPLE).toPandas()
-    texts, toxic = [fold(t) for t in rows["text"]], rows["toxic"].to_numpy(float)
+    fit = labelled.where(F.col("text").isNotNull() & F.col("toxic").isin(0, 1)).select(
+        "text", "toxic", F.xxhash64("text").alias("key"))
+    # Chosen by length first, so that no task or driver holds more texts than are used.
+    sizes = fit.select("key", "toxic", F.length("text").alias("n")).orderBy("key", "toxic").limit(SAMPLE).toPandas()
+    sizes = sizes[sizes["n"].cumsum() - sizes["n"] < CHARACTERS]
+    last = int(sizes["key"].max()) if len(sizes) else None
+    # Copies are fetched once.
+    found = fit.where(F.col("key") <= F.lit(last)).groupBy("key").agg(F.min("text").alias("text")).toPandas()
+    folded = {k: fold(t) for k, t in zip(found["key"], found["text"])}
+    texts, toxic = [folded[k] for k in sizes["key"]], sizes["toxic"].to_numpy(float)
     lexicon = learn_lexicon(texts, toxic)
     found = automaton(lexicon, exceptions)
     x = np.array([matches(t, found) for t in texts]).reshape(-1, 2)
