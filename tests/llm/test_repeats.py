@@ -71,3 +71,9 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
     assert sorted((str(r["doc_id"]), bytes(r["kept"])) for r in repeats.remove_repeats(docs).collect()) == [
         ("3", b""), ("None", b""), ("None", b"")]
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_every_string_of_a_text_just_over_a_piece_is_parsed():
+    for seed in range(5):
+        text = random.Random(seed).randbytes(repeats.PIECE + 150)
+        assert sum(int((more + 1).sum()) for *_, more in repeats._parse(text)) == len(text) - repeats.LENGTH + 1
