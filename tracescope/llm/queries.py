@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracescope.llm import (
-    fingerprints, line_dedup, mixing, near_dedup, neighbours, packing, quality, repeats, toxicity, url_filter)
+    fingerprints, hard_negatives, languages, line_dedup, mixing, near_dedup, neighbours, packing, quality, repeats,
+    toxicity, url_filter, vectors, whitening)
 
 #: Addresses that are accepted or rejected whatever the model says of them.
 URL_RULES = [
@@ -98,3 +101,32 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, and whether it is good enough to keep."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return quality.score(docs, quality.train(docs)).withColumn("accepted", F.col("score") >= 0.5)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The four whitened components of every embedding that vary most."""
+    return whitening.whiten(_table(spark, folder, "embeddings")).withColumn(
+        "deviation", F.expr("try_cast(deviation as bigint)"))
+
+
+def document_languages(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Language of every document; one in four is held out from learning, to measure accuracy on.
+
+    ``vocabulary`` is a file of word pieces, by default the one for many languages in TOKENIZER_DIR.
+    """
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    model = languages.train(docs.where(~held_out), vocabulary or os.path.join(
+        os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    return languages.predict(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def embedding_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of one embedding in fifty.
+
+    One label in seven is moved on to the next, as if rows had been labelled wrongly.
+    """
+    rows = _table(spark, folder, "embeddings").where(vectors.fits(F.col("embedding"))).select(
+        "vec_id", F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label"),
+        vectors.whole(F.col("embedding")).alias("x"))
+    return hard_negatives.hard_negatives(rows, F.col("vec_id") % 50 == 0)
