@@ -24,6 +24,8 @@ from tracescope.session import cut_lineage
 
 #: Components kept, and share of the variance below which a component is nothing but rounding.
 COMPONENTS, LEAST = 4, 1e-12
+#: Tasks that add up the totals of all others.
+MERGING = 16
 
 
 class Whitening(NamedTuple):
@@ -75,17 +77,24 @@ def covariance(totals: list[int], rest: np.ndarray, n: int) -> np.ndarray:
 
 
 def _summed(vectors: DataFrame, totals_of, kind: str = "decimal(38, 0)") -> list:
-    """Totals over all vectors of what ``totals_of`` adds up for some of them."""
-    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = 0
-        for part in parts:
-            if len(part):
-                total = total + totals_of(np.stack(part["x"]).astype(np.int64))
+    """Totals over all vectors of what ``totals_of`` adds up for some of them.
+
+    Each task sends its totals as one row, and MERGING tasks add those up before
+    the driver does, so what it receives depends on neither rows nor tasks.
+    """
+    def rows(total) -> Iterator[pd.DataFrame]:
         if np.ndim(total):
-            exact = total if kind == "double" else [Decimal(int(t)) for t in total]
-            yield pd.DataFrame({"place": np.arange(len(total), dtype=np.int32), "total": exact})
-    rows = vectors.mapInPandas(run, f"place int, total {kind}").groupBy("place").agg(F.sum("total").alias("total"))
-    return [r["total"] for r in rows.orderBy("place").collect()]
+            yield pd.DataFrame({"totals": [total if kind == "double" else [Decimal(int(t)) for t in total]]})
+
+    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from rows(sum(totals_of(np.stack(part["x"]).astype(np.int64)) for part in parts if len(part)))
+
+    def merged(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from rows(sum(np.array(total) for part in parts for total in part["totals"]))
+
+    found = vectors.mapInPandas(run, f"totals array<{kind}>").repartition(MERGING).mapInPandas(
+        merged, f"totals array<{kind}>").collect()
+    return list(sum(np.array(r["totals"]) for r in found)) if found else []
 
 
 def fit(vectors: DataFrame, components: int = COMPONENTS) -> Whitening | None:
