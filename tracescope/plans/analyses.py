@@ -148,7 +148,7 @@ def dependency_trees(traces: DataFrame, run_time: int, platform: str = "*", grai
 # per name, that is the name's inclusive time minus the inclusive time of every
 # span whose caller has that name, so each span adds +inclusive to itself and
 # -inclusive to its caller: O(n) per trace, no child search.
-_SELF_TIME_PARTS = (
+SELF_TIME_PARTS = (
     "flatten(transform(sp, x -> filter(array("
     "named_struct('name', x.name, 'd', x.incl, 'c', 1L), "
     "named_struct('name', get(sp, x.parent - 2).name, 'd', -x.incl, 'c', 0L)), "
@@ -168,7 +168,7 @@ def transaction_details(traces: DataFrame, run_time: int, platform: str = "*",
     ctx = (ctx.withColumn("channelExecTrxName", F.when(F.col("type") == 2, F.col("channelExecTrxName")))
            .withColumn("channelHostProcessCode", F.when(F.col("type") == 2, F.col("channelHostProcessCode"))))
     keys = ENTRY_KEY + ["entryservicename"]
-    parts = ctx.select(*keys, F.inline(F.expr(_SELF_TIME_PARTS)))
+    parts = ctx.select(*keys, F.inline(F.expr(SELF_TIME_PARTS)))
     out = parts.groupBy(*keys, "name").agg(
         F.try_sum("d").alias("totalduration"), F.sum("c").alias("callcount"))
     return _stamp(out, run_time, platform).select(*TRX_COLUMNS)

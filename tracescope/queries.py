@@ -22,6 +22,7 @@ from tracescope.operators import filters, spans
 from tracescope.operators.traces import with_context
 from tracescope.operators.validate import accepted
 from tracescope.plans import analyses as A
+from tracescope.plans import concurrency, latency, loops
 from tracescope.plans import documents as D
 from tracescope.plans import graph as G
 from tracescope.plans import jobs as J
@@ -529,6 +530,26 @@ def new_call_paths(spark: SparkSession, tables_dir: str, day: str = "20240305")
     return G.new_call_paths(A.call_trees(window, RUN_TIME, PLATFORM), day)
 
 
+def service_peak_concurrency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per service and day: calls, and the most calls in progress at once over all servers."""
+    return concurrency.peak_concurrency(T.traces(spark, tables_dir))
+
+
+def recursive_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loops through which a service is called again while an earlier call of it waits."""
+    return loops.recursive_calls(T.traces(spark, tables_dir))
+
+
+def tail_latency_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per entry point, the services that take the extra time in its slowest tenth of transactions."""
+    return latency.tail_latency(T.traces(spark, tables_dir))
+
+
+def repeated_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Queries that a service executes again and again within one transaction."""
+    return latency.repeated_queries(T.traces(spark, tables_dir))
+
+
 # ------------------------------------------------------------ documents, jobs
 
 
