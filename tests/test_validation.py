@@ -71,6 +71,24 @@ def test_reject_reasons(spark):
     assert got == [r for _, r in CASES]
 
 
+def test_text_fields_are_judged_by_their_type(spark):
+    cases = [
+        ("{'header': {}, 'services': []}", False),
+        (variant(lambda o: o.update(extra={"serviceName": True, "queryName": [1]})), True),
+        (variant(_set(["services", 0, "serviceName"], True)), False),
+        (variant(_set(["services", 0, "serviceName"], {"a": 1})), False),
+        (variant(_set(["header", "userCode"], [])), False),
+        (variant(_set(["services", 0, "queries"], [{"queryName": False}])), False),
+        (variant(_set(["services", 0, "serviceName"], True)).replace('"serviceName": true', '"service\\u004eame":true').replace(
+            '"serviceName":true', '"service\\u004eame":true'), False),
+        (variant(_set(["services", 0, "serviceName"], "true")), True),
+        (variant(_set(["services", 0, "referenceData"], '{"a": [1]}')), True),
+        (variant(_set(["services", 0, "referenceData"], 12.5)), True),
+    ]
+    got = {r.line_no: r.json_ok for r in parse_traces(make_lines(spark, [c for c, _ in cases])).collect()}
+    assert [got[i + 1] for i in range(len(cases))] == [ok for _, ok in cases]
+
+
 def test_brute_force_agrees_on_cases():
     assert [B.reason(c) for c, _ in CASES] == [r for _, r in CASES]
 

@@ -25,9 +25,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tracescope.functions import trees
-from tracescope.sources.schema import CORRUPT, TEXT_FIELDS, WRAPPED
+from tracescope.sources.schema import CORRUPT, TEXT_FIELDS, TRACE, WRAPPED
 
 REASONS = (
     "malformed_json", "no_services", "unnamed_service", "bad_order", "bad_header",
@@ -46,8 +47,39 @@ def materialize(df: DataFrame, keep: list[str], cols: dict[str, Column]) -> Data
 # A line stands between these two, so text after its object can't pass for the end of the array.
 _BEFORE, _AFTER = '{"header":{"transactionID":"<"}}', '{"header":{"transactionID":">"}}'
 # The parser takes any value as text; only strings, numbers and null are right.
-# The rare part, a value of another kind, is looked for first, then the field's name before it.
-_MISTYPED_TEXT = (r'(?="\s*:\s*(?:[\[{]|true\b|false\b))(?<=(?<!\\)"(?:' + "|".join(TEXT_FIELDS) + "))")
+# A line is suspected for a value of another kind after a text field's name, or for a name written with escapes.
+# The rare part, the value, is looked for first, then the name before it.
+_SUSPECT = (r'(?="\s*:\s*(?:[\[{]|true\b|false\b))(?<=(?<!\\)"(?:' + "|".join(TEXT_FIELDS) + "))")
+_ESCAPED_NAME = r'\\u[0-9a-fA-F]{4}[^"\s]*"\s*:'
+
+
+def _mistyped(record: T.StructType, name: str) -> str:
+    """Whether any text field of a record, or of one in its lists, holds an object, an array or a truth value."""
+    parts = []
+    for f in record:
+        value = f"{name}.`{f.name}`"
+        if isinstance(f.dataType, T.StringType):
+            parts.append(f"schema_of_variant({value}) rlike '^(OBJECT|ARRAY|BOOLEAN)'")
+        elif isinstance(f.dataType, T.ArrayType):
+            item = f"{name}_{f.name[0]}"
+            parts.append(f"exists({value}, {item} -> {_mistyped(f.dataType.elementType, item)})")
+        elif isinstance(f.dataType, T.StructType):
+            parts.append(_mistyped(f.dataType, value))
+    return "(" + " or ".join(f"coalesce({p}, false)" for p in parts) + ")"
+
+
+def _typed(kind: T.DataType) -> T.DataType:
+    """The schema with text fields that keep the type of what they hold."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _typed(f.dataType)) for f in kind])
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_typed(kind.elementType))
+    return T.VariantType() if isinstance(kind, T.StringType) else kind
+
+
+# Only a suspected line is parsed again, with text fields that keep their type.
+_MISTYPED_TEXT = ("exists(array(try_variant_get(try_parse_json(value), '$', '" + _typed(TRACE).simpleString()
+                  + "')), typed -> " + _mistyped(TRACE, "typed") + ")")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -59,17 +91,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     wrapped = F.from_json(
         F.concat(F.lit('{"t":[' + _BEFORE + ","), F.col("value"), F.lit("," + _AFTER + "]}")),
         WRAPPED,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT},
+        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"},
     )
-    parsed = materialize(lines, [c for c in lines.columns], {
-        "w": wrapped, "mistyped": F.col("value").rlike(_MISTYPED_TEXT)})
+    suspect = F.col("value").rlike(_SUSPECT) | (F.col("value").contains("\\u") & F.col("value").rlike(_ESCAPED_NAME))
+    parsed = materialize(lines, lines.columns, {
+        "w": wrapped, "mistyped": F.when(suspect, F.expr(_MISTYPED_TEXT)).otherwise(False)})
     w = F.col("w")
     mark = lambda at: F.coalesce(F.get(w.getField("t"), at).getField("header").getField("transactionID"), F.lit(""))
     trace = F.get(w.getField("t"), 1)
     ok = (w.getField(CORRUPT).isNull() & (F.size(w.getField("t")) == 3) & (mark(0) == "<") & (mark(2) == ">")
           & trace.isNotNull() & ~F.col("mistyped"))
     return parsed.select(
-        *[c for c in lines.columns],
+        *lines.columns,
         ok.alias("json_ok"),
         F.when(ok, trace.getField("header")).alias("header"),
         F.when(ok, trace.getField("services")).alias("services"),
