@@ -13,6 +13,7 @@ from tracescope.plans import graph as G
 from tracescope.plans import jobs as J
 from tracescope.plans import models as M
 from tracescope.plans import reports as R
+from tracescope.sources import trace_lines
 from tracescope.sources.trace_lines import file_glob, read_trace_files
 
 RUN = 1_712_815_200_000
@@ -104,7 +105,8 @@ def test_tables_of_a_catalog_schema(spark, scratch_dir):
     assert os.listdir(os.path.join(written["index:trxdetails"], "arrival=all-all")) != []
 
 
-def test_one_large_file_is_read_by_several_tasks(spark, scratch_dir):
+def test_one_large_file_is_read_by_several_tasks(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(trace_lines, "WHOLE", 1000)
     texts = [trace(transactionID=str(i)) for i in range(2000)]
     folder = os.path.join(scratch_dir, "raw/CORE/24-03-01/1000")
     os.makedirs(folder)
@@ -147,3 +149,61 @@ def test_traces_without_an_outcome_are_scored(spark):
     scored = M.failure_prediction(parse_traces(make_lines(spark, texts))).collect()
     assert {r["failed"] for r in scored} == {0, 1, None}
     assert all(r["failure_probability"] is not None for r in scored)
+
+
+def test_lines_end_at_any_line_break(spark, scratch_dir):
+    for name, text in (("a", "1\r\n2\r3\n\n5"), ("b", "1\n"), ("c", ""), ("d", "\n\r\n")):
+        with open(os.path.join(scratch_dir, name), "w", newline="") as f:
+            f.write(text)
+    got = {(r.file_path, r.line_no): r.value for r in read_trace_files(spark, scratch_dir, scratch_dir).collect()}
+    assert got == {("a", 1): "1", ("a", 2): "2", ("a", 3): "3", ("a", 4): "", ("a", 5): "5", ("b", 1): "1",
+                   ("d", 1): "", ("d", 2): ""}
+
+
+def test_reading_files_needs_no_python_workers(spark, scratch_dir):
+    plan = read_trace_files(spark, scratch_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_deliveries_to_a_schema_are_read_back(spark, scratch_dir):
+    spark.sql("CREATE SCHEMA readback")
+    lines = make_lines(spark, [trace(), trace(processDate="20240402"), "damaged"], "CORE/24-03-01/1000/a.json")
+    written = J.run_analyses(lines, scratch_dir, RUN, "CORE", "20240301", schema="readback")
+    folders = J.run_analyses(lines, scratch_dir, RUN, "CORE", "20240301", to_indexes=False)
+    days = {tuple(r) for r in J.delivered_days(spark, written).collect()}
+    assert days == {tuple(r) for r in J.delivered_days(spark, folders).collect()}
+    assert {d[:2] for d in days} == {(t, d) for t in J.ANALYSES for d in ("20240301", "20240402")}
+    traces = parse_traces(lines)
+    for name in J.ANALYSES:
+        rows = J.analysis_rows(traces, name, RUN, "CORE").where("processdate = '20240402'").toPandas()
+        timed = "callcount" in rows
+        assert (name, "20240402", len(rows), int(rows["callcount" if timed else "count"].sum()),
+                int(rows["totalduration"].sum()) if timed else None) in days
+
+
+def test_months_are_delivered_with_their_documents(spark, scratch_dir):
+    lines = make_lines(spark, [trace(), trace(processDate="20240305"), trace(processDate="20240402")], "CORE/24-03-01/1000/a.json")
+    got = J.delivered_months(spark, J.run_analyses(lines, scratch_dir, RUN, "CORE", "all", grain="month")).collect()
+    assert {(r.table_name, r.processdate, r.index_name) for r in got} == {
+        (t, f"2024{m}01", f"{t}_24{m}_monthly") for t in J.ANALYSES for m in ("03", "04")}
+    assert all(r.documents == r.row_count > 0 for r in got)
+
+
+def test_nothing_to_deliver(spark, scratch_dir):
+    written = J.run_analyses(make_lines(spark, []), scratch_dir, RUN, "CORE", "all")
+    assert {r.rows for r in J.delivered(spark, written).collect()} == {0}
+    assert J.delivered_days(spark, written).collect() == J.delivered_months(spark, written).collect() == []
+    J.export_indexes(parse_traces(make_lines(spark, [])), os.path.join(scratch_dir, "bulk"), RUN)
+    assert J.index_counts(spark, os.path.join(scratch_dir, "bulk")).collect() == []
+
+
+def test_names_with_hyphens_stay_apart_in_documents(spark):
+    hyphen = trace(spans=(("C-B", 1, 0, 9), ("A", 2, 0, 9)))
+    lines = make_lines(spark, [hyphen, hyphen, trace(spans=(("C", 1, 0, 9), ("B", 2, 0, 9), ("A", 3, 0, 9)))])
+    for analysis in (A.call_trees, A.dependency_trees):
+        wide = analysis(parse_traces(lines), RUN, with_levels=True)
+        assert "SortAggregate" not in wide._jdf.queryExecution().executedPlan().toString()
+        rows = wide.collect()
+        plain = analysis(parse_traces(lines), RUN).collect()
+        assert sorted((r.servicename, r.path, r["count"]) for r in rows) == sorted((r.servicename, r.path, r["count"]) for r in plain)
+        assert all("-".join(r.levels) == r.path for r in rows) and max(r["count"] for r in rows if "C-B" in r.path) >= 2

@@ -17,7 +17,7 @@ epoch ms as text), ``platform`` (a label) and ``channelcode``, and ends with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracescope.functions import trees
@@ -47,25 +47,30 @@ _PARENTS = "transform(sp, x -> x.parent)"
 _TOP_LABEL = "if(get(w.a, {i}) = 1, coalesce(entrypointname, 'null'), 'root')"
 
 
-def caller_levels(ctx: DataFrame, keep: list[str], as_text: bool = False, times: bool = False) -> DataFrame:
+#: Joins names that are to be taken apart again; never a character of any text.
+BETWEEN = "\uffff"
+
+
+def caller_levels(ctx: DataFrame, keep: list[str], as_text: bool = False, times: bool = False,
+                  sep: str = "-") -> DataFrame:
     """One row per span with a parent above 0: its name and the caller chain upward.
 
     ``levels`` lists the span's name, its caller's, and so on; the walk ends
     with the entry-point name (text ``null`` when unnamed) at id 1 or ``root``
     at id 0, then the channel executing-transaction name if present.  With
-    ``as_text`` the chain comes as ``path`` (joined with ``-``) and ``depth``
-    (the number of names) instead, which avoids building name arrays; ``times``
-    adds each call's ``inclusive`` time and ``selftime`` to these.
+    ``as_text`` the chain comes as ``path`` (joined with ``sep``) instead, which
+    avoids building name arrays; ``times`` adds each call's ``inclusive`` time and
+    ``selftime``.
     """
     if as_text:
         stats = {"cs": F.expr(trees.child_stats("sp"))} if times else {}
         walked = materialize(ctx, keep + ["sp", "entrypointname", "channelExecTrxName"],
-                             {"w": F.expr(trees.chain_paths(_NAMES, _PARENTS)), **stats})
+                             {"w": F.expr(trees.chain_paths(_NAMES, _PARENTS, sep)), **stats})
         measured = "'inclusive', x.incl, 'selftime', try_subtract(x.incl, get(cs, i).c), " if times else ""
         rows = F.expr(
             "filter(transform(sp, (x, i) -> named_struct("
             "'span_order', x.order, 'parent', x.parent, 'servicename', x.name, 'rc', x.rc, " + measured +
-            "'path', concat_ws('-', get(w.s, i), " + _TOP_LABEL.format(i="i") + ", channelExecTrxName))), "
+            f"'path', concat_ws('{sep}', get(w.s, i), " + _TOP_LABEL.format(i="i") + ", channelExecTrxName))), "
             "r -> r.parent > 0)"
         )
         return walked.select(*keep, F.inline(rows))
@@ -81,7 +86,7 @@ def caller_levels(ctx: DataFrame, keep: list[str], as_text: bool = False, times:
     return walked.select(*keep, F.inline(rows))
 
 
-def dependency_levels(ctx: DataFrame, keep: list[str], as_text: bool = False) -> DataFrame:
+def dependency_levels(ctx: DataFrame, keep: list[str], as_text: bool = False, sep: str = "-") -> DataFrame:
     """One row per leaf span with a parent above 0: the chain from the top down to it.
 
     Leaves are the ids no span names as parent (a hash set difference).  With
@@ -91,10 +96,10 @@ def dependency_levels(ctx: DataFrame, keep: list[str], as_text: bool = False) ->
               "o -> get(sp, o - 2).parent > 0)")
     if as_text:
         walked = materialize(ctx, keep + ["sp", "entrypointname"], {
-            "w": F.expr(trees.chain_paths(_NAMES, _PARENTS, top_down=True))})
+            "w": F.expr(trees.chain_paths(_NAMES, _PARENTS, sep, top_down=True))})
         rows = F.expr(
             "transform(" + leaves + ", o -> named_struct('span_order', o, 'leaf', get(sp, o - 2).name, "
-            "'path', concat(" + _TOP_LABEL.format(i="o - 2") + ", '-', get(w.s, o - 2))))")
+            "'path', concat(" + _TOP_LABEL.format(i="o - 2") + f", '{sep}', get(w.s, o - 2))))")
         return walked.select(*keep, F.inline(rows))
     walked = materialize(ctx, keep + ["sp", "entrypointname"],
                          {"w": F.expr(trees.upward_names(_NAMES, _PARENTS))})
@@ -112,36 +117,40 @@ def call_tree_spans(traces: DataFrame, grain: str = "day", date_override=None) -
     return caller_levels(ctx, ENTRY_KEY, as_text=True)
 
 
+def _counted(rows: DataFrame, with_levels: bool) -> DataFrame:
+    """Rows per entry key, service and path.
+
+    With levels, paths come joined with BETWEEN and are counted as they are.  Only
+    then are the few distinct ones taken apart, and those that read the same with
+    ``-`` added up under the first of their ``levels``.
+    """
+    key = [*ENTRY_KEY, "servicename", "path"]
+    counts = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("count"))
+    if not with_levels:
+        return counts
+    counts = counts.withColumn("levels", F.split("path", BETWEEN)).withColumn("path", F.array_join("levels", "-"))
+    same = Window.partitionBy(*key)
+    return (counts.withColumn("count", F.sum("count").over(same)).withColumn("place", F.row_number().over(same.orderBy("levels")))
+            .where("place = 1").drop("place"))
+
+
 def call_trees(traces: DataFrame, run_time: int, platform: str = "*", grain: str = "day",
                date_override=None, with_levels: bool = False) -> DataFrame:
     """Count per entry key, service and caller path the spans reached that way."""
-    agg = [F.count(F.lit(1)).alias("count")]
-    if with_levels:
-        ctx = with_context(accepted(traces), grain, date_override)
-        rows = caller_levels(ctx, ENTRY_KEY).withColumn("path", F.array_join("levels", "-"))
-        agg.append(F.min("levels").alias("levels"))
-    else:
-        rows = call_tree_spans(traces, grain, date_override)
-    out = rows.groupBy(*ENTRY_KEY, "servicename", "path").agg(*agg)
+    ctx = with_context(accepted(traces), grain, date_override)
+    rows = caller_levels(ctx, ENTRY_KEY, as_text=True, sep=BETWEEN if with_levels else "-")
     cols = TREE_COLUMNS + (["levels"] if with_levels else [])
-    return _stamp(out, run_time, platform).select(*cols)
+    return _stamp(_counted(rows, with_levels), run_time, platform).select(*cols)
 
 
 def dependency_trees(traces: DataFrame, run_time: int, platform: str = "*", grain: str = "day",
                      date_override=None, with_levels: bool = False) -> DataFrame:
     """Count per entry key, entry service and top-down path the leaves reached that way."""
     ctx = with_context(accepted(traces), grain, date_override)
-    agg = [F.count(F.lit(1)).alias("count")]
-    if with_levels:
-        rows = dependency_levels(ctx, ENTRY_KEY + ["entryservicename"]).withColumn(
-            "path", F.array_join("levels", "-"))
-        agg.append(F.min("levels").alias("levels"))
-    else:
-        rows = dependency_levels(ctx, ENTRY_KEY + ["entryservicename"], as_text=True)
-    out = (rows.withColumnRenamed("entryservicename", "servicename")
-           .groupBy(*ENTRY_KEY, "servicename", "path").agg(*agg))
+    rows = dependency_levels(ctx, ENTRY_KEY + ["entryservicename"], as_text=True, sep=BETWEEN if with_levels else "-")
     cols = TREE_COLUMNS + (["levels"] if with_levels else [])
-    return _stamp(out, run_time, platform).select(*cols)
+    return _stamp(_counted(rows.withColumnRenamed("entryservicename", "servicename"), with_levels),
+                  run_time, platform).select(*cols)
 
 
 # A span's self time is its inclusive time minus its direct children's.  Summed

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import time
 import uuid
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,8 @@ from tracescope.plans import documents as D
 from tracescope.plans.reports import merge_trace_store
 from tracescope.session import cut_lineage
 from tracescope.sinks.search_index import document_ids, write_bulk
-from tracescope.sinks.tables import PARTITION, path_exists, write_table
+from tracescope.sinks.tables import PARTITION, path_exists, read_table, write_table
+from tracescope.sources.schema import TRACE_LINES
 from tracescope.sources.trace_lines import ALL, is_month_period, resolve_period, select_period, spread
 
 ANALYSES = ("calltrees", "dependencytrees", "trxdetails", "servicedetails")
@@ -193,26 +195,61 @@ def read_trace_store(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("parquet").load(path).drop(STORE_PARTITION)
 
 
+def table_of(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """Rows of an analysis table that ``run_analyses`` wrote, by the folder or table name it returned."""
+    if os.sep not in target:
+        return spark.table(target)
+    empty = spark.createDataFrame([], TRACE_LINES)
+    rows = table_rows(analysis_rows(parse_traces(empty), name, 0, "*"), name)
+    return read_table(spark, target, rows.schema)
+
+
+def index_ids(spark: SparkSession, path: str) -> DataFrame:
+    """Index and id of every document under a folder of bulk files, as their action lines name them."""
+    action = F.from_json("value", "index struct<_index: string, _id: string>")
+    return (spark.read.option("recursiveFileLookup", "true").text(path).where(F.col("value").startswith('{"index":'))
+            .select(action["index"]["_index"].alias("index_name"), action["index"]["_id"].alias("id")))
+
+
 def delivered(spark: SparkSession, written: dict[str, str]) -> DataFrame:
     """What a run delivered, read back from its outputs: rows per table and documents per index."""
-    parts = []
-    for key, path in written.items():
+    parts = [spark.createDataFrame([], "sink string, target string, rows long")]
+    for key, target in written.items():
+        kind, _, name = key.partition(":")
+        if kind == "table":
+            parts.append(table_of(spark, target, name).groupBy().count().select(
+                F.lit("table").alias("sink"), F.lit(name).alias("target"), F.col("count").alias("rows")))
+    for path in {p for k, p in written.items() if k.startswith("index:")}:
+        parts.append(index_ids(spark, path).groupBy("index_name").count().select(
+            F.lit("index").alias("sink"), F.col("index_name").alias("target"), F.col("count").alias("rows")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def delivered_days(spark: SparkSession, written: dict[str, str]) -> DataFrame:
+    """Rows, calls and total duration of each delivered table and date; path counts have no duration."""
+    parts = [spark.createDataFrame([], "table_name string, processdate string, row_count long, calls long, totalduration long")]
+    for key, target in written.items():
         kind, _, name = key.partition(":")
         if kind == "table":
-            df = spark.read.format("orc").load(path)
-            parts.append(df.groupBy().count().select(F.lit("table").alias("sink"),
-                                                     F.lit(name).alias("target"),
-                                                     F.col("count").alias("rows")))
-    idx = {p for k, p in written.items() if k.startswith("index:")}
-    for path in idx:
-        docs = spark.read.text(path).where(~F.col("value").startswith('{"index":'))
-        parts.append(docs.groupBy("index_name").count().select(
-            F.lit("index").alias("sink"), F.col("index_name").alias("target"),
-            F.col("count").alias("rows")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            timed = name in ("trxdetails", "servicedetails")
+            parts.append(table_of(spark, target, name).groupBy("processdate").agg(
+                F.count(F.lit(1)).alias("row_count"), F.sum("callcount" if timed else "count").alias("calls"),
+                (F.try_sum("totalduration") if timed else F.lit(None).cast("long")).alias("totalduration")).select(
+                F.lit(name).alias("table_name"), F.col("processdate").cast("string").alias("processdate"),
+                "row_count", "calls", "totalduration"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def delivered_months(spark: SparkSession, written: dict[str, str]) -> DataFrame:
+    """``delivered_days`` of a monthly run, with each month's index and the distinct documents it received."""
+    months = delivered_days(spark, written).withColumn("index_name", F.concat(
+        "table_name", D.index_name("", F.col("processdate"), "_monthly")))
+    paths = {p for k, p in written.items() if k.startswith("index:")}
+    held = reduce(DataFrame.unionByName, [index_ids(spark, p) for p in paths]).distinct().groupBy("index_name").agg(
+        F.count(F.lit(1)).alias("documents"))
+    return months.join(held, "index_name", "left").select(
+        "table_name", "processdate", "index_name", "row_count", F.coalesce("documents", F.lit(0)).alias("documents"),
+        "calls", "totalduration")
 
 
 def export_indexes(traces: DataFrame, path: str, run_time: int, platform: str = "*") -> None:
@@ -227,9 +264,8 @@ def export_indexes(traces: DataFrame, path: str, run_time: int, platform: str =
 
 
 def index_counts(spark: SparkSession, path: str) -> DataFrame:
-    """Documents per index in a bulk folder (source lines, not action lines)."""
-    docs = spark.read.text(path).where(~F.col("value").startswith('{"index":'))
-    return docs.groupBy("index_name").agg(F.count(F.lit(1)).alias("documents"))
+    """Documents per index in a bulk folder."""
+    return index_ids(spark, path).groupBy("index_name").agg(F.count(F.lit(1)).alias("documents"))
 
 
 def rerun_service_details(lines: DataFrame, path: str, run_time: int, platform: str = "*",

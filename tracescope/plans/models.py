@@ -108,6 +108,7 @@ def failure_prediction(traces: DataFrame, train_share: float = 0.75) -> DataFram
     for traces the model has not seen.  Later traces without an outcome are
     scored too, as it is they that need a prediction.  Output: one row per scored
     trace with its label (null if unknown), failure probability and predicted outcome.
+    Without two known outcomes on the earliest days there is nothing to learn, and no row.
     """
     # One small row per trace; kept for the optimizer's passes instead of
     # re-reading and re-parsing the traces on every iteration.
@@ -116,7 +117,11 @@ def failure_prediction(traces: DataFrame, train_share: float = 0.75) -> DataFram
     cutoff = f.select(F.percentile_approx(F.col("processdate").cast("long"), train_share, 10000)
                       .cast("string").alias("c")).first()["c"]
     f = f.withColumn("train", F.col("processdate") <= F.lit(cutoff))
-    model = failure_model(f.where("train and label is not null"))
+    known = f.where("train and label is not null")
+    if known.select("label").distinct().count() < 2:
+        return traces.sparkSession.createDataFrame([], (
+            "file_path string, line_no long, processdate string, failed int, failure_probability double, predicted int"))
+    model = failure_model(known)
     scored = model.transform(f.where(~F.col("train")))
     return scored.select("file_path", "line_no", "processdate", F.col("label").cast("int").alias("failed"),
                          vector_to_array("probability")[1].alias("failure_probability"),

@@ -129,6 +129,13 @@ def deliver_monthly_service_details(spark: SparkSession, tables_dir: str) -> Dat
     return _delivered(spark, tables_dir, "servicedetails", "month", monthly_service_details)
 
 
+def monthly_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All four analyses consolidated by month, to tables and monthly search indexes in one run."""
+    written = J.run_analyses(T.lines(spark, tables_dir), J.run_folder(spark, "monthly_delivery"), RUN_TIME, PLATFORM,
+                             period="all", grain="month")
+    return J.delivered_months(spark, written)
+
+
 # ------------------------------------------------------- parsing, validation
 
 def validate_traces(spark: SparkSession, tables_dir: str) -> DataFrame:

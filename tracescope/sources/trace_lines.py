@@ -13,9 +13,7 @@ Selections are plain ``startswith`` / ``contains`` predicates on
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,38 +60,38 @@ def spread(lines: DataFrame) -> DataFrame:
     return lines
 
 
+#: Bytes up to which a file is read as a whole.
+WHOLE = 32 * 2**20
+
+
 def read_trace_files(spark: SparkSession, pattern: str, root: str | None = None) -> DataFrame:
     """Raw JSON-lines files matched by a glob, as a line table.
 
     ``file_path`` is made relative to ``root`` when given; ``line_no`` orders lines
-    within each file and ``received_at`` is the file's modification time.
+    within each file and ``received_at`` is the file's modification time.  A line
+    ends at LF, CR or CRLF.
 
-    Large files are read in splits by several tasks.  A line's number is the byte
-    at which its split starts plus its place in the split: the plain line number,
-    from 1, in a file of one split, and else still unique and ascending.
+    Files of up to WHOLE bytes have plain line numbers, from 1.  Larger ones are read
+    in splits by several tasks, where a line's number is the byte at which its split
+    starts plus its place in the task.  Spark gives every split but a file's last one
+    a task of its own, so these numbers are unique and ascending in each file too.
     """
-    raw = (spark.read.text(pattern)
-           .select("value", F.col("_metadata.file_path").alias("full_path"),
-                   F.col("_metadata.file_block_start").alias("begin"),
-                   F.col("_metadata.file_modification_time").alias("received_at"))
-           .mapInArrow(_numbered, "value string, full_path string, begin long, received_at timestamp, line_no long"))
+    size, modified = F.col("_metadata.file_size"), F.col("_metadata.file_modification_time").alias("received_at")
+    path = F.col("_metadata.file_path").alias("full_path")
+    ends = "\r\n|\r|\n"
+    whole = (spark.read.text(pattern, wholetext=True).where(size <= WHOLE)
+             .select(path, modified, F.posexplode(F.split(F.regexp_replace("value", f"(?:{ends})\\z", ""), ends)).alias(
+                 "line_no", "line"), (F.col("value") == "").alias("empty"))
+             .where("not empty").select("full_path", "received_at", (F.col("line_no") + 1).cast("long").alias("line_no"),
+                                        F.col("line").alias("value")))
+    place = F.pmod(F.monotonically_increasing_id(), F.lit(2**33))
+    split = (spark.read.text(pattern).where(size > WHOLE)
+             .select(path, modified, (F.col("_metadata.file_block_start") + place + 1).alias("line_no"), "value"))
     path = F.col("full_path")
     if root is not None:
         prefix = root.rstrip("/") + "/"
         path = F.regexp_replace(path, "^(file:)?/*" + _regex_quote(prefix.lstrip("/")), "")
-    return raw.select(path.alias("file_path"), "line_no", "received_at", "value")
-
-
-def _numbered(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Adds ``line_no``; the rows of a split follow each other in one task."""
-    split, seen = None, 0
-    for part in parts:
-        numbers = []
-        for here in zip(part["full_path"].to_pylist(), part["begin"].to_pylist()):
-            seen = seen + 1 if here == split else 1
-            split = here
-            numbers.append(here[1] + seen)
-        yield pa.RecordBatch.from_arrays([*part.columns, pa.array(numbers, pa.int64())], [*part.schema.names, "line_no"])
+    return whole.unionByName(split).select(path.alias("file_path"), "line_no", "received_at", "value")
 
 
 def _regex_quote(s: str) -> str:
