@@ -114,28 +114,37 @@ def test_a_longer_vector_does_not_displace_the_others(spark):
 
 # Toxicity (the insults are made up for the test)
 
+def toxicity_model(spark, rows):
+    docs = spark.createDataFrame([(i, t, y) for i, (t, y) in enumerate(rows)], "doc_id long, text string, toxic int")
+    return toxicity.train(docs.drop("toxic"), docs.drop("text"))
+
+
 def test_toxicity_learns_words_and_sees_through_spelling(spark):
     r = random.Random(6)
     rows = []
     for i in range(600):
         bad = i % 4 == 0
-        rows.append((sentence(r) + (" you zorgling blartface " if bad else " ") + sentence(r), int(bad)))
-    lexicon, b = toxicity.train(spark.createDataFrame(rows, "text string, toxic int"), ("zorg garden",))
-    texts = [sentence(r), sentence(r) + " Z0rgl1ng!", "bl\u0430rtfaces " + sentence(r), None, "", sentence(r) + " zorg garden"]
-    got = {s["doc_id"]: s["score"] for s in toxicity.score(docs_of(spark, texts), lexicon, b, ("zorg garden",)).collect()}
-    assert [got[i] >= 0.5 for i in range(6)] == [False, True, True, False, False, False]
+        more = " you zorgling blartface " if bad else " the zorg garden " if i % 40 == 1 else " "
+        rows.append((sentence(r) + more + sentence(r), int(bad)))
+    model = toxicity_model(spark, rows)
+    assert "zorg garden" in model.exceptions and not any("blart" in e for e in model.exceptions)
+    texts = [sentence(r), sentence(r) + " Z0rgl1ng!", "bl\u0430rtfaces " + sentence(r), None, "", sentence(r) + " zorg garden",
+             sentence(r) + " zorg gardeners"]
+    docs = docs_of(spark, texts, score="'clashing'", label="1")
+    got = {s["doc_id"]: s["score"] for s in toxicity.score(docs.union(docs), model).collect()}
+    assert [got[i] >= 0.5 for i in range(7)] == [False, True, True, False, False, False, True]
 
 
 def test_toxicity_learns_from_long_texts(spark):
     r = random.Random(10)
     rows = [(sentence(r, 1200) + " zorgling" * (i % 4 == 0), int(i % 4 == 0)) for i in range(80)]
-    lexicon, _ = toxicity.train(spark.createDataFrame(rows, "text string, toxic int"))
-    assert min(len(t) for t, _ in rows) > 5000 and list(lexicon) == ["zorg"]
+    assert min(len(t) for t, _ in rows) > 5000 and list(toxicity_model(spark, rows).lexicon) == ["zorg"]
 
 
 def test_toxicity_without_labels(spark):
-    model = toxicity.train(spark.createDataFrame([], "text string, toxic int"))
-    assert [r["score"] for r in toxicity.score(docs_of(spark, ["a"]), *model).collect()] == [0.5]
+    model = toxicity_model(spark, [])
+    assert [r["score"] for r in toxicity.score(docs_of(spark, ["a"]), model).collect()] == [0.5]
+    assert toxicity.score(docs_of(spark, ["a"]).limit(0), model).collect() == []
 
 
 # Quality

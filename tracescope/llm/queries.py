@@ -91,8 +91,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     labels = _table(spark, folder, "labels").select("doc_id", "toxic")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    model = toxicity.train(docs.join(labels.where(~held_out), "doc_id").select("text", "toxic"))
-    return toxicity.score(docs, *model).select(
+    return toxicity.score(docs, toxicity.train(docs, labels.where(~held_out))).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
