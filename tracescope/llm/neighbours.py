@@ -1,29 +1,44 @@
 """Approximate nearest neighbours by inner product, with an adaptive scan of dimensions.
 
-Vectors lie in lists around centres fitted to a sample.  A query is compared with
-the lists whose centres are nearest to it.  Lists and queries meet in blocks of
-bounded size, so a list of very many vectors is shared out over tasks.
-
-Within a block the vectors are rotated at random and read in blocks of columns.
-After each, what is left of a product is about normal with a known spread, so a
-candidate is abandoned once it is very unlikely to reach the best ones.
+Vectors lie in lists around centres fitted to a sample.  The number of lists follows
+the number of vectors, and centres have two levels: a vector first finds the nearest
+group of lists, then the nearest list of that group.  A query is compared with the
+lists whose centres are nearest to it.  It is sent once to each group that has any of
+them, and groups of many vectors are shared out over tasks.
+
+Within a list the vectors are rotated at random and read in blocks of columns.
+After each, a candidate is abandoned if one among the best would very likely have a
+larger product by now.  The best
+of the sample's vectors in those lists are the first bar to reach.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import cache
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Vectors that the index is fitted to at most, lists, and share of lists that a query probes.
-SAMPLE, LISTS, PROBED = 20_000, 64, 0.75
-#: Vectors of a list, and queries, that meet in one block on average.
-BLOCK = 2048
+from tracescope.llm.meeting import meet
+from tracescope.session import cut_lineage
+
+#: Vectors that the index is fitted to at most; vectors of a list on average, and lists at most.
+SAMPLE, LIST, LISTS = 20_000, 64, 4096
+#: Share of lists that a query probes.
+PROBED = 0.7
+#: Vectors of a group that stay in one task on average, and queries for each copy of the vectors.
+BLOCK, QUERIES = 8192, 100_000
+#: Vectors of the sample that reach a query's bar besides as many as are wanted, in case some are abandoned.
+SPARE = 5
 #: Dimensions read at a time, and standard deviations by which a candidate must fall short.
 COLUMNS, SHORT = 16, 3.0
+#: Share of candidates left from which on each is compared by itself.
+FEW = 0.02
 
 
 def usable(vector: Column) -> Column:
@@ -32,52 +47,75 @@ def usable(vector: Column) -> Column:
                       & F.exists(vector, lambda v: v != 0), F.lit(False))
 
 
+def _stacked(vectors: pd.Series) -> np.ndarray:
+    return np.stack(vectors).astype(float)
+
+
 def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-300)
 
 
-def fit_centres(sample: np.ndarray, lists: int = LISTS) -> np.ndarray:
-    """Centres of directions by k-means, the same for the same sample."""
-    x = _unit(sample)
-    centres = x[np.random.default_rng(3).choice(len(x), min(lists, len(x)), replace=False)]
+def k_means(x: np.ndarray, many: int) -> tuple[np.ndarray, np.ndarray]:
+    """Centres of the directions ``x`` and the centre nearest to each, the same for the same ``x``."""
+    centres = x[np.random.default_rng(3).choice(len(x), min(many, len(x)), replace=False)]
     for _ in range(10):
         nearest = (x @ centres.T).argmax(axis=1)
         sums = np.zeros_like(centres)
         np.add.at(sums, nearest, x)
         centres = np.where(sums.any(axis=1, keepdims=True), _unit(sums), centres)
-    return centres
+    return centres, (x @ centres.T).argmax(axis=1)
+
+
+class Centres(NamedTuple):
+    groups: np.ndarray
+    lists: np.ndarray
+    #: Group of each list; the lists of a group follow each other.
+    group: np.ndarray
+
+    def of(self, x: np.ndarray) -> np.ndarray:
+        """List of each vector: the nearest one of the nearest group."""
+        out = np.zeros(len(x), np.int64)
+        nearest = (x @ self.groups.T).argmax(axis=1)
+        for g in np.unique(nearest):
+            own = np.flatnonzero(self.group == g)
+            out[nearest == g] = own[(x[nearest == g] @ self.lists[own].T).argmax(axis=1)]
+        return out
+
+
+def fit_centres(sample: np.ndarray, lists: int) -> Centres:
+    """About so many lists, in about as many groups as a group has lists."""
+    x = _unit(sample)
+    groups, nearest = k_means(x, ceil(lists**0.5))
+    held = np.unique(nearest)
+    parts = [k_means(x[nearest == g], max(1, round(lists * (nearest == g).mean())))[0] for g in held]
+    return Centres(groups[held], np.concatenate(parts), np.repeat(np.arange(len(held)), [len(p) for p in parts]))
+
+
+@cache
+def rotation(dims: int) -> np.ndarray:
+    return np.linalg.qr(np.random.default_rng(9).normal(size=(dims, dims)))[0]
 
 
-def nearest_in_block(q: np.ndarray, own: np.ndarray, x: np.ndarray, ids: np.ndarray,
-                     top: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Up to ``top`` candidates ``x`` for each query ``q`` as indexes of both and exact products."""
+def nearest_in_list(q: np.ndarray, own: np.ndarray, bar: np.ndarray, x: np.ndarray, ids: np.ndarray,
+                    top: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Up to ``top`` candidates ``x`` for each query ``q`` as indexes of both and exact products.
+
+    Products below a query's ``bar`` are of no use.  In rotated vectors a product
+    grows about evenly from column to column, with a known spread.  So a candidate
+    whose part so far is too small for the bar is abandoned.
+    """
     dims = q.shape[1]
-    turn = np.linalg.qr(np.random.default_rng(9).normal(size=(dims, dims)))[0]
-    rq, rx = q @ turn, x @ turn
-    cuts = [*range(min(COLUMNS, dims), dims, COLUMNS), dims]
-
-    def slack(cut: int) -> tuple[np.ndarray, np.ndarray]:
-        scale = SHORT / max(1, dims - cut) ** 0.5
-        return np.linalg.norm(rq[:, cut:], axis=1) * scale, np.linalg.norm(rx[:, cut:], axis=1)
-
-    part = rq[:, :cuts[0]] @ rx[:, :cuts[0]].T
-    part[own[:, None] == ids] = -np.inf
-    if len(x) > top + 1:
-        # The products of those that start best are a bar for all others.
-        first = np.argpartition(-part, top - 1, axis=1)[:, :top]
-        bar = np.einsum("qtd,qd->qt", rx[first], rq)
-        bar = np.where(np.isinf(np.take_along_axis(part, first, 1)), -np.inf, bar).min(axis=1)
-    else:
-        bar = np.full(len(q), -np.finfo(float).max)
-    bar -= 1e-9 * np.linalg.norm(q, axis=1) * np.linalg.norm(x, axis=1).max()
-    a, b = slack(cuts[0])
-    qi, xi = np.nonzero((part + a[:, None] * b >= bar[:, None]) & (part > -np.inf))
-    product = part[qi, xi]
-    for begin, end in zip(cuts, cuts[1:]):
-        product += np.einsum("id,id->i", rq[qi, begin:end], rx[xi, begin:end])
-        a, b = slack(end)
-        near = product + a[qi] * b[xi] >= bar[qi]
-        qi, xi, product = qi[near], xi[near], product[near]
+    rq, rx = q @ rotation(dims), x @ rotation(dims)
+    norms = np.linalg.norm(q, axis=1)[:, None] * np.linalg.norm(x, axis=1)
+    product, alive = np.zeros(norms.shape), own[:, None] != ids
+    for begin in range(0, dims, COLUMNS):
+        end = min(begin + COLUMNS, dims)
+        product += rq[:, begin:end] @ rx[:, begin:end].T
+        read = end / dims
+        alive &= product >= bar[:, None] * read - norms * (SHORT * (read * (1 - read) / dims)**0.5 + 1e-9)
+        if alive.mean() < FEW:
+            break
+    qi, xi = np.nonzero(alive)
     exact = np.einsum("id,id->i", q[qi], x[xi])
     order = np.lexsort((ids[xi], -exact, qi))
     qi, xi, exact = qi[order], xi[order], exact[order]
@@ -91,55 +129,89 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, top: int = 20, prob
     ``vectors`` needs vec_id and embedding; ``is_query`` says which of them are
     queries.  Nearest is the largest inner product, ties go to the smaller vec_id.
     Rows without vec_id, unusable vectors and those of another length than most
-    take no part.  Rows that repeat a vec_id count as one, with the smallest vector.  A query finds fewer than ``top`` if there are no more.
+    take no part.  Rows that repeat a vec_id count as one, with the smallest
+    vector.  A query finds fewer than ``top`` only if there are no more.
     """
+    kind = dict(vectors.dtypes)["embedding"]
+    kind = kind if kind == "array<float>" else "array<double>"
     given = (vectors.select(F.col("vec_id").cast("long").alias("vec_id"),
-                            F.col("embedding").cast("array<double>").alias("vector"), is_query.alias("query"))
+                            F.col("embedding").cast(kind).alias("vector"), is_query.alias("query"))
              .where(F.col("vec_id").isNotNull() & usable(F.col("vector"))))
     usual = given.groupBy(F.size("vector").alias("dims")).count().orderBy(F.desc("count"), F.desc("dims")).first()
-    dims = usual["dims"] if usual else 1
-    rows = given.where(F.size("vector") == dims).groupBy("vec_id").agg(
-        F.min("vector").alias("vector"), F.max("query").alias("query"))
-    sample = [r["vector"] for r in rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vector").collect()]
-    centres = fit_centres(np.array(sample) if sample else np.ones((1, 1)))
+    if usual is None:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    rows = cut_lineage(given.where(F.size("vector") == usual["dims"]).groupBy("vec_id").agg(
+        F.min("vector").alias("vector"), F.max("query").alias("query")))
+    size, queries = rows.agg(F.count(F.lit(1)), F.count_if("query")).first()
+    fitted = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vec_id", "vector").toPandas()
+    sample, sampled = _stacked(fitted["vector"]), fitted["vec_id"].to_numpy()
+    centres = fit_centres(sample, min(LISTS, size // LIST + 1))
     # Vectors of the sample in each list: a query goes on until it has met enough candidates.
-    least = np.bincount([(centres @ v).argmax() for v in sample], minlength=len(centres))
-    probes = ceil(len(centres) * probed)
+    listed = centres.of(sample)
+    least = np.bincount(listed, minlength=len(centres.lists))
+    probes = ceil(len(least) * probed)
+
+    def placed(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            if len(part):
+                yield part.assign(list=centres.of(_stacked(part["vector"])).astype(np.int32))
 
-    def listed(parts):
+    def asked(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            near = np.stack(part["vector"]) @ centres.T if len(part) else np.empty((0, len(centres)))
-            order = np.argsort(-near, axis=1, kind="stable").astype(np.int32)
-            enough = np.maximum((np.cumsum(least[order], axis=1) <= top).sum(axis=1) + 1, probes)
-            yield pd.DataFrame({"vec_id": part["vec_id"], "query": part["query"], "vector": part["vector"],
-                                "lists": [o[:n] if q else o[:1] for o, n, q in zip(order, enough, part["query"])]})
-
-    placed = rows.mapInPandas(
-        listed, "vec_id long, query boolean, vector array<double>, lists array<int>")
-    sizes = {r["list"]: r["n"] for r in placed.groupBy(F.get("lists", F.lit(0)).alias("list")).agg(
-        F.count(F.lit(1)).alias("n")).collect()}
-    blocks = F.array(*[F.lit(sizes.get(k, 0) // BLOCK + 1) for k in range(len(centres))]).cast("array<bigint>")
-    queries = rows.where("query").count() // BLOCK + 1
-
-    own = F.get("lists", F.lit(0))
-    candidates = placed.select("vec_id", "vector", own.alias("list"), F.pmod(
-        F.xxhash64("vec_id"), F.get(blocks, own)).alias("block"), F.explode(
-        F.sequence(F.lit(0), F.lit(queries - 1))).alias("part"))
-    asked = placed.where("query").select(
-        "vec_id", "vector", F.pmod(F.xxhash64("vec_id"), F.lit(queries)).cast("int").alias("part"),
-        F.explode("lists").alias("list"))
-    asked = asked.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.get(blocks, F.col("list")) - 1)).alias("block"))
-
-    def scanned(q: pd.DataFrame, x: pd.DataFrame) -> pd.DataFrame:
-        if not len(q) or not len(x):
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype({"query_id": int, "vec_id": int})
-        ids = x["vec_id"].to_numpy()
-        qi, xi, score = nearest_in_block(np.stack(q["vector"]), q["vec_id"].to_numpy(), np.stack(x["vector"]), ids, top)
-        return pd.DataFrame({"query_id": q["vec_id"].to_numpy()[qi], "vec_id": ids[xi], "score": score})
-
-    meet = ["list", "block", "part"]
-    found = asked.groupBy(meet).cogroup(candidates.groupBy(meet)).applyInPandas(
-        scanned, "query_id long, vec_id long, score double")
+            for begin in range(0, len(part), 512):
+                a = part.iloc[begin:begin + 512]
+                q = _stacked(a["vector"])
+                order = np.argsort(-(q @ centres.lists.T), axis=1, kind="stable")
+                enough = np.maximum((np.cumsum(least[order], axis=1) <= top + SPARE).sum(axis=1) + 1, probes)
+                # The bar comes from vectors that the query will meet, so it finds as many as wanted.
+                met = np.zeros(order.shape, bool)
+                np.put_along_axis(met, order, np.arange(order.shape[1]) < enough[:, None], axis=1)
+                product = np.where(met[:, listed] & (a["vec_id"].to_numpy()[:, None] != sampled), q @ sample.T, -np.inf)
+                last = top + SPARE
+                bar = (np.maximum(np.partition(product, -last, axis=1)[:, -last], -np.finfo(float).max)
+                       if len(sample) >= last else np.full(len(a), -np.finfo(float).max))
+                for i, (lists, n) in enumerate(zip(order, enough)):
+                    chosen = np.sort(lists[:n])
+                    groups, first = np.unique(centres.group[chosen], return_index=True)
+                    yield pd.DataFrame({"vec_id": a["vec_id"].iloc[i], "vector": [a["vector"].iloc[i]] * len(groups),
+                                        "bar": bar[i], "group": groups.astype(np.int32),
+                                        "lists": np.split(chosen.astype(np.int32), first[1:])})
+
+    def lists_of(block: pd.DataFrame):
+        by_list = {k: (ids.to_numpy(np.int64), _stacked(x)) for k, ids, x in (
+            (k, rows["vec_id"], rows["vector"]) for k, rows in block.groupby("list"))}
+
+        def answer(a: pd.DataFrame) -> pd.DataFrame:
+            q, own, bar = _stacked(a["vector"]), a["vec_id"].to_numpy(np.int64), a["bar"].to_numpy()
+            asking = np.repeat(np.arange(len(a)), a["lists"].str.len())
+            wanted = np.concatenate(a["lists"].to_numpy())
+            found = []
+            for k, (ids, x) in by_list.items():
+                here = asking[wanted == k]
+                if len(here):
+                    qi, xi, score = nearest_in_list(q[here], own[here], bar[here], x, ids, top)
+                    found.append(pd.DataFrame({"query_id": own[here][qi], "vec_id": ids[xi], "score": score}))
+            return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype(
+                {"query_id": int, "vec_id": int})
+        return answer
+
+    vectors = rows.select("vec_id", "vector").mapInPandas(placed, f"vec_id long, vector {kind}, list int")
+    vectors = cut_lineage(vectors.withColumn("group", F.get(F.lit(centres.group.tolist()), F.col("list")).cast("int")))
+    blocks = np.ones(len(centres.groups), int)
+    for r in vectors.groupBy("group").count().collect():
+        blocks[r["group"]] = r["count"] // BLOCK + 1
+    copies = queries // QUERIES + 1
+    many = F.get(F.lit(blocks.tolist()), F.col("group"))
+    # A place is a block of a group, and one of the copies that share the queries.
+    place = ((F.get(F.lit((np.cumsum(blocks) - blocks).tolist()), F.col("group")) + F.col("block")) * copies + F.col("copy")).alias("place")
+    staying = vectors.withColumn("block", F.pmod(F.xxhash64("vec_id"), many)).withColumn(
+        "copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    asking = rows.where("query").select("vec_id", "vector").mapInPandas(
+        asked, f"vec_id long, vector {kind}, bar double, group int, lists array<int>").withColumn(
+        "block", F.explode(F.sequence(F.lit(0).cast("long"), many.cast("long") - 1))).withColumn(
+        "copy", F.pmod(F.xxhash64("vec_id"), F.lit(copies)))
+    found = meet(staying.select("vec_id", "vector", "list", place), asking.select("vec_id", "vector", "bar", "lists", place),
+                 "place", lists_of, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).select(
         "query_id", "rank", "vec_id", "score")
