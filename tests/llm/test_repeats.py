@@ -49,6 +49,19 @@ def test_matches_brute_force(spark):
         assert sum(s["end"] - s["start"] for s in got[i]["removed"]) == n - len(kept)
 
 
+def test_a_passage_in_very_many_surroundings(spark):
+    # Too short to be repeated by itself; some texts share what stands around it too.
+    r = random.Random(9)
+    letters = lambda n: "".join(r.choices("abcdefgh", k=n))
+    passage, around = letters(130), (letters(60), letters(60))
+    texts = [letters(110) + passage + letters(110) for _ in range(repeats.CROWD + 200)]
+    texts += [letters(20) + around[0] + passage + around[1] + letters(20) for _ in range(3)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    got = {x["doc_id"]: bytes(x["kept"]) for x in repeats.remove_repeats(docs).collect()}
+    wanted = brute_force(texts)
+    assert all(got[i] == kept for i, (_, kept) in enumerate(wanted)) and len(wanted[-1][1]) == 40
+
+
 def test_long_texts_are_parsed_in_pieces(spark):
     r = random.Random(5)
     long = "".join(r.choices("abcdefgh", k=2 * repeats.PIECE + 5000))

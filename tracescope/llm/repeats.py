@@ -9,12 +9,16 @@ it.  The corpus is therefore compared in two steps:
 1. The parse: triggers are matched by their KEY bytes, then by their phrase with
    as much text on either side as a string can reach.  Phrases that recur with
    all that text are repeated throughout.  This settles nearly everything.
-2. The dictionary: of the other matched phrases, each distinct one is spelled out
-   into the strings that start in it, and those are matched with each other.
+2. The dictionary: of the other matched phrases, each distinct one is sent with
+   its text to where all phrases with the same KEY bytes meet.  A suffix array
+   brings the strings that start in them into order, and those with LENGTH bytes
+   in common with a neighbour are repeated.
 
-Strings are matched by 64-bit hashes in buckets that each hold a small part of
+Phrases are matched by 64-bit hashes in buckets that each hold a small part of
 all hashes.  A task sends one row for all copies that it sees itself, so a
-passage with very many copies fills no bucket.
+passage with very many copies fills no bucket.  KEY bytes that stand in more than
+CROWD different surroundings would fill one with texts; of these the strings are
+sent by themselves, as hashes, each to a bucket of its own.
 """
 
 from __future__ import annotations
@@ -34,8 +38,8 @@ REACH, SEED = 120, 8
 KEY = LENGTH - REACH + 1
 #: Bytes parsed at a time, and bytes of text for each bucket.
 PIECE, BUCKET = 2**18, 2**20
-#: Entries that a task gathers before it sends them.
-GATHERED = 2**20
+#: Entries that a task gathers before it sends them, and surroundings of KEY bytes that are compared as texts.
+GATHERED, CROWD = 2**20, 4096
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
@@ -147,7 +151,7 @@ def _strings(part: pd.DataFrame) -> Iterator[tuple[np.ndarray, ...]]:
 
 
 def _matched(part: pd.DataFrame) -> pd.DataFrame:
-    """Entries of one bucket whose key occurs more than once, and what is known of their phrases."""
+    """Entries of one bucket whose key occurs more than once, what is known of their phrases, and their key if CROWD allows."""
     key, context, row, at, kind = (np.frombuffer(b"".join(part[c]), t) for c, t in (
         ("key", _U), ("context", _U), ("row", np.int64), ("at", np.int64), ("kind", np.uint8)))
     context = context if len(context) else key
@@ -156,17 +160,72 @@ def _matched(part: pd.DataFrame) -> pd.DataFrame:
     contexts, first, which = np.unique(c, return_index=True, return_inverse=True)
     copies = np.bincount(which, several, len(contexts))
     _, group = np.unique(k[first], return_inverse=True)
-    shared = (np.bincount(group) > 1)[group]
+    met = np.bincount(group)[group]
+    shared = met > 1
     state = np.where(copies > 1, REPEATED, np.where(shared, OPEN, -1))[which]
     state[first[shared & (copies > 1)]] = SHOWN
     hit = state >= 0
+    near = pd.array(k[hit].view(np.int64), "Int64")
+    near[(met > CROWD)[which][hit]] = pd.NA
     return pd.DataFrame({"row": np.concatenate((row[settled], row[~settled][hit])),
                          "at": np.concatenate((at[settled], at[~settled][hit])),
-                         "state": np.concatenate((np.zeros(settled.sum(), int), state[hit])).astype(np.int32)})
+                         "state": np.concatenate((np.zeros(settled.sum(), int), state[hit])).astype(np.int32),
+                         "key": pd.concat([pd.Series([pd.NA] * int(settled.sum()), dtype="Int64"), pd.Series(near)],
+                                          ignore_index=True)})
 
 
 def _match(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("bucket").applyInPandas(_matched, "row long, at long, state int")
+    return entries.groupBy("bucket").applyInPandas(_matched, "row long, at long, state int, key long")
+
+
+def _texts(buckets: int):
+    """Text of each phrase whose surroundings are few, by the bucket of its KEY bytes."""
+    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            rows, spans, keys, found = [], [], [], []
+            for row, text, at, near in zip(part["row"], part["bytes"], part["texts"], part["keys"]):
+                ends = (at >> 7) + (at & 127) + LENGTH
+                found += [text[a:b] for a, b in zip((at >> 7).tolist(), ends.tolist())]
+                rows.append(np.full(len(at), row))
+                spans.append(at)
+                keys.append(near)
+            if found:
+                bucket = (np.concatenate(keys).view(_U) >> _U(11)) % _U(buckets)
+                yield pd.DataFrame({"bucket": bucket.astype(np.int32), "row": np.concatenate(rows),
+                                    "at": np.concatenate(spans), "text": found})
+    return run
+
+
+def suffix_order(x: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``starts`` in the order of the LENGTH bytes that follow each, and whether these equal the ones before in that order.
+
+    Ranks of short strings are joined to ranks of strings twice as long, until
+    two overlapping ones cover LENGTH bytes.
+    """
+    rank, width = x.astype(np.int64), 1
+    while 2 * width <= LENGTH:
+        joined = rank[:-width] * (int(rank.max()) + 1) + rank[width:]
+        rank, width = np.unique(joined, return_inverse=True)[1], 2 * width
+    joined = rank[starts] * (int(rank.max()) + 1) + rank[starts + LENGTH - width]
+    order = np.argsort(joined, kind="stable")
+    return order, np.diff(joined[order], prepend=-1) == 0
+
+
+def _ordered(part: pd.DataFrame) -> pd.DataFrame:
+    """Runs of starts of repeated strings in the phrases of one bucket."""
+    size = part["text"].str.len().to_numpy()
+    begin, many = np.cumsum(size) - size, size - LENGTH + 1
+    phrase = np.repeat(np.arange(len(part)), many)
+    place = np.arange(len(phrase)) - np.repeat(np.cumsum(many) - many, many)
+    order, same = suffix_order(np.frombuffer(b"".join(part["text"]), np.uint8), begin[phrase] + place)
+    repeated = np.zeros(len(order), bool)
+    repeated[order] = same | np.append(same[1:], False)
+    phrase, place = phrase[repeated], place[repeated]
+    new = (np.diff(phrase, prepend=-1) != 0) | (np.diff(place, prepend=-1) != 1)
+    first = np.flatnonzero(new)
+    more = np.diff(np.append(first, len(place))) - 1
+    return pd.DataFrame({"row": part["row"].to_numpy()[phrase[first]],
+                         "at": ((part["at"].to_numpy()[phrase[first]] >> 7) + place[first]) * 128 + more})
 
 
 def _cut(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -202,13 +261,20 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     size = texts.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
     buckets = size // BUCKET + 1
     parsed = _match(texts.select("row", "bytes").mapInPandas(_gathered(_phrases, buckets), ENTRY))
+    seen, few = F.col("state") != REPEATED, F.col("key").isNotNull()
     parsed = parsed.groupBy("row").agg(
         F.collect_list(F.when(F.col("state") != OPEN, F.col("at"))).alias("repeated"),
-        F.collect_list(F.when(F.col("state") != REPEATED, F.col("at"))).alias("shown"))
+        F.collect_list(F.when(seen & few, F.col("at"))).alias("texts"),
+        F.collect_list(F.when(seen & few, F.col("key"))).alias("keys"),
+        F.collect_list(F.when(seen & ~few, F.col("at"))).alias("shown"))
     # Rows that repeat each other have one set of marks, as their texts are equal.
     known = texts.join(parsed, "row", "left")
-    # With the same columns as below, Spark shuffles the texts once for both joins.
-    strings = _match(known.where(F.size("shown") > 0).select("doc_id", "row", "bytes", "repeated", "shown").mapInPandas(
-        _gathered(_strings, buckets), ENTRY)).groupBy("row").agg(F.collect_set("at").alias("strings"))
+    # With the same columns as below, Spark shuffles the texts once for all joins.
+    marked = ["doc_id", "row", "bytes", "repeated", "texts", "keys", "shown"]
+    ordered = (known.where(F.size("texts") > 0).select(marked)
+               .mapInPandas(_texts(buckets), "bucket int, row long, at long, text binary")
+               .groupBy("bucket").applyInPandas(_ordered, "row long, at long"))
+    crowded = _match(known.where(F.size("shown") > 0).select(marked).mapInPandas(_gathered(_strings, buckets), ENTRY))
+    strings = ordered.unionByName(crowded.select("row", "at")).groupBy("row").agg(F.collect_set("at").alias("strings"))
     return known.join(strings, "row", "left").select("doc_id", "bytes", "repeated", "strings").mapInPandas(
         _cut, "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary")
