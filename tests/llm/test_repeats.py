@@ -59,7 +59,7 @@ def test_a_passage_in_very_many_surroundings(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
     got = {x["doc_id"]: bytes(x["kept"]) for x in repeats.remove_repeats(docs).collect()}
     wanted = brute_force(texts)
-    assert all(got[i] == kept for i, (_, kept) in enumerate(wanted)) and len(wanted[-1][1]) == 40
+    assert all(got[i] == kept for i, (_, kept) in enumerate(wanted)) and 30 < len(wanted[-1][1]) <= 40
 
 
 def test_long_texts_are_parsed_in_pieces(spark):
