@@ -348,6 +348,18 @@ def test_heavy_hitters_are_exact_top_paths(data):
     assert got == want
 
 
+def test_frequent_paths_among_very_many(spark):
+    # More paths than a sketch keeps track of; three of them are frequent.
+    n = 40 * R.TRACKED
+    calls = spark.range(2 * n, numPartitions=6).selectExpr(
+        "'20240301' as processdate", "'S' as servicename",
+        "case when id % 10 = 0 then 'A' when id % 10 = 1 then 'B' when id % 16 = 2 then 'C' else 'p' || id end as path")
+    exact = {r.path: r["count"] for r in calls.groupBy("path").count().collect()}
+    got = R.heavy_hitter_paths(calls).collect()
+    assert [r.path for r in sorted(got, key=lambda r: r.rank)] == ["A", "B", "C"]
+    assert all(r.total_spans == 2 * n and abs(r.est_count - exact[r.path]) <= 0.005 * 2 * n for r in got)
+
+
 def test_failing_call_paths(data):
     from tracescope.plans import analyses as A
     traces, rows, _ = data

@@ -19,6 +19,7 @@ from tracescope.functions.header import (
 from tracescope.operators import spans
 from tracescope.operators.filters import successful
 from tracescope.operators.validate import accepted, line_digest, materialize
+from tracescope.plans.analyses import BETWEEN
 from tracescope.sources.lookups import consolidate, join_lookup
 from tracescope.sources.trace_lines import folder_day, platform_of
 
@@ -268,19 +269,24 @@ def ranked(df: DataFrame, part: list[str], order: list, k: int) -> DataFrame:
     return df.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
+#: Pairs that a sketch of frequent ones keeps track of; counts are off by 0.1% of a day's calls at most.
+TRACKED = 2000
+
+
 def heavy_hitter_paths(call_tree_spans: DataFrame, k: int = 20) -> DataFrame:
     """Per day, the most frequent (service, caller path) pairs over all channels and entry points.
 
-    Takes one row per called span (``analyses.call_tree_spans``).  Counts are
-    exact: one distributed aggregation with a map-side partial count, then a
-    partial top-k per day.
+    Takes one row per called span (``analyses.call_tree_spans``).  Each task keeps a
+    sketch of its frequent pairs for every day, and only these sketches are shuffled
+    and merged, so memory doesn't grow with the number of paths.  Counts are exact
+    for days of up to TRACKED pairs, and never too low.  On days of many more, only
+    pairs that are frequent beyond doubt are returned, which may be fewer than ``k``.
     """
-    per = call_tree_spans.groupBy("processdate", "servicename", "path").agg(
-        F.count(F.lit(1)).alias("est_count"))
-    # Day totals come from their own aggregation (one row per day) rather than a
-    # window over every path of a day, which would put a whole day in one task.
-    totals = per.groupBy("processdate").agg(F.sum("est_count").alias("total_spans"))
-    per = per.join(totals, "processdate")
+    days = call_tree_spans.withColumn("pair", F.concat("servicename", F.lit(BETWEEN), "path")).groupBy("processdate").agg(
+        F.expr(f"approx_top_k(pair, {TRACKED}, {TRACKED})").alias("frequent"), F.count(F.lit(1)).alias("total_spans"))
+    names = F.split("item", BETWEEN)
+    per = days.select("processdate", "total_spans", F.inline("frequent")).select(
+        "processdate", "total_spans", names[0].alias("servicename"), names[1].alias("path"), F.col("count").alias("est_count"))
     top = ranked(per, ["processdate"], [F.desc("est_count"), "servicename", "path"], k)
     return top.select("processdate", F.col("rank").cast("int"), "servicename", "path",
                       "est_count", "total_spans")
