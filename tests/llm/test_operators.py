@@ -221,10 +221,22 @@ def test_mix_meets_targets(spark):
         assert g["source_size"] == sizes[g["source"]] and g["target"] == pytest.approx(target[g["source"]])
     for s in sizes:
         assert abs(taken[s] - target[s]) <= 1
+    dealt = {g["doc_id"]: g for g in mixing.received(docs, levels=3).collect()}
+    assert {i: g["taken"] for i, g in dealt.items()} == {g["doc_id"]: g["taken"] for g in got} and len(dealt) == len(got)
+    for g in dealt.values():
+        assert len(g["shards"]) == (-(-g["taken"] // g["size"]) if g["taken"] else 0)
+    # Each shard gets about an eighth of the words.
+    words = Counter()
+    for g in dealt.values():
+        for k, shard in enumerate(g["shards"]):
+            words[shard] += min(g["size"], g["taken"] - k * g["size"])
+    assert set(words) == set(range(8)) and max(words.values()) < 2 * sum(words.values()) / 8
     mixed = Counter(r["doc_id"] for r in mixing.mixed_documents(docs).collect())
     assert max(mixed.values()) <= 2 and mixed == Counter(r["doc_id"] for r in mixing.mixed_documents(docs).collect())
-    assert mixing.mixed_documents(docs).columns == docs.columns
-    assert mixing.take(docs.limit(0)).count() == 0 == mixing.mixed_documents(docs.limit(0)).count()
+    named = docs.withColumns({c: F.lit(1) for c in ("shard", "pass", "size", "block", "_placed")})
+    assert mixing.mixed_documents(named).columns == named.columns
+    assert Counter(r["doc_id"] for r in mixing.mixed_documents(named).collect()) == mixed
+    assert mixing.received(docs.limit(0)).count() == 0 == mixing.mixed_documents(docs.limit(0)).count()
 
 
 # Addresses

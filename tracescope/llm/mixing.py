@@ -16,14 +16,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracescope.session import cut_lineage
+
 WEIGHTS = (5, 2, 1)
 #: Words of the mix for each word of the input, and most passes over a source.
 SHARE = 1.5
 PASSES = 2
 #: About so many blocks hold the whole input.
 BLOCKS = 2**14
-#: Output shards are 2 to this power.
-LEVELS = 4
+#: Output shards are 2 to this power; words of a shard that are written to one file on average.
+LEVELS, FILE = 4, 2**21
 
 
 def word_count(text: Column) -> Column:
@@ -100,26 +102,49 @@ def deal_blocks(passes: DataFrame, levels: int = LEVELS) -> DataFrame:
     return dealt
 
 
+def received(docs: DataFrame, levels: int = LEVELS, **how) -> DataFrame:
+    """``take`` of ``docs``, with ``taken`` as the output shards receive it, and ``shards``.
+
+    ``shards`` lists the shard of each pass in which a document is taken.  What
+    counts are the blocks that the splitting tree dealt: words of a block that no
+    shard has received are not taken.
+    """
+    plan = cut_lineage(take(docs, **how))
+    wanted = F.ceil(F.col("taken") / F.greatest("size", F.lit(1)))
+    blocks = plan.where("taken > 0").select("source", "block", F.explode(F.sequence(F.lit(1).cast("long"), wanted)).alias(
+        "pass")).distinct()
+    dealt = deal_blocks(blocks, levels).groupBy(F.col("source").alias("_source"), F.col("block").alias("_block")).agg(
+        F.collect_list(F.struct("pass", "shard")).alias("_dealt"))
+    rows = plan.join(dealt, (F.col("block") == F.col("_block")) & F.col("source").eqNullSafe(F.col("_source")), "left")
+    own = F.filter(F.sort_array(F.coalesce("_dealt", F.array())), lambda d: d["pass"] <= wanted)
+    words = F.aggregate(own, F.lit(0).cast("long"), lambda total, d: total + F.least(
+        F.col("size"), F.col("taken") - (d["pass"] - 1) * F.col("size")))
+    return rows.withColumns({"taken": words, "shards": F.transform(own, lambda d: d["shard"])}).drop(
+        "_source", "_block", "_dealt")
+
+
 def mixed_documents(docs: DataFrame, levels: int = LEVELS, **how) -> DataFrame:
     """The mix itself: whole documents, repeated as often as taken, shuffled within output shards.
 
     A document taken in part is written whole if at least half of it is taken.
     Documents without words are not part of a mix.  The columns are those of
-    ``docs``.  Rows that repeat a doc_id are copies of one document and count
-    as one each.
+    ``docs``, whatever their names.  Rows that repeat a doc_id are copies of one
+    document and count as one each.
     """
-    plan = take(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), **how)
+    plan = cut_lineage(take(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), **how))
     copies = plan.where("size > 0").withColumn("copies", F.round(F.col("taken") / F.col("size")).cast("int"))
     each = copies.where("copies > 0").select(
         "doc_id", "source", "size", "block", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("pass"))
     shards = deal_blocks(each.select("source", "block", "pass").distinct(), levels)
     placed = each.alias("e").join(shards.alias("s"), F.expr(
         "e.block = s.block and e.pass = s.pass and e.source <=> s.source")).select(
-        F.col("e.doc_id").alias("_doc"), F.col("e.source").alias("_source"), F.col("e.size").alias("_size"),
-        "e.pass", "s.shard").distinct()
-    rows = docs.join(placed, F.col("doc_id").eqNullSafe(F.col("_doc")) & F.col("source").eqNullSafe(F.col("_source"))
-                     & (word_count(F.col("text")) == F.col("_size")))
-    place = F.xxhash64("_doc", "pass", F.lit(3))
-    # A shard may be large, so its documents go to several files by the first bits of their place.
-    return (rows.withColumn("_part", F.struct("shard", F.shiftright(place, 58))).withColumn("_place", place)
-            .repartition("_part").sortWithinPartitions("_part", "_place").select(*[F.col(f"`{c}`") for c in docs.columns]))
+        F.struct("e.doc_id", "e.source", "e.size", "e.pass", "s.shard").alias("_placed")).distinct()
+    rows = docs.select(F.struct("*").alias("_doc")).join(placed, (
+        F.col("_doc.doc_id").eqNullSafe(F.col("_placed.doc_id")) & F.col("_doc.source").eqNullSafe(F.col("_placed.source"))
+        & (word_count(F.col("_doc.text")) == F.col("_placed.size"))))
+    place = F.xxhash64("_placed.doc_id", "_placed.pass", F.lit(3))
+    # A large shard's documents go to several files, by the remainder of their place.
+    words = plan.agg(F.sum("taken")).first()[0] or 0
+    part = F.struct("_placed.shard", F.pmod(place, F.lit(words // (FILE * 2**levels) + 1)).alias("file"))
+    return (rows.withColumn("_part", part).withColumn("_place", place)
+            .repartition("_part").sortWithinPartitions("_part", "_place").select("_doc.*"))

@@ -61,7 +61,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of all sources takes."""
     docs = _table(spark, folder, "documents").select(
         "doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
-    return mixing.take(docs).select("doc_id", "source", "size", "source_size", "target", "taken", "block")
+    return mixing.received(docs).select("doc_id", "source", "size", "source_size", "target", "taken", "block", "shards")
 
 
 def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
