@@ -186,6 +186,16 @@ def test_fingerprints_estimate_and_merge(spark):
     assert (got["empty"], got["same"], got["none"], got["merged"]) == (1.0, True, 0.0, True)
 
 
+def test_long_texts_are_packed_in_several_groups(spark, monkeypatch):
+    monkeypatch.setattr(packing, "CHARACTERS", 100_000)
+    docs = spark.range(30).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), 40_000).alias("text"))
+    packed = packing.pack(docs)
+    assert packed.selectExpr("sum(used - size(pieces))").first()[0] == 30 * 40_000
+    # A group of its own for about two documents: no sequence mixes pieces of very many.
+    alone = packed.select(F.size(F.array_distinct("pieces.doc_id")).alias("n")).agg(F.max("n")).first()[0]
+    assert alone < 8
+
+
 def test_next_row_over_ranges(spark):
     ids = [5, 1, 9, 10**12, -4, 70, 71, 72]
     docs = spark.createDataFrame([(i, str(i)) for i in ids], "doc_id long, text string")

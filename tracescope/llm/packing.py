@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 LENGTHS = (2048, 4096, 8192, 16384, 32768)
 #: Length at which attention costs as much as everything else that a model does for a character.
 ATTENTION = 65536
-#: Documents packed together, on average.
-GROUP = 4096
+#: Documents packed together, and their characters, on average at most.
+GROUP, CHARACTERS = 4096, 2**24
 
 SEQUENCE = "length int, used int, pieces array<struct<doc_id: long, start: long, text: string>>"
 
@@ -60,8 +60,9 @@ def pack(docs: DataFrame, lengths: tuple[int, ...] = LENGTHS) -> DataFrame:
     empty texts are in no sequence.  Repeated rows are packed as often as they occur.
     """
     longest = max(lengths) - 1
-    groups = docs.count() // GROUP + 1
     text = F.col("text")
+    many, characters = docs.agg(F.count(F.lit(1)), F.sum(F.length(text))).first()
+    groups = max(many // GROUP, (characters or 0) // CHARACTERS) + 1
     pieces = docs.where(F.length(text) > 0).select("doc_id", "text", F.explode(
         F.sequence(F.lit(0), F.length(text) - 1, F.lit(longest))).alias("start")).select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("start").cast("long").alias("start"),
