@@ -22,7 +22,7 @@ from tracescope.operators import filters, spans
 from tracescope.operators.traces import with_context
 from tracescope.operators.validate import accepted
 from tracescope.plans import analyses as A
-from tracescope.plans import concurrency, latency, loops
+from tracescope.plans import concurrency, forecast, latency, loops, rollout
 from tracescope.plans import documents as D
 from tracescope.plans import graph as G
 from tracescope.plans import jobs as J
@@ -557,6 +557,21 @@ def repeated_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latency.repeated_queries(T.traces(spark, tables_dir))
 
 
+def service_migration_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of services that have to move to a new platform together, and the order of the groups."""
+    return rollout.migration_order(T.traces(spark, tables_dir))
+
+
+def test_coverage_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entry points in the order to test them, so that every service soon runs at least once."""
+    return rollout.coverage_plan(T.traces(spark, tables_dir))
+
+
+def hourly_load_forecast(spark: SparkSession, tables_dir: str, first_day: str = "20240403") -> DataFrame:
+    """Transactions expected per channel and hour in the week from 3 April 2024, beside those counted."""
+    return forecast.hourly_load(hourly_volume(spark, tables_dir), first_day)
+
+
 # ------------------------------------------------------------ documents, jobs
 
 
