@@ -22,7 +22,7 @@ from tracescope.operators import filters, spans
 from tracescope.operators.traces import with_context
 from tracescope.operators.validate import accepted
 from tracescope.plans import analyses as A
-from tracescope.plans import concurrency, forecast, latency, loops, rollout
+from tracescope.plans import concurrency, daily, forecast, latency, loops, rollout
 from tracescope.plans import documents as D
 from tracescope.plans import graph as G
 from tracescope.plans import jobs as J
@@ -620,6 +620,16 @@ def rerun_day_overwrite(spark: SparkSession, tables_dir: str, day: str = "24-03-
     return read_table(spark, path, schema).select(*A.SERVICE_COLUMNS)
 
 
+def scheduled_daily_delivery(spark: SparkSession, tables_dir: str, again: str = "20240305") -> DataFrame:
+    """What the daily tables hold after a run for every arrival day, oldest first, and a repeated one."""
+    out = J.run_folder(spark, "scheduled_daily_delivery")
+    lines = T.lines(spark, tables_dir)
+    days = sorted("20" + r[0].replace("-", "") for r in lines.select(S.folder_day()).distinct().collect())
+    for day in days + [d for d in days if d == again]:
+        daily.deliver_day(lines, out, day, RUN_TIME)
+    return daily.delivered_dates(spark, out)
+
+
 # ----------------------------------------------------------------- learning
 
 
