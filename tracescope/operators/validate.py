@@ -68,17 +68,17 @@ def _mistyped(record: T.StructType, name: str) -> str:
     return "(" + " or ".join(f"coalesce({p}, false)" for p in parts) + ")"
 
 
-def _typed(kind: T.DataType) -> T.DataType:
+def typed_text(kind: T.DataType) -> T.DataType:
     """The schema with text fields that keep the type of what they hold."""
     if isinstance(kind, T.StructType):
-        return T.StructType([T.StructField(f.name, _typed(f.dataType)) for f in kind])
+        return T.StructType([T.StructField(f.name, typed_text(f.dataType)) for f in kind])
     if isinstance(kind, T.ArrayType):
-        return T.ArrayType(_typed(kind.elementType))
+        return T.ArrayType(typed_text(kind.elementType))
     return T.VariantType() if isinstance(kind, T.StringType) else kind
 
 
 # Only a suspected line is parsed again, with text fields that keep their type.
-_MISTYPED_TEXT = ("exists(array(try_variant_get(try_parse_json(value), '$', '" + _typed(TRACE).simpleString()
+_MISTYPED_TEXT = ("exists(array(try_variant_get(try_parse_json(value), '$', '" + typed_text(TRACE).simpleString()
                   + "')), typed -> " + _mistyped(TRACE, "typed") + ")")
 
 

@@ -22,7 +22,7 @@ from tracescope.operators import filters, spans
 from tracescope.operators.traces import with_context
 from tracescope.operators.validate import accepted
 from tracescope.plans import analyses as A
-from tracescope.plans import concurrency, daily, forecast, latency, loops, rollout
+from tracescope.plans import concurrency, daily, forecast, latency, loops, masking, rollout
 from tracescope.plans import documents as D
 from tracescope.plans import graph as G
 from tracescope.plans import jobs as J
@@ -630,6 +630,14 @@ def scheduled_daily_delivery(spark: SparkSession, tables_dir: str, again: str =
     return daily.delivered_dates(spark, out)
 
 
+def pseudonymised_traces(spark: SparkSession, tables_dir: str, secret: str = "k7-test") -> DataFrame:
+    """A copy of the traces for developers and testers, with personal data replaced.
+
+    The default secret suits only made-up data; a real copy needs one of its own.
+    """
+    return masking.deliver_copy(T.lines(spark, tables_dir), J.run_folder(spark, "pseudonymised_traces"), secret)
+
+
 # ----------------------------------------------------------------- learning
 
 
