@@ -91,3 +91,19 @@ def test_reports_read_the_trace_store_alike(spark, scratch_dir):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     plan = A.transaction_details(stored, RUN)._jdf.queryExecution().executedPlan().toString()
     assert "from_json" not in plan
+
+
+def test_service_details_file_their_batches_from_the_same_parse(spark, scratch_dir):
+    landing, filed = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "filed")
+    # The second text is damaged on purpose.
+    _land(spark, landing, [[_trace(1, "20240301", "090500"), "{damaged"], [_trace(2, "20240301", "091000")]])
+    q = S.start_service_details(S.read_landed_lines(spark, landing, 1), os.path.join(scratch_dir, "out"),
+                                os.path.join(scratch_dir, "ck"), RUN, filed_dir=filed)
+    q.awaitTermination()
+    rejects = spark.read.parquet(os.path.join(filed, "quarantine")).collect()
+    assert [(r.reject_reason, r.value) for r in rejects] == [("malformed_json", "{damaged")]
+    good = spark.read.parquet(os.path.join(filed, "traces")).collect()
+    assert sorted((r.transactionid, r.batch) for r in good) == [("1", 0), ("2", 1)]
+    want = A.service_details(parse_traces(spark.read.parquet(landing)), RUN)
+    got = S.current_result(spark, os.path.join(scratch_dir, "out"), S.SERVICE_KEY, want.schema)
+    assert sorted(got.collect()) == sorted(want.collect()) and got.count() == 1

@@ -42,10 +42,32 @@ def read_landed_lines(spark: SparkSession, landing_dir: str, files_per_batch: in
     return r.parquet(landing_dir)
 
 
+def _file(traces: DataFrame, out: str, batch_id: int) -> None:
+    """File a batch's parsed good lines under ``traces`` and its rejects under ``quarantine``."""
+    part = f"batch={batch_id}"
+    (traces.where(F.col("reject_reason").isNotNull())
+     .select("file_path", "line_no", "reject_reason", "value")
+     .write.mode("overwrite").parquet(os.path.join(out, "quarantine", part)))
+    (traces.where(F.col("reject_reason").isNull())
+     .select("file_path", "line_no", "received_at", "transactionid", "header", "sp")
+     .write.mode("overwrite").parquet(os.path.join(out, "traces", part)))
+
+
 def _start(lines: DataFrame, analysis: Callable[[DataFrame], DataFrame], out: str, checkpoint: str,
-           available_now: bool) -> StreamingQuery:
+           available_now: bool, filed_dir: str | None = None) -> StreamingQuery:
     def write(batch: DataFrame, batch_id: int) -> None:
-        analysis(parse_traces(batch)).write.mode("overwrite").parquet(os.path.join(out, "updates", f"batch={batch_id}"))
+        traces = parse_traces(batch)
+        updates = os.path.join(out, "updates", f"batch={batch_id}")
+        if filed_dir is None:
+            analysis(traces).write.mode("overwrite").parquet(updates)
+            return
+        # The text of a line is needed again only for its quarantine.
+        traces = traces.withColumn("value", F.when(F.col("reject_reason").isNotNull(), F.col("value"))).persist()
+        try:
+            _file(traces, filed_dir, batch_id)
+            analysis(traces).write.mode("overwrite").parquet(updates)
+        finally:
+            traces.unpersist()
 
     w = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
@@ -53,9 +75,14 @@ def _start(lines: DataFrame, analysis: Callable[[DataFrame], DataFrame], out: st
 
 
 def start_service_details(lines: DataFrame, out_dir: str, checkpoint_dir: str, run_time: int,
-                          platform: str = "*", available_now: bool = True) -> StreamingQuery:
-    """Keep the hourly service-details result current as lines arrive."""
-    return _start(lines, lambda t: A.service_details(t, run_time, platform), out_dir, checkpoint_dir, available_now)
+                          platform: str = "*", available_now: bool = True,
+                          filed_dir: str | None = None) -> StreamingQuery:
+    """Keep the hourly service-details result current as lines arrive.
+
+    With ``filed_dir`` each batch is also filed there as ``start_validation`` does, from the same parse.
+    """
+    return _start(lines, lambda t: A.service_details(t, run_time, platform), out_dir, checkpoint_dir, available_now,
+                  filed_dir)
 
 
 def start_call_trees(lines: DataFrame, out_dir: str, checkpoint_dir: str, run_time: int,
@@ -72,13 +99,7 @@ def start_validation(lines: DataFrame, out_dir: str, checkpoint_dir: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            part = f"batch={batch_id}"
-            (batch.where(F.col("reject_reason").isNotNull())
-             .select("file_path", "line_no", "reject_reason", "value")
-             .write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine", part)))
-            (batch.where(F.col("reject_reason").isNull())
-             .select("file_path", "line_no", "received_at", "transactionid", "header", "sp")
-             .write.mode("overwrite").parquet(os.path.join(out_dir, "traces", part)))
+            _file(batch, out_dir, batch_id)
         finally:
             batch.unpersist()
 
