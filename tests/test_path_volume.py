@@ -3,6 +3,8 @@
 import os
 import re
 
+from pyspark.sql import functions as F
+
 from tests.conftest import make_lines
 from tests.test_delivery import RUN, trace
 from tracescope.operators.filters import successful
@@ -11,6 +13,7 @@ from tracescope.operators.validate import accepted, parse_traces
 from tracescope.plans import analyses as A
 from tracescope.plans import jobs as J
 from tracescope.plans import reports as R
+from tracescope.sinks.search_index import write_bulk
 
 DEPTH = 300
 
@@ -50,6 +53,20 @@ def test_index_documents_take_little_space(spark, scratch_dir):
     assert text > 5 * sum(map(os.path.getsize, files)) > 0
 
 
+def test_like_documents_are_compressed_together(spark, scratch_dir):
+    text = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(320)), lambda i: F.sha2(
+        F.concat_ws(":", i.cast("string"), "entrypointname"), 256)), "")
+    docs = spark.range(0, 40, 1, 1).select(
+        F.lit("calltrees_2403").alias("index_name"), F.sha2(F.col("id").cast("string"), 256).alias("doc_id"),
+        F.when(F.col("id") % 2 == 0, "SCREEN_A").otherwise("SCREEN_B").alias("entrypointname")).withColumn("level", text)
+    path = os.path.join(scratch_dir, "alike")
+    write_bulk(docs, path)
+    files = [os.path.join(d, f) for d, _, names in os.walk(path) for f in names if f.startswith("part-")]
+    assert spark.read.option("recursiveFileLookup", "true").text(path).count() == 80
+    # Two different texts of 20 KB, of which gzip halves the digits.
+    assert 0 < sum(map(os.path.getsize, files)) < 60_000
+
+
 def test_only_failed_calls_shuffle_their_path(spark):
     rows = R.failing_call_paths(A.call_tree_spans(deep(spark)))
     assert any("chain_a#" in k for k in shuffle_keys(rows))
