@@ -35,6 +35,23 @@ def test_counts_of_deep_chains_shuffle_codes_instead_of_texts(spark):
         assert {r["count"] for r in A.chain_rows(counts, name, RUN).collect()} == {3}
 
 
+def test_trees_cross_one_shuffle_on_their_way_to_counted_chains(spark):
+    for name in J.PATHS:
+        keys = shuffle_keys(A.chain_counts(deep(spark), name))
+        # The counted chains, what is picked of them for each tree, and the trees.
+        assert len(keys) == 3 and not any("sp#" in k for k in keys)
+
+
+def test_chains_that_read_the_same_keep_the_first_levels(spark):
+    def calls(*names):
+        return trace(spans=tuple((n, i + 1, 0, 10) for i, n in enumerate(names)))
+
+    for order in (1, -1):
+        lines = [calls("B", "A", "X"), calls("A-B", "X"), calls("A-B", "X")][::order]
+        rows = A.call_trees(parse_traces(make_lines(spark, lines)), RUN, with_levels=True).where("servicename = 'X'").collect()
+        assert [(r.path, r["count"], r.levels) for r in rows] == [("X-A-B-S", 3, ["X", "A", "B", "S"])]
+
+
 def test_slow_chains_shuffle_codes_instead_of_texts(spark):
     rows = R.slow_call_paths(with_context(successful(accepted(deep(spark), timing=True))))
     keys = shuffle_keys(rows)
